@@ -45,7 +45,7 @@ SELECT *, list_filter([
     CASE WHEN first_name IS NULL OR length(first_name) < 3 THEN 'first_name' END,
     CASE WHEN last_name IS NULL OR length(last_name) < 3 THEN 'last_name' END,
     CASE WHEN role IS NULL OR role NOT IN ('Admin', 'User') THEN 'role' END,
-    CASE WHEN password IS NULL OR length(password) < 8 THEN 'password' END], x -> x IS NOT NULL) AS errors
+    CASE WHEN password IS NULL OR length(password) < 8 THEN 'password' END], lambda x: x IS NOT NULL) AS errors
 FROM signups
 """
 
@@ -216,7 +216,7 @@ WHERE login NOT IN (SELECT lower(login) FROM deletes WHERE login IS NOT NULL)
 
 def account_changes_merge(
     accounts: DataFrame,
-    signups: DataFrame,
+    signups: DataFrame | None,
     renames: DataFrame,
     resets: DataFrame,
     deletes: DataFrame,
@@ -235,6 +235,8 @@ def account_changes_merge(
     kept = start.join(_delete_keys(deletes), F.col("login") == F.col("_key"), "left_anti")
     renamed = _apply_renames(kept, _rename_winners(renames))
     reset = _apply_resets(renamed, _reset_winners(resets), on="_old_login").select(*ACCOUNT_COLUMNS)
+    if signups is None:
+        return reset
     added = new_accounts(signups, next_user_id(accounts), first_request_id(signups), created_at)
     return reset.unionByName(added)
 

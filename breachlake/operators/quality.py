@@ -104,7 +104,7 @@ WITH checked AS (
       CASE WHEN number_of_users_affected IS NOT NULL AND number_of_users_affected <> 'NA'
             AND NOT regexp_full_match(number_of_users_affected, '[\t\n\x0b\f\r ]*')
             AND TRY_CAST(NULLIF(regexp_extract(number_of_users_affected, '^[\t\n\x0b\f\r ]*([+-]?[0-9]+)[\t\n\x0b\f\r ]*$', 1), '') AS BIGINT) IS NULL
-           THEN 'number_of_users_affected' END], x -> x IS NOT NULL) AS bad_columns
+           THEN 'number_of_users_affected' END], lambda x: x IS NOT NULL) AS bad_columns
   FROM incidents
 )
 SELECT * FROM checked WHERE len(bad_columns) > 0
