@@ -71,15 +71,23 @@ SELECT * EXCLUDE (password), ltrim(sha256(password), '0') AS password_hash FROM
 """
 
 
-def new_accounts(signups: DataFrame, first_user_id: int, first_request_id: int, created_at: dt.datetime) -> DataFrame:
+def new_accounts(
+    signups: DataFrame,
+    first_user_id: int,
+    first_request_id: int,
+    created_at: dt.datetime,
+    keep_request_id: str | None = None,
+) -> DataFrame:
     """Accounts for the valid signups, one per distinct ``request_id``.
 
     ``user_id`` is ``first_user_id + (request_id - first_request_id)``: request
     ids never repeat, so new ids are unique, and they start above the snapshot's
     largest id. ``created_at`` is the request time, or ``created_at`` when the
-    request carries none.
+    request carries none. ``keep_request_id`` names an extra column that keeps
+    the request id.
     """
     valid = signups.where(signup_valid()).dropDuplicates(["request_id"])
+    extra = [F.col("request_id").alias(keep_request_id)] if keep_request_id else []
     return valid.select(
         (F.lit(first_user_id) + (F.col("request_id") - F.lit(first_request_id))).cast("bigint").alias("user_id"),
         "first_name",
@@ -88,6 +96,7 @@ def new_accounts(signups: DataFrame, first_user_id: int, first_request_id: int,
         derive_login().alias("login"),
         password_digest("password").alias("password_hash"),
         F.coalesce(F.col("requested_at"), F.lit(created_at).cast("timestamp")).alias("created_at"),
+        *extra,
     )
 
 

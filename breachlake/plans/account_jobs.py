@@ -109,3 +109,19 @@ def failed_login_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_logins_attempted_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return logins.distinct_logins_attempted_approx(table(spark, data_dir, "attempts"))
+
+
+def request_replay_sequential(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot after every request of every table, one at a time in request order."""
+    from breachlake.operators.replay import request_replay_sequential as replay
+    from breachlake.session import work_root
+
+    work_root(spark)
+    snapshot = replay(
+        table(spark, data_dir, "accounts"),
+        table(spark, data_dir, "signups"),
+        table(spark, data_dir, "renames"),
+        table(spark, data_dir, "resets"),
+        table(spark, data_dir, "deletes"),
+    )
+    return write_snapshot(spark, snapshot, "accounts-after-replay")
