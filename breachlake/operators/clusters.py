@@ -16,7 +16,7 @@ of that graph, found by repeated min-label propagation over the (spelling, key)
 edges: every key takes the smallest label of its spellings, every spelling the
 smallest label of its keys, until no label changes. Each round is two
 aggregations and two N:1 joins on distinct spellings, never a pairwise
-comparison, and each round's labels are checkpointed to cut the lineage.
+comparison, and each round's labels are written out to cut the lineage.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ import unicodedata
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from breachlake.session import materialize
+
 # Legal-form words dropped from the end of a name before comparing, in the
 # case-folded, punctuation-free form the core uses.
 LEGAL_SUFFIXES = [
@@ -95,7 +97,7 @@ def connected_labels(edges: DataFrame, checkpoint: bool = True) -> DataFrame:
             .agg(F.min("label").alias("label"))
         )
         if checkpoint:
-            updated = updated.checkpoint(eager=True)
+            updated = materialize(updated, "name-cluster-labels")
         changed = (
             updated.join(labels.withColumnRenamed("label", "_old"), "organisation")
             .where(F.col("label") != F.col("_old"))

@@ -78,7 +78,7 @@ def _feature_stages(categorical: list[str]):
     return [indexer, encoder, assembler]
 
 
-def fraud_use_model(raw: DataFrame, reg_param: float = 0.01, max_iter: int = 100):
+def fraud_use_model(raw: DataFrame, reg_param: float = 0.01, max_iter: int = 30):
     """Fit a logistic regression of 'Yes' against 'No' fraud outcomes; returns the fitted pipeline."""
     outcome = F.col("subsequent_fraudulent_use_of_data")
     featured = with_features(raw.select(*INCIDENT_COLUMNS), FRAUD_FEATURES)
@@ -106,7 +106,7 @@ def fraud_scores(raw: DataFrame, model=None) -> DataFrame:
     )
 
 
-def attack_type_model(raw: DataFrame, reg_param: float = 0.01, max_iter: int = 100):
+def attack_type_model(raw: DataFrame, reg_param: float = 0.01, max_iter: int = 30):
     """Fit a multinomial logistic regression of the known (canonical) attack type."""
     labelled = canonical_attack_types(raw.select(*INCIDENT_COLUMNS)).where(F.col("_type").isNotNull())
     featured = with_features(labelled, ATTACK_TYPE_FEATURES)

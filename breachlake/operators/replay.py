@@ -17,7 +17,7 @@ logins into blocks). A rename's move leads to a new arrival at the renamed
 login. Following every path to its end is pointer jumping: each round, every
 arrival jumps to its successor's successor, merging the names and digest met
 on the way, so paths of length n finish in about log2(n) rounds; each round is
-one N:1 join, checkpointed to cut the lineage. Finally each account takes the
+one N:1 join, written out to cut the lineage. Finally each account takes the
 end of its path: the final login and names, the last digest, or removal.
 """
 
@@ -38,6 +38,7 @@ from breachlake.functions.accounts import (
 from breachlake.operators.accounts import new_accounts, next_user_id
 from breachlake.operators.asof import first_after, last_before
 from breachlake.schema import ACCOUNT_COLUMNS
+from breachlake.session import materialize
 
 _NAMES = "struct<first_name:string,last_name:string>"
 
@@ -178,7 +179,7 @@ def follow_paths(steps: DataFrame, checkpoint: bool = True) -> DataFrame:
         F.when(F.col("next_k").isNull(), F.col("deleted")).alias("final_deleted"),
     )
     if checkpoint:
-        state = state.checkpoint(eager=True)
+        state = materialize(state, "replay-paths")
     while state.where(F.col("pk").isNotNull()).limit(1).count() > 0:
         ahead = state.select(
             F.col("k").alias("pk"), F.col("t").alias("pt"),
@@ -198,7 +199,7 @@ def follow_paths(steps: DataFrame, checkpoint: bool = True) -> DataFrame:
             F.when(moving, F.col("_final_deleted")).otherwise(F.col("final_deleted")).alias("final_deleted"),
         )
         if checkpoint:
-            state = state.checkpoint(eager=True)
+            state = materialize(state, "replay-paths")
     return state.select("k", "t", "names", "hash", "final_k", "final_deleted")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from breachlake.operators import quality, reports, sketches, summaries
 from breachlake.schema import INCIDENT_SCHEMA
-from breachlake.session import fresh_path, fresh_table_name, job_database
+from breachlake.session import fresh_path, fresh_table_name, job_database, materialize
 from breachlake.sources import delimited, export, tables
 from breachlake.sources.feed import conform_incidents
 
@@ -194,7 +194,7 @@ def incident_text_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _export(spark: SparkSession, report: DataFrame, label: str) -> DataFrame:
     """Materialise a report once, export it, and return the same rows."""
-    fixed = report.checkpoint(eager=True)
+    fixed = materialize(report, label + "-rows")
     export.export_csv(fixed, fresh_path(spark, label))
     return fixed
 

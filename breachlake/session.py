@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -44,3 +44,16 @@ def job_database(spark: SparkSession, name: str = "breachlake") -> str:
         location = f"{work_root(spark)}/warehouse/{name}.db"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
     return name
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write rows once to a fresh folder under the work root and read them back.
+
+    This cuts the lineage like a reliable ``checkpoint()``, in a single job
+    (an eager checkpoint computes its rows twice: once to count, once to
+    write), and the written Parquet survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -22,6 +22,7 @@ from breachlake.functions.accounts import attempt_digest, attempt_login
 from breachlake.operators import accounts as acct
 from breachlake.operators.logins import account_roles
 from breachlake.schema import ACCOUNT_COLUMNS
+from breachlake.session import materialize
 from breachlake.streaming.sinks import epoch_path, epoch_writer, write_epoch
 
 
@@ -34,11 +35,11 @@ def _start(writer, available_now: bool) -> StreamingQuery:
 def frozen_roles(accounts: DataFrame) -> DataFrame:
     """The best role per (login, digest) of the snapshot as it stands now.
 
-    The roles are checkpointed (written to the shared checkpoint folder), so
-    every micro-batch joins the same frozen table, however the account table
-    changes while the stream runs.
+    The roles are written to the shared work folder and read back, so every
+    micro-batch joins the same frozen table, however the account table changes
+    while the stream runs.
     """
-    return account_roles(accounts).checkpoint(eager=True)
+    return materialize(account_roles(accounts), "frozen-roles")
 
 
 def _judged(attempts_stream: DataFrame, roles: DataFrame) -> DataFrame:
