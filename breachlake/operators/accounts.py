@@ -333,3 +333,57 @@ WITH requests AS (
 SELECT * FROM requests r
 WHERE r.login IS NULL OR NOT EXISTS (SELECT 1 FROM accounts a WHERE a.login = lower(r.login))
 """
+
+
+def admin_role_escalations(accounts: DataFrame) -> DataFrame:
+    """Non-admin accounts that a login check would admit as Admin.
+
+    The login check answers Admin when any account with the supplied login and
+    digest is an admin. A user account sharing both login and digest with an
+    admin account (same derived login, same password) is therefore admitted as
+    Admin. One row per such account: ``user_id, login, role``, and ``admins``,
+    the number of admin accounts it shares login and digest with.
+    """
+    admins = (
+        accounts.where(F.col("role") == "Admin")
+        .groupBy(F.col("login").alias("_login"), F.col("password_hash").alias("_hash"))
+        .agg(F.count(F.lit(1)).alias("admins"))
+    )
+    others = accounts.where(F.col("role").isNull() | (F.col("role") != "Admin"))
+    return others.join(
+        admins, (others["login"] == admins["_login"]) & (others["password_hash"] == admins["_hash"]), "inner"
+    ).select("user_id", "login", "role", "admins")
+
+
+ADMIN_ROLE_ESCALATIONS_SQL = """
+SELECT u.user_id, u.login, u.role, count(*) AS admins
+FROM accounts u JOIN accounts a
+  ON a.role = 'Admin' AND a.login = u.login AND a.password_hash = u.password_hash
+WHERE u.role IS NULL OR u.role <> 'Admin'
+GROUP BY u.user_id, u.login, u.role
+"""
+
+
+def shared_password_digests(accounts: DataFrame) -> DataFrame:
+    """Digests held by two or more accounts: reused or common passwords.
+
+    The digest is unsalted, so equal passwords give equal digests. One row per
+    such digest with ``accounts``, ``logins`` (distinct logins among them) and
+    ``admins``.
+    """
+    return (
+        accounts.groupBy("password_hash")
+        .agg(
+            F.count(F.lit(1)).alias("accounts"),
+            F.countDistinct("login").alias("logins"),
+            F.count(F.when(F.col("role") == "Admin", F.lit(1))).alias("admins"),
+        )
+        .where(F.col("accounts") >= 2)
+    )
+
+
+SHARED_PASSWORD_DIGESTS_SQL = """
+SELECT password_hash, count(*) AS accounts, count(DISTINCT login) AS logins,
+       count(*) FILTER (WHERE role = 'Admin') AS admins
+FROM accounts GROUP BY password_hash HAVING count(*) >= 2
+"""

@@ -125,3 +125,11 @@ def request_replay_sequential(spark: SparkSession, data_dir: str) -> DataFrame:
         table(spark, data_dir, "deletes"),
     )
     return write_snapshot(spark, snapshot, "accounts-after-replay")
+
+
+def admin_role_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return acct.admin_role_escalations(table(spark, data_dir, "accounts"))
+
+
+def shared_password_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return acct.shared_password_digests(table(spark, data_dir, "accounts"))

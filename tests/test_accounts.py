@@ -18,6 +18,8 @@ CASES = [
     ("login_collisions", acct.LOGIN_COLLISIONS_SQL),
     ("signup_login_conflicts", acct.SIGNUP_LOGIN_CONFLICTS_SQL),
     ("unknown_login_requests", acct.UNKNOWN_LOGIN_REQUESTS_SQL),
+    ("admin_role_escalations", acct.ADMIN_ROLE_ESCALATIONS_SQL),
+    ("shared_password_digests", acct.SHARED_PASSWORD_DIGESTS_SQL),
     ("accounts_match_credentials", logins.ACCOUNTS_MATCH_CREDENTIALS_SQL),
     ("login_role_audit", logins.LOGIN_ROLE_AUDIT_SQL),
     ("failed_login_counts", logins.FAILED_LOGIN_COUNTS_SQL),
@@ -154,3 +156,18 @@ def test_empty_inputs(spark):
     signups = spark.createDataFrame([], SIGNUP_SCHEMA)
     assert acct.account_signup_batch(base, signups).count() == 0
     assert acct.login_collisions(base).count() == 0
+
+
+def test_role_escalation_and_shared_digests(spark):
+    base = spark.createDataFrame(
+        [
+            (1, "Maria", "Santos", "Admin", "sanmar", "b14d", T0),
+            (2, "Marco", "Sanchez", "User", "sanmar", "b14d", T0),
+            (3, "Sam", "Lee", "User", "leesam", "b14d", T0),
+        ],
+        ACCOUNT_SCHEMA,
+    )
+    esc = acct.admin_role_escalations(base).collect()
+    assert [(r.user_id, r.admins) for r in esc] == [(2, 1)]
+    shared = acct.shared_password_digests(base).first()
+    assert (shared.accounts, shared.logins, shared.admins) == (3, 2, 1)
