@@ -77,6 +77,7 @@ def new_accounts(
     first_request_id: int,
     created_at: dt.datetime,
     keep_request_id: str | None = None,
+    dedupe: bool = True,
 ) -> DataFrame:
     """Accounts for the valid signups, one per distinct ``request_id``.
 
@@ -84,9 +85,15 @@ def new_accounts(
     ids never repeat, so new ids are unique, and they start above the snapshot's
     largest id. ``created_at`` is the request time, or ``created_at`` when the
     request carries none. ``keep_request_id`` names an extra column that keeps
-    the request id.
+    the request id. ``dedupe=False`` skips removing repeated deliveries, for
+    callers (streams) that already did.
     """
-    valid = signups.where(signup_valid()).dropDuplicates(["request_id"])
+    valid = signups.where(signup_valid()).select(
+        "request_id", "first_name", "last_name", "role", "password", "requested_at"
+    )
+    if dedupe:
+        # repeated deliveries are equal in every column
+        valid = valid.distinct()
     extra = [F.col("request_id").alias(keep_request_id)] if keep_request_id else []
     return valid.select(
         (F.lit(first_user_id) + (F.col("request_id") - F.lit(first_request_id))).cast("bigint").alias("user_id"),
@@ -289,11 +296,7 @@ FROM accounts GROUP BY login HAVING count(*) >= 2
 def signup_login_conflicts(accounts: DataFrame, signups: DataFrame) -> DataFrame:
     """Valid signups whose derived login some account already holds, with how many do."""
     held = accounts.groupBy("login").agg(F.count(F.lit(1)).alias("existing_accounts"))
-    wanted = (
-        signups.where(signup_valid())
-        .dropDuplicates(["request_id"])
-        .select("request_id", derive_login().alias("login"))
-    )
+    wanted = signups.where(signup_valid()).select("request_id", derive_login().alias("login")).distinct()
     return wanted.join(held, "login", "inner").select("request_id", "login", "existing_accounts")
 
 
@@ -318,7 +321,7 @@ def unknown_login_requests(
         renames.select(F.lit("renames").alias("request_table"), "request_id", "login")
         .unionByName(resets.select(F.lit("resets").alias("request_table"), "request_id", "login"))
         .unionByName(deletes.select(F.lit("deletes").alias("request_table"), "request_id", "login"))
-        .dropDuplicates(["request_id"])
+        .distinct()
     )
     held = accounts.select(F.col("login").alias("_held")).distinct()
     return requests.join(held, request_login_key() == F.col("_held"), "left_anti")

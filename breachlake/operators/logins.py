@@ -25,8 +25,13 @@ from breachlake.functions.text import day_utc, hour_start_utc
 
 
 def normalised_attempts(attempts: DataFrame) -> DataFrame:
-    """One row per distinct ``request_id``: normalised login, password digest and time."""
-    return attempts.dropDuplicates(["request_id"]).select(
+    """One row per distinct ``request_id``: normalised login, password digest and time.
+
+    Repeated deliveries are equal in every column, so ``distinct`` removes them
+    with a hash aggregation (partial before the shuffle); ``dropDuplicates`` on
+    the id alone would need a sort-based aggregate to carry the text columns.
+    """
+    return attempts.select("request_id", "login", "password", "attempted_at").distinct().select(
         "request_id",
         attempt_login("login").alias("login"),
         attempt_digest("password").alias("_digest"),

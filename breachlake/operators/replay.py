@@ -52,9 +52,11 @@ def _events(signups: DataFrame, renames: DataFrame, resets: DataFrame, deletes:
     """
     none_s = F.lit(None).cast("string")
     none_n = F.lit(None).cast(_NAMES)
+    # Repeated deliveries are equal in every column, so ``distinct`` keeps one of each.
     renames_ok = (
         renames.where(F.col("login").isNotNull() & F.col("first_name").isNotNull() & F.col("last_name").isNotNull())
-        .dropDuplicates(["request_id"])
+        .select("request_id", "login", "first_name", "last_name")
+        .distinct()
     )
     moves = renames_ok.select(
         request_login_key().alias("k"),
@@ -75,7 +77,8 @@ def _events(signups: DataFrame, renames: DataFrame, resets: DataFrame, deletes:
     )
     signup_arrivals = (
         signups.where(signup_valid())
-        .dropDuplicates(["request_id"])
+        .select("request_id", "first_name", "last_name")
+        .distinct()
         .select(
             derive_login().alias("k"),
             F.col("request_id").alias("t"),
@@ -87,7 +90,8 @@ def _events(signups: DataFrame, renames: DataFrame, resets: DataFrame, deletes:
     )
     removals = (
         deletes.where(F.col("login").isNotNull())
-        .dropDuplicates(["request_id"])
+        .select("request_id", "login")
+        .distinct()
         .select(
             request_login_key().alias("k"),
             F.col("request_id").alias("t"),
@@ -99,7 +103,8 @@ def _events(signups: DataFrame, renames: DataFrame, resets: DataFrame, deletes:
     )
     new_digests = (
         resets.where(F.col("login").isNotNull() & password_ok("password"))
-        .dropDuplicates(["request_id"])
+        .select("request_id", "login", "password")
+        .distinct()
         .select(
             request_login_key().alias("k"),
             F.col("request_id").alias("t"),

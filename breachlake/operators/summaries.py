@@ -222,28 +222,21 @@ FROM (SELECT year, count(*) AS incidents FROM parsed WHERE year IS NOT NULL GROU
 def unencrypted_breaches_by_country(incidents: DataFrame, top: int = 3) -> DataFrame:
     """Per country, the ``top`` largest incidents lacking encryption.
 
-    A single window per country would sort a hot country (most rows sit in one)
-    in one task. Rows are first cut to the ``top`` of their (country, input
-    partition), which spreads a hot country over as many tasks as the input has
-    partitions; the final per-country window then ranks at most ``top`` rows per
-    input partition.
+    A single window ranks rows within each country. Spark plans a ``rank <=
+    top`` filter over ``row_number`` as a partial ``WindowGroupLimit`` before
+    the shuffle, so every input partition sends at most ``top`` rows per
+    country: the hot country (most rows sit in one) is cut down map-side and
+    never sorted whole in one task.
     """
-    order = [
+    order = Window.partitionBy("country").orderBy(
         F.col("number_of_users_affected").desc_nulls_last(),
         F.col("year").asc_nulls_last(),
         F.col("organisation").asc_nulls_last(),
-    ]
-    rows = incidents.where(F.col("absence_of_encryption") == "Yes").select(
-        "country", "year", "organisation", "number_of_users_affected"
     )
-    # Stage 1: keep the best ``top`` rows per country within each input partition.
-    local = rows.withColumn("_task", F.spark_partition_id())
-    local_rank = Window.partitionBy("country", "_task").orderBy(*order)
-    pre_cut = local.withColumn("_r", F.row_number().over(local_rank)).where(F.col("_r") <= top)
-    # Stage 2: rank the survivors per country.
-    final_rank = Window.partitionBy("country").orderBy(*order)
     return (
-        pre_cut.withColumn("rank", F.row_number().over(final_rank))
+        incidents.where(F.col("absence_of_encryption") == "Yes")
+        .select("country", "year", "organisation", "number_of_users_affected")
+        .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= top)
         .select("country", "rank", "year", "organisation", "number_of_users_affected")
     )

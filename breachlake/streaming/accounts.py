@@ -110,7 +110,7 @@ def signup_stream_apply(
     """
     created_at = created_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     valid = signups_stream.where(acct.signup_valid()).dropDuplicates(["request_id"])
-    added = acct.new_accounts(valid, first_user_id, 0, created_at)
+    added = acct.new_accounts(valid, first_user_id, 0, created_at, dedupe=False)
     writer = (
         added.writeStream.format("parquet")
         .option("path", added_path)
