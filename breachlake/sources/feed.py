@@ -76,6 +76,29 @@ def read_feed_csv(spark: SparkSession, path: str, null_value: str | None = None)
     return reader.schema(RAW_INCIDENT_SCHEMA).csv(path)
 
 
+def csv_ingest(
+    spark: SparkSession,
+    path: str,
+    infer_schema: bool = False,
+    view: str | None = None,
+    null_value: str | None = None,
+) -> DataFrame:
+    """Read CSV files with a header row, optionally inferring types and naming a temp view.
+
+    Inference costs an extra pass over the files and guesses types from the
+    values (a year column of digits becomes a number, but 'NA' keeps it text),
+    so the incident load reads text and parses it itself (``read_feed_csv``).
+    ``view`` registers the result for SQL.
+    """
+    reader = spark.read.options(**CSV_FEED_OPTIONS).option("inferSchema", str(infer_schema).lower())
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
+    df = reader.csv(path)
+    if view:
+        df.createOrReplaceTempView(view)
+    return df
+
+
 def read_raw_incidents(spark: SparkSession, path: str) -> DataFrame:
     """Read a columnar (Parquet) copy of the raw feed, columns by position."""
     return name_by_position(spark.read.parquet(path))

@@ -199,3 +199,14 @@ def test_empty_feed(spark):
     empty = conform_incidents(spark.createDataFrame([], RAW_INCIDENT_SCHEMA))
     for name, report in reports.report_suite(empty).items():
         assert report.count() == 0, name
+
+
+def test_csv_ingest_infers_types_and_names_a_view(spark, tmp_path):
+    from breachlake.sources.feed import csv_ingest
+
+    path = str(tmp_path / "small.csv")
+    with open(path, "w") as fh:
+        fh.write("Year,Organisation\n2015,Alder\n2016,Birch\n")
+    df = csv_ingest(spark, path, infer_schema=True, view="small_feed")
+    assert dict(df.dtypes)["Year"] == "int"
+    assert spark.sql("SELECT count(*) FROM small_feed").first()[0] == 2
