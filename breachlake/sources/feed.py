@@ -45,16 +45,22 @@ def name_by_position(raw: DataFrame) -> DataFrame:
 
 
 def conform_incidents(raw: DataFrame) -> DataFrame:
-    """Parse a raw 22-column feed into incident-table rows, one per feed row."""
-    named = name_by_position(raw)
-    return named.select(
-        *[
-            parse_whole_number(F.col(name).cast("string"), PARSED_TYPES[name].simpleString()).alias(name)
-            if name in PARSED_TYPES
-            else F.col(name).cast("string").alias(name)
-            for name in INCIDENT_COLUMNS
-        ]
-    )
+    """Parse a raw 22-column feed into incident-table rows, one per feed row.
+
+    One projection: columns are taken by position and renamed, the two numeric
+    columns parsed, every other column passed through (cast to text only if the
+    source typed it otherwise).
+    """
+    _check_width(raw)
+    columns = []
+    for (source, data_type), name in zip(raw.dtypes, INCIDENT_COLUMNS):
+        text = F.col(f"`{source}`")
+        if data_type != "string":
+            text = text.cast("string")
+        if name in PARSED_TYPES:
+            text = parse_whole_number(text, PARSED_TYPES[name].simpleString())
+        columns.append(text.alias(name))
+    return raw.select(*columns)
 
 
 def read_feed_csv(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
