@@ -170,3 +170,29 @@ SELECT CAST(attempted_at AT TIME ZONE 'UTC' AS DATE) AS day,
 FROM attempts WHERE attempted_at IS NOT NULL AND login IS NOT NULL
 GROUP BY 1
 """
+
+
+def refused_attempt_bursts(
+    accounts: DataFrame,
+    attempts: DataFrame,
+    threshold: int = 20,
+    window: str = "1 hour",
+    slide: str = "10 minutes",
+) -> DataFrame:
+    """Logins with at least ``threshold`` refused attempts in one sliding time window.
+
+    Each refused attempt is counted in every ``window``-long window (starting
+    every ``slide``, aligned to UTC epoch) that holds its ``attempted_at``;
+    a grouped count per (login, window) is partial before the shuffle, so a
+    login under heavy attack is pre-counted in every task. One row per
+    (login, window) at or above the threshold: ``login, window_start,
+    window_end, refused``.
+    """
+    judged = judge_attempts(accounts, normalised_attempts(attempts))
+    refused = judged.where(F.col("role").isNull() & F.col("attempted_at").isNotNull())
+    return (
+        refused.groupBy("login", F.window("attempted_at", window, slide).alias("w"))
+        .agg(F.count(F.lit(1)).alias("refused"))
+        .where(F.col("refused") >= threshold)
+        .select("login", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "refused")
+    )

@@ -133,3 +133,7 @@ def admin_role_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_password_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return acct.shared_password_digests(table(spark, data_dir, "accounts"))
+
+
+def refused_attempt_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logins.refused_attempt_bursts(table(spark, data_dir, "accounts"), table(spark, data_dir, "attempts"))

@@ -171,3 +171,25 @@ def test_role_escalation_and_shared_digests(spark):
     assert [(r.user_id, r.admins) for r in esc] == [(2, 1)]
     shared = acct.shared_password_digests(base).first()
     assert (shared.accounts, shared.logins, shared.admins) == (3, 2, 1)
+
+
+def test_refused_attempt_bursts_against_brute_force(spark, odd_dir):
+    import datetime as _dt
+
+    accounts = spark.read.parquet(f"{odd_dir}/accounts.parquet")
+    attempts = spark.read.parquet(f"{odd_dir}/attempts.parquet")
+    got = {(r.login, r.window_start): r.refused for r in logins.refused_attempt_bursts(accounts, attempts, threshold=3).collect()}
+    judged = logins.judge_attempts(accounts, logins.normalised_attempts(attempts)).collect()
+    slide, width = 600, 3600
+    counts = {}
+    for r in judged:
+        if r.role is not None or r.attempted_at is None:
+            continue
+        epoch = int(r.attempted_at.replace(tzinfo=_dt.timezone.utc).timestamp())
+        first = (epoch // slide) * slide - width + slide
+        for start in range(first, epoch + 1, slide):
+            if start <= epoch < start + width:
+                key = (r.login, _dt.datetime.fromtimestamp(start, _dt.timezone.utc).replace(tzinfo=None))
+                counts[key] = counts.get(key, 0) + 1
+    want = {k: v for k, v in counts.items() if v >= 3}
+    assert got == want

@@ -34,7 +34,9 @@ def _compare(spark, accounts, signups, renames, resets, deletes):
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
 def test_replay_matches_one_at_a_time(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    read = lambda name: spark.read.parquet(f"{data_dir}/{name}.parquet")
+    def read(name):
+        return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
     _compare(spark, read("accounts"), read("signups"), read("renames"), read("resets"), read("deletes"))
 
 

@@ -100,7 +100,9 @@ def test_signup_stream_adds_each_request_once(spark, odd_dir):
 
 
 def test_request_merge_stream_equals_batch_when_one_batch(spark, odd_dir):
-    read = lambda name: spark.read.parquet(f"{odd_dir}/{name}.parquet")
+    def read(name):
+        return spark.read.parquet(f"{odd_dir}/{name}.parquet")
+
     base = fresh_path(spark, "merge-stream-test")
     requests = account_streams.change_requests(read("renames"), read("resets"), read("deletes"))
     requests.write.parquet(f"{base}/in")
