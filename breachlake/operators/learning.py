@@ -2,18 +2,18 @@
 
 Features are the incident's categorical columns, case-folded and trimmed so
 that 'Yes', ' Yes' and 'YES' count as one level, plus the parsed year and the
-logarithm of the parsed user count with a flag for a missing count. Categorical
-columns are indexed and one-hot encoded; unseen or NULL levels get their own
-slot, so every row can be scored. Fitting is Spark ML's distributed
-optimisation: each iteration is one aggregation over the partitions, and the
-model itself is a small vector, so neither the training rows nor the scores
-pass through the driver.
+order of magnitude of the parsed user count as levels of their own. Every level
+is indexed and one-hot encoded; unseen or missing levels get their own slot, so
+every row can be scored. The classifier is a Bernoulli naive Bayes model: its
+fit is a single aggregation pass (per-class counts of every indicator, partial
+in every task), with no iterations over the data, and the model is a small
+matrix, so neither training rows nor scores pass through the driver.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -52,43 +52,48 @@ def _level(name: str):
 
 
 def with_features(raw: DataFrame, categorical: list[str]) -> DataFrame:
-    """Raw incident rows plus folded categorical levels and numeric features."""
+    """Raw incident rows plus one level column per feature.
+
+    Levels: every categorical column folded, the parsed year, and the user
+    count's number of decimal digits (or missing).
+    """
     users = parse_user_count(F.col("number_of_users_affected"))
     year = parse_year(F.col("year"))
+    digits = F.length(F.abs(users).cast("string"))
     return raw.select(
         "*",
         *[_level(c) for c in categorical],
-        F.coalesce(F.log1p(users.cast("double")), F.lit(0.0)).alias("_f_log_users"),
-        users.isNull().cast("double").alias("_f_users_missing"),
-        F.coalesce(year.cast("double") - F.lit(2015.0), F.lit(0.0)).alias("_f_year"),
-        year.isNull().cast("double").alias("_f_year_missing"),
+        F.coalesce(F.concat(F.lit("d"), digits.cast("string")), F.lit(MISSING_LEVEL)).alias("_f_users_band"),
+        F.coalesce(year.cast("string"), F.lit(MISSING_LEVEL)).alias("_f_year_level"),
     )
 
 
+def _level_names(categorical: list[str]) -> list[str]:
+    return [f"_f_{c}" for c in categorical] + ["_f_users_band", "_f_year_level"]
+
+
 def _feature_stages(categorical: list[str]):
-    level_columns = [f"_f_{c}" for c in categorical]
-    index_columns = [f"_i_{c}" for c in categorical]
-    onehot_columns = [f"_o_{c}" for c in categorical]
+    level_columns = _level_names(categorical)
+    index_columns = [c.replace("_f_", "_i_", 1) for c in level_columns]
+    onehot_columns = [c.replace("_f_", "_o_", 1) for c in level_columns]
     indexer = StringIndexer(inputCols=level_columns, outputCols=index_columns, handleInvalid="keep")
-    encoder = OneHotEncoder(inputCols=index_columns, outputCols=onehot_columns, handleInvalid="keep")
-    assembler = VectorAssembler(
-        inputCols=onehot_columns + ["_f_log_users", "_f_users_missing", "_f_year", "_f_year_missing"],
-        outputCol="_features",
-    )
+    encoder = OneHotEncoder(inputCols=index_columns, outputCols=onehot_columns, handleInvalid="keep", dropLast=False)
+    assembler = VectorAssembler(inputCols=onehot_columns, outputCol="_features")
     return [indexer, encoder, assembler]
 
 
-def fraud_use_model(raw: DataFrame, reg_param: float = 0.01, max_iter: int = 30):
-    """Fit a logistic regression of 'Yes' against 'No' fraud outcomes; returns the fitted pipeline."""
+def _classifier(smoothing: float) -> NaiveBayes:
+    return NaiveBayes(featuresCol="_features", labelCol="_label", modelType="bernoulli", smoothing=smoothing)
+
+
+def fraud_use_model(raw: DataFrame, smoothing: float = 1.0):
+    """Fit a model of 'Yes' against 'No' fraud outcomes; returns the fitted pipeline."""
     outcome = F.col("subsequent_fraudulent_use_of_data")
     featured = with_features(raw.select(*INCIDENT_COLUMNS), FRAUD_FEATURES)
     training = featured.where(outcome.isin("Yes", "No")).withColumn(
         "_label", (outcome == "Yes").cast("double")
     )
-    classifier = LogisticRegression(
-        featuresCol="_features", labelCol="_label", regParam=reg_param, elasticNetParam=0.0, maxIter=max_iter
-    )
-    return Pipeline(stages=_feature_stages(FRAUD_FEATURES) + [classifier]).fit(training)
+    return Pipeline(stages=_feature_stages(FRAUD_FEATURES) + [_classifier(smoothing)]).fit(training)
 
 
 def fraud_scores(raw: DataFrame, model=None) -> DataFrame:
@@ -106,15 +111,13 @@ def fraud_scores(raw: DataFrame, model=None) -> DataFrame:
     )
 
 
-def attack_type_model(raw: DataFrame, reg_param: float = 0.01, max_iter: int = 30):
-    """Fit a multinomial logistic regression of the known (canonical) attack type."""
+def attack_type_model(raw: DataFrame, smoothing: float = 1.0):
+    """Fit a model of the known (canonical) attack type."""
     labelled = canonical_attack_types(raw.select(*INCIDENT_COLUMNS)).where(F.col("_type").isNotNull())
     featured = with_features(labelled, ATTACK_TYPE_FEATURES)
     label_indexer = StringIndexer(inputCol="_type", outputCol="_label")
-    classifier = LogisticRegression(
-        featuresCol="_features", labelCol="_label", regParam=reg_param, family="multinomial", maxIter=max_iter
-    )
-    return Pipeline(stages=_feature_stages(ATTACK_TYPE_FEATURES) + [label_indexer, classifier]).fit(featured)
+    stages = _feature_stages(ATTACK_TYPE_FEATURES) + [label_indexer, _classifier(smoothing)]
+    return Pipeline(stages=stages).fit(featured)
 
 
 def canonical_attack_types(raw: DataFrame) -> DataFrame:
