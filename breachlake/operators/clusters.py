@@ -87,8 +87,20 @@ def link_keys(spellings: DataFrame, min_fuzzy_length: int = 10) -> DataFrame:
 
 
 def connected_labels(edges: DataFrame, checkpoint: bool = True) -> DataFrame:
-    """Per organisation, the smallest organisation text in its connected component."""
-    labels = edges.select("organisation").distinct().withColumn("label", F.col("organisation"))
+    """Per organisation, the smallest organisation text in its connected component.
+
+    Labels start as the smallest spelling sharing the exact core (one grouped
+    pass), so the rounds only have to spread labels across fuzzy links.
+    """
+    exact = edges.where(F.col("key").startswith("=")).groupBy("key").agg(F.min("organisation").alias("label"))
+    labels = (
+        edges.where(F.col("key").startswith("="))
+        .join(exact, "key")
+        .groupBy("organisation")
+        .agg(F.min("label").alias("label"))
+    )
+    if checkpoint:
+        labels = materialize(labels, "name-cluster-labels")
     while True:
         key_labels = edges.join(labels, "organisation").groupBy("key").agg(F.min("label").alias("label"))
         updated = (
