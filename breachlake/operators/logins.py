@@ -196,3 +196,17 @@ def refused_attempt_bursts(
         .where(F.col("refused") >= threshold)
         .select("login", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "refused")
     )
+
+
+REFUSED_ATTEMPT_BURSTS_SQL = NORMALISED_ATTEMPTS_SQL + """
+, refused AS (
+  SELECT login, CAST(floor(epoch(attempted_at) / 600) * 600 AS BIGINT) AS slot
+  FROM judged WHERE role IS NULL AND attempted_at IS NOT NULL
+)
+SELECT login,
+       make_timestamp(s * 1000000) AS window_start,
+       make_timestamp((s + 3600) * 1000000) AS window_end,
+       count(*) AS refused
+FROM (SELECT login, unnest(generate_series(slot - 3000, slot, 600)) AS s FROM refused)
+GROUP BY login, s HAVING count(*) >= 20
+"""

@@ -24,6 +24,7 @@ CASES = [
     ("login_role_audit", logins.LOGIN_ROLE_AUDIT_SQL),
     ("failed_login_counts", logins.FAILED_LOGIN_COUNTS_SQL),
     ("failed_login_hourly", logins.FAILED_LOGIN_HOURLY_SQL),
+    ("refused_attempt_bursts", logins.REFUSED_ATTEMPT_BURSTS_SQL),
 ]
 
 
