@@ -14,13 +14,10 @@ from breachlake.streaming import incidents as incident_streams
 from breachlake.streaming.sinks import read_latest_epoch, read_latest_per_key, run_until_caught_up
 
 
-def _deliver(df, folder, parts, column="request_id"):
-    """Write a table as ``parts`` Parquet deliveries, one after another, into ``folder``."""
-    from pyspark.sql import functions as F
-
-    keyed = df.withColumn("_part", F.pmod(F.xxhash64(*df.columns), F.lit(parts)))
-    for i in range(parts):
-        keyed.where(F.col("_part") == i).drop("_part").write.mode("append").parquet(f"{folder}/delivery-{i}")
+def _deliver(df, folder, parts):
+    """Write a whole table as ``parts`` Parquet deliveries, one after another, into ``folder``."""
+    for i, part in enumerate(df.randomSplit([1.0] * parts, seed=23)):
+        part.write.mode("append").parquet(f"{folder}/delivery-{i}")
 
 
 def _stream(spark, folder, schema):
