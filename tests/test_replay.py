@@ -1,7 +1,7 @@
 import datetime as dt
 
 import pytest
-from replay_reference import replay
+from one_at_a_time import replay
 
 from breachlake.operators.replay import request_replay_sequential
 
