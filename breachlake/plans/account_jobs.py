@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from breachlake.operators import accounts as acct
-from breachlake.operators import logins
+from breachlake.operators import logins, replay
 from breachlake.session import fresh_path
 
 
@@ -113,11 +113,7 @@ def distinct_logins_attempted_approx(spark: SparkSession, data_dir: str) -> Data
 
 def request_replay_sequential(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot after every request of every table, one at a time in request order."""
-    from breachlake.operators.replay import request_replay_sequential as replay
-    from breachlake.session import work_root
-
-    work_root(spark)
-    snapshot = replay(
+    snapshot = replay.request_replay_sequential(
         table(spark, data_dir, "accounts"),
         table(spark, data_dir, "signups"),
         table(spark, data_dir, "renames"),

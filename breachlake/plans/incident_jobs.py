@@ -15,7 +15,7 @@ from breachlake.operators import quality, reports, sketches, summaries
 from breachlake.schema import INCIDENT_SCHEMA
 from breachlake.session import fresh_path, fresh_table_name, job_database, materialize
 from breachlake.sources import delimited, export, tables
-from breachlake.sources.feed import conform_incidents
+from breachlake.sources.feed import conform_incidents, read_raw_incidents
 
 
 def feed_path(data_dir: str) -> str:
@@ -24,8 +24,6 @@ def feed_path(data_dir: str) -> str:
 
 def raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw feed as 22 text columns, named by position."""
-    from breachlake.sources.feed import read_raw_incidents
-
     return read_raw_incidents(spark, feed_path(data_dir))
 
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from breachlake.operators import learning
-from breachlake.plans.incident_jobs import raw_feed
+from breachlake.operators import clusters, learning
+from breachlake.plans.incident_jobs import incidents, raw_feed
 
 
 def fraud_use_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,9 +20,4 @@ def attack_type_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def organisation_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct organisation spelling with the cluster of spellings it belongs to."""
-    from breachlake.operators.clusters import organisation_name_clusters as clusters
-    from breachlake.plans.incident_jobs import incidents
-    from breachlake.session import work_root
-
-    work_root(spark)
-    return clusters(incidents(spark, data_dir))
+    return clusters.organisation_name_clusters(incidents(spark, data_dir))

@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from breachlake.functions.accounts import attempt_digest, attempt_login
+from breachlake.functions.text import hour_start_utc
 from breachlake.operators import accounts as acct
 from breachlake.operators.logins import account_roles
 from breachlake.schema import ACCOUNT_COLUMNS
 from breachlake.session import materialize
-from breachlake.streaming.sinks import epoch_path, epoch_writer, write_epoch
+from breachlake.streaming.sinks import epoch_path, epoch_writer, read_latest_epoch, write_epoch
 
 
 def _start(writer, available_now: bool) -> StreamingQuery:
@@ -80,8 +81,6 @@ def failed_login_hourly_stream(
     own ``attempted_at``. Update mode writes the changed counts per epoch; the
     current table is the newest count per key.
     """
-    from breachlake.functions.text import hour_start_utc
-
     counts = (
         _judged(attempts_stream, roles)
         .where(F.col("role").isNull() & F.col("attempted_at").isNotNull())
@@ -190,7 +189,5 @@ def account_requests_stream_merge(
 
 def latest_snapshot(spark: SparkSession, snapshots_path: str, base: DataFrame) -> DataFrame:
     """The newest snapshot version a merge stream wrote, or ``base`` before its first batch."""
-    from breachlake.streaming.sinks import read_latest_epoch
-
     latest = read_latest_epoch(spark, snapshots_path)
     return base.select(*ACCOUNT_COLUMNS) if latest is None else latest.select(*ACCOUNT_COLUMNS)
