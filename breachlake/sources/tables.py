@@ -5,10 +5,12 @@ column selections reach the scan, and partition filters skip whole folders.
 Reads return columns in the incident schema's order, whatever the layout moved
 to the end (partition columns are stored last).
 
-Nothing here repartitions rows by the partition key before writing: the
-country column is heavily skewed (one value holds most rows), and hashing rows
-to tasks by it would give one task nearly everything. Each write task instead
-writes its own rows into whichever partition folders they belong to.
+Partitioned writes first *rebalance* rows by the partition column (the
+``rebalance`` hint). A plain hash repartition would give the hot country (one
+value holds most rows) to one task; a rebalance lets adaptive execution split
+that shuffle partition into pieces of the advisory size and merge small ones, so
+each write task writes a few partition folders with files of a sensible size,
+instead of every input task writing a small file into every folder.
 """
 
 from __future__ import annotations
@@ -36,7 +38,14 @@ def partitioned_load(df: DataFrame, table: str, by: str = "country", mode: str =
     NULL values and values holding a slash are escaped by Spark and read back
     unchanged.
     """
-    df.select(*INCIDENT_COLUMNS).write.mode(mode).format("parquet").partitionBy(by).saveAsTable(table)
+    (
+        df.select(*INCIDENT_COLUMNS)
+        .hint("rebalance", by)
+        .write.mode(mode)
+        .format("parquet")
+        .partitionBy(by)
+        .saveAsTable(table)
+    )
 
 
 @contextmanager
@@ -62,8 +71,12 @@ def partition_overwrite(df: DataFrame, table: str) -> None:
     """
     spark = df.sparkSession
     target_order = spark.table(table).columns
+    partition_columns = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+    rows = df.select(*target_order)
+    if partition_columns:
+        rows = rows.hint("rebalance", *partition_columns)
     with _session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-        df.select(*target_order).write.insertInto(table, overwrite=True)
+        rows.write.insertInto(table, overwrite=True)
 
 
 def bucketed_load(
@@ -83,6 +96,7 @@ def bucketed_load(
     """
     (
         df.select(*INCIDENT_COLUMNS)
+        .hint("rebalance", by)
         .write.mode(mode)
         .format("parquet")
         .partitionBy(by)
