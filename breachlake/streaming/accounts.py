@@ -22,11 +22,17 @@ from breachlake.functions.accounts import attempt_digest, attempt_login
 from breachlake.functions.text import hour_start_utc
 from breachlake.operators import accounts as acct
 from breachlake.operators.logins import account_roles
+from breachlake.operators.replay import request_replay_sequential
 from breachlake.schema import ACCOUNT_COLUMNS
 from breachlake.session import materialize
 from breachlake.streaming.sinks import epoch_path, epoch_writer, read_latest_epoch, write_epoch
 
 
+SIGNUP_SCHEMA = (
+    "request_id bigint, first_name string, last_name string, role string, password string, requested_at timestamp"
+)
+
+
 def _start(writer, available_now: bool) -> StreamingQuery:
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -138,16 +144,21 @@ def change_requests(renames: DataFrame, resets: DataFrame, deletes: DataFrame) -
     return out.select(*common)
 
 
-def apply_change_batch(accounts: DataFrame, batch: DataFrame) -> DataFrame:
-    """Apply one batch of change requests (common shape) to a snapshot, as one merge."""
+def apply_change_batch(accounts: DataFrame, batch: DataFrame, sequential: bool = False) -> DataFrame:
+    """Apply one batch of change requests (common shape) to a snapshot.
+
+    By default the batch is one merge: every request looks at the snapshot the
+    batch started from. With ``sequential=True`` the requests apply one at a
+    time in ``request_id`` order, so renames chain within the batch too.
+    """
     kind = F.col("request_table")
-    return acct.account_changes_merge(
-        accounts,
-        None,
-        batch.where(kind == "renames"),
-        batch.where(kind == "resets"),
-        batch.where(kind == "deletes"),
-    )
+    renames = batch.where(kind == "renames").select("request_id", "login", "first_name", "last_name")
+    resets = batch.where(kind == "resets").select("request_id", "login", "password")
+    deletes = batch.where(kind == "deletes").select("request_id", "login")
+    if sequential:
+        no_signups = accounts.sparkSession.createDataFrame([], SIGNUP_SCHEMA)
+        return request_replay_sequential(accounts, no_signups, renames, resets, deletes)
+    return acct.account_changes_merge(accounts, None, renames, resets, deletes)
 
 
 def _snapshot_before(spark: SparkSession, snapshots_path: str, base: DataFrame, epoch_id: int) -> DataFrame:
@@ -165,14 +176,16 @@ def account_requests_stream_merge(
     snapshots_path: str,
     checkpoint: str,
     available_now: bool = True,
+    sequential: bool = False,
 ) -> StreamingQuery:
     """Merge each micro-batch of change requests into the account table.
 
     Every micro-batch reads the snapshot the previous one wrote (or ``base``),
     applies its requests as one batch merge, and writes the result as the next
     snapshot version ``epoch=<id>``. Requests within a micro-batch apply to the
-    same starting snapshot; later micro-batches see earlier ones' changes. A
-    replayed micro-batch rebuilds the same version from the same predecessor.
+    same starting snapshot (or, with ``sequential=True``, one at a time in
+    request order); later micro-batches see earlier ones' changes. A replayed
+    micro-batch rebuilds the same version from the same predecessor.
     Each version is a full rewrite of the table, so triggers should be sized to
     make micro-batches large relative to the account table.
     """
@@ -181,7 +194,7 @@ def account_requests_stream_merge(
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         previous = _snapshot_before(spark, snapshots_path, base, epoch_id)
-        write_epoch(apply_change_batch(previous, batch), snapshots_path, epoch_id)
+        write_epoch(apply_change_batch(previous, batch, sequential), snapshots_path, epoch_id)
 
     writer = once.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _start(writer, available_now)

@@ -108,3 +108,23 @@ def test_request_merge_stream_equals_batch_when_one_batch(spark, odd_dir):
     got = account_streams.latest_snapshot(spark, f"{base}/snap", read("accounts"))
     want = acct.account_changes_merge(read("accounts"), None, read("renames"), read("resets"), read("deletes"))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_sequential_request_stream_equals_replay(spark, sf001):
+    def read(name):
+        return spark.read.parquet(f"{sf001}/{name}.parquet")
+
+    from breachlake.operators.replay import request_replay_sequential
+
+    base = fresh_path(spark, "sequential-stream-test")
+    requests = account_streams.change_requests(read("renames"), read("resets"), read("deletes"))
+    requests.write.parquet(f"{base}/in")
+    stream = spark.readStream.schema(requests.schema).parquet(f"{base}/in")
+    query = account_streams.account_requests_stream_merge(
+        stream, read("accounts"), f"{base}/snap", f"{base}/cp", sequential=True
+    )
+    run_until_caught_up(query)
+    got = account_streams.latest_snapshot(spark, f"{base}/snap", read("accounts"))
+    empty = spark.createDataFrame([], account_streams.SIGNUP_SCHEMA)
+    want = request_replay_sequential(read("accounts"), empty, read("renames"), read("resets"), read("deletes"))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
