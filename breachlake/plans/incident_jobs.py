@@ -8,6 +8,8 @@ back, so the result is what a later reader of the written data sees.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from breachlake.session import fresh_path, fresh_table_name, job_database, mater
 from breachlake.sources import delimited, export, tables
 from breachlake.sources.feed import conform_incidents, read_raw_incidents
 
+log = logging.getLogger(__name__)
+
 
 def feed_path(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/incidents.parquet"
@@ -182,11 +186,16 @@ def incident_bucketed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_text_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the parsed rows as legacy delimited text and read them back with the fixed schema.
 
-    Raises ``UnwritableValueError`` (and writes nothing) when a value cannot be
-    carried by the format.
+    When a value cannot be carried by the format (U+0001, a line break, or the
+    text ``\\N``), the job refuses before writing anything: it logs why and
+    returns no rows.
     """
     path = fresh_path(spark, "incidents-text")
-    delimited.write_delimited(incidents(spark, data_dir), path)
+    try:
+        delimited.write_delimited(incidents(spark, data_dir), path)
+    except delimited.UnwritableValueError as refusal:
+        log.warning("delimited text round trip refused: %s", refusal)
+        return spark.createDataFrame([], INCIDENT_SCHEMA)
     return delimited.read_delimited(spark, path, INCIDENT_SCHEMA)
 
 

@@ -210,3 +210,12 @@ def test_csv_ingest_infers_types_and_names_a_view(spark, tmp_path):
     df = csv_ingest(spark, path, infer_schema=True, view="small_feed")
     assert dict(df.dtypes)["Year"] == "int"
     assert spark.sql("SELECT count(*) FROM small_feed").first()[0] == 2
+
+
+def test_text_roundtrip_job_refuses_whole_feed_it_cannot_carry(spark, data_root):
+    import os as _os
+
+    # the sf0.1 feed holds line breaks and the literal \N in summaries
+    sf1 = _os.path.join(data_root, "sf0.1")
+    out = incident_jobs.incident_text_roundtrip(spark, sf1)
+    assert out.count() == 0 and out.columns == INCIDENT_COLUMNS
