@@ -219,3 +219,12 @@ def test_text_roundtrip_job_refuses_whole_feed_it_cannot_carry(spark, data_root)
     sf1 = _os.path.join(data_root, "sf0.1")
     out = incident_jobs.incident_text_roundtrip(spark, sf1)
     assert out.count() == 0 and out.columns == INCIDENT_COLUMNS
+
+
+def test_partition_column_name_ignores_case(spark, sf001):
+    rows = incident_jobs.incidents(spark, sf001)
+    table = f"{job_database(spark)}.{fresh_table_name('by_year_upper')}"
+    tables.partitioned_load(rows, table, by="Year")
+    back = tables.read_table(spark, table)
+    assert back.columns == INCIDENT_COLUMNS and back.count() == rows.count()
+    assert back.where("year IS NULL").count() == rows.where("year IS NULL").count()
