@@ -80,5 +80,10 @@ ACCOUNT_SCHEMA = T.StructType(
     ]
 )
 
+# A signup request table, as Spark DDL.
+SIGNUP_SCHEMA = (
+    "request_id bigint, first_name string, last_name string, role string, password string, requested_at timestamp"
+)
+
 # Roles an account may hold, compared exactly.
 ROLES = ["Admin", "User"]

@@ -23,16 +23,11 @@ from breachlake.functions.text import hour_start_utc
 from breachlake.operators import accounts as acct
 from breachlake.operators.logins import account_roles
 from breachlake.operators.replay import request_replay_sequential
-from breachlake.schema import ACCOUNT_COLUMNS
+from breachlake.schema import ACCOUNT_COLUMNS, SIGNUP_SCHEMA
 from breachlake.session import materialize
 from breachlake.streaming.sinks import epoch_path, epoch_writer, read_latest_epoch, write_epoch
 
 
-SIGNUP_SCHEMA = (
-    "request_id bigint, first_name string, last_name string, role string, password string, requested_at timestamp"
-)
-
-
 def _start(writer, available_now: bool) -> StreamingQuery:
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -125,6 +125,8 @@ def test_sequential_request_stream_equals_replay(spark, sf001):
     )
     run_until_caught_up(query)
     got = account_streams.latest_snapshot(spark, f"{base}/snap", read("accounts"))
-    empty = spark.createDataFrame([], account_streams.SIGNUP_SCHEMA)
+    from breachlake.schema import SIGNUP_SCHEMA
+
+    empty = spark.createDataFrame([], SIGNUP_SCHEMA)
     want = request_replay_sequential(read("accounts"), empty, read("renames"), read("resets"), read("deletes"))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
