@@ -59,7 +59,8 @@ def with_features(raw: DataFrame, categorical: list[str]) -> DataFrame:
     """
     users = parse_user_count(F.col("number_of_users_affected"))
     year = parse_year(F.col("year"))
-    digits = F.length(F.abs(users).cast("string"))
+    # digits of the count, sign dropped (abs() would overflow on the smallest BIGINT)
+    digits = F.length(F.regexp_replace(users.cast("string"), "^-", ""))
     return raw.select(
         "*",
         *[_level(c) for c in categorical],
