@@ -49,14 +49,13 @@ def _events(signups: DataFrame, renames: DataFrame, resets: DataFrame, deletes:
     Columns: ``k`` (login), ``t`` (request id), ``kind`` ('A' arrival, 'M'
     rename, 'D' delete, 'R' reset), ``target`` (login a rename moves to),
     ``names`` (names a rename sets), ``hash`` (digest a reset sets).
+    Repeated deliveries are equal in every column, so one ``distinct`` over
+    all events (a single shuffle, partial per task) keeps one of each.
     """
     none_s = F.lit(None).cast("string")
     none_n = F.lit(None).cast(_NAMES)
-    # Repeated deliveries are equal in every column, so ``distinct`` keeps one of each.
-    renames_ok = (
-        renames.where(F.col("login").isNotNull() & F.col("first_name").isNotNull() & F.col("last_name").isNotNull())
-        .select("request_id", "login", "first_name", "last_name")
-        .distinct()
+    renames_ok = renames.where(
+        F.col("login").isNotNull() & F.col("first_name").isNotNull() & F.col("last_name").isNotNull()
     )
     moves = renames_ok.select(
         request_login_key().alias("k"),
@@ -75,46 +74,37 @@ def _events(signups: DataFrame, renames: DataFrame, resets: DataFrame, deletes:
         F.struct("first_name", "last_name").cast(_NAMES).alias("names"),
         none_s.alias("hash"),
     )
-    signup_arrivals = (
-        signups.where(signup_valid())
-        .select("request_id", "first_name", "last_name")
-        .distinct()
-        .select(
-            derive_login().alias("k"),
-            F.col("request_id").alias("t"),
-            F.lit("A").alias("kind"),
-            none_s.alias("target"),
-            none_n.alias("names"),
-            none_s.alias("hash"),
-        )
+    signup_arrivals = signups.where(signup_valid()).select(
+        derive_login().alias("k"),
+        F.col("request_id").alias("t"),
+        F.lit("A").alias("kind"),
+        none_s.alias("target"),
+        none_n.alias("names"),
+        none_s.alias("hash"),
     )
-    removals = (
-        deletes.where(F.col("login").isNotNull())
-        .select("request_id", "login")
-        .distinct()
-        .select(
-            request_login_key().alias("k"),
-            F.col("request_id").alias("t"),
-            F.lit("D").alias("kind"),
-            none_s.alias("target"),
-            none_n.alias("names"),
-            none_s.alias("hash"),
-        )
+    removals = deletes.where(F.col("login").isNotNull()).select(
+        request_login_key().alias("k"),
+        F.col("request_id").alias("t"),
+        F.lit("D").alias("kind"),
+        none_s.alias("target"),
+        none_n.alias("names"),
+        none_s.alias("hash"),
     )
-    new_digests = (
-        resets.where(F.col("login").isNotNull() & password_ok("password"))
-        .select("request_id", "login", "password")
+    new_digests = resets.where(F.col("login").isNotNull() & password_ok("password")).select(
+        request_login_key().alias("k"),
+        F.col("request_id").alias("t"),
+        F.lit("R").alias("kind"),
+        none_s.alias("target"),
+        none_n.alias("names"),
+        password_digest("password").alias("hash"),
+    )
+    return (
+        moves.unionByName(rename_arrivals)
+        .unionByName(signup_arrivals)
+        .unionByName(removals)
+        .unionByName(new_digests)
         .distinct()
-        .select(
-            request_login_key().alias("k"),
-            F.col("request_id").alias("t"),
-            F.lit("R").alias("kind"),
-            none_s.alias("target"),
-            none_n.alias("names"),
-            password_digest("password").alias("hash"),
-        )
     )
-    return moves.unionByName(rename_arrivals).unionByName(signup_arrivals).unionByName(removals).unionByName(new_digests)
 
 
 def arrival_steps(accounts: DataFrame, events: DataFrame, start: int, end: int, width: int) -> DataFrame:
