@@ -188,6 +188,9 @@ def account_requests_stream_merge(
     once = requests_stream.dropDuplicates(["request_id"])
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
+        if batch.limit(1).count() == 0:
+            # nothing new (for example only repeated deliveries): keep the current version
+            return
         previous = _snapshot_before(spark, snapshots_path, base, epoch_id)
         write_epoch(apply_change_batch(previous, batch, sequential), snapshots_path, epoch_id)
 

@@ -130,3 +130,20 @@ def test_sequential_request_stream_equals_replay(spark, sf001):
     empty = spark.createDataFrame([], SIGNUP_SCHEMA)
     want = request_replay_sequential(read("accounts"), empty, read("renames"), read("resets"), read("deletes"))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_request_merge_stream_skips_batches_of_repeats(spark, sf001):
+    def read(name):
+        return spark.read.parquet(f"{sf001}/{name}.parquet")
+
+    base = fresh_path(spark, "merge-repeats-test")
+    requests = account_streams.change_requests(read("renames"), read("resets"), read("deletes"))
+    requests.write.parquet(f"{base}/in/first")
+    for _ in range(2):
+        stream = spark.readStream.schema(requests.schema).option("recursiveFileLookup", "true").parquet(f"{base}/in")
+        run_until_caught_up(account_streams.account_requests_stream_merge(stream, read("accounts"), f"{base}/snap", f"{base}/cp"))
+        # the same requests delivered again arrive as a batch of repeats only
+        requests.write.mode("append").parquet(f"{base}/in/again")
+    got = account_streams.latest_snapshot(spark, f"{base}/snap", read("accounts"))
+    want = acct.account_changes_merge(read("accounts"), None, read("renames"), read("resets"), read("deletes"))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
