@@ -20,8 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from breachlake.functions.accounts import attempt_digest, attempt_login
-from breachlake.functions.text import day_utc, hour_start_utc
+from breachlake.functions.accounts import attempt_digest, attempt_login, password_digest
+from breachlake.functions.text import day_utc, hour_start_utc, strip_outer_control
 
 
 def normalised_attempts(attempts: DataFrame) -> DataFrame:
@@ -91,13 +91,16 @@ LOGIN_ROLE_AUDIT_SQL = NORMALISED_ATTEMPTS_SQL + "SELECT request_id, login, role
 def accounts_match_credentials(accounts: DataFrame, attempts: DataFrame) -> DataFrame:
     """Accounts whose login and digest some attempt's normalised credentials match.
 
-    Attempts are reduced to their distinct (login, digest) pairs first, a
-    partial aggregation that collapses repeated guesses before the semi join.
+    Attempts are reduced to their distinct (login, trimmed password) pairs
+    first, a partial aggregation that collapses repeated guesses, and only the
+    distinct pairs are hashed, so a password tried a million times costs one
+    SHA-256.
     """
     pairs = (
         attempts.where(F.col("login").isNotNull() & F.col("password").isNotNull())
-        .select(attempt_login("login").alias("_login"), attempt_digest("password").alias("_hash"))
+        .select(attempt_login("login").alias("_login"), strip_outer_control("password").alias("_pw"))
         .distinct()
+        .select("_login", password_digest("_pw").alias("_hash"))
     )
     return accounts.join(
         pairs,
