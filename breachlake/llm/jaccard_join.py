@@ -111,49 +111,69 @@ def block_signatures(grams: np.ndarray, number: int, most_different: int, spare:
         grams = np.sort(mix(grams + U64(deal)))
 
 
-ENTRIES = (
-    "row_file long, row_index long, doc_id long, n_shingles long, set_high long, set_low long,"
-    " entry long, signatures array<long>"
-)
+def set_key(grams: np.ndarray) -> tuple[int, int]:
+    """128 bits that tell sets apart."""
+    return int(grams.sum(dtype=U64)) ^ len(grams), int(mix(grams).sum(dtype=U64))
 
 
-def describe_sets(words: int, percent: int):
-    """A function for ``mapInArrow``: a row per document and size class with the set's block signatures.
+def class_nodes(high: np.ndarray, low: np.ndarray, number: np.ndarray) -> np.ndarray:
+    """An id for a set in a size class. Sets that share one by chance are compared for nothing, no more."""
+    return mix(mix(high + U64(1)) + low + number.astype(U64) * U64(0x9E3779B97F4A7C15)).view(np.int64)
 
-    The first row of a document has entry 0. Further copies of a set within a batch get no
-    signatures, so a hot group of copies sends few of them.
-    """
-    schema = pa.schema([(n, pa.int64()) for n in ("row_file", "row_index", "doc_id", "n_shingles", "set_high", "set_low", "entry")] + [("signatures", pa.list_(pa.int64()))])
 
+def measure_sets(words: int):
+    """A function for ``mapInArrow``: the size and the key of every document's n-gram set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, keys = [], []
+            for texts in text_chunks(batch.column("text")):
+                for grams in shingle_sets(texts, words):
+                    sizes.append(len(grams))
+                    keys.append(set_key(grams))
+            keys = np.array(keys, U64).reshape(-1, 2).view(np.int64)
+            columns = [batch.column("row_file"), batch.column("row_index"), batch.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(keys[:, 0]), pa.array(keys[:, 1])]
+            yield pa.RecordBatch.from_arrays(columns, ["row_file", "row_index", "doc_id", "n_shingles", "set_high", "set_low"])
+
+    return run
+
+
+def sign_sets(words: int, percent: int):
+    """A function for ``mapInArrow``: the block signatures of every set, with its node in their size class.
+
+    Copies of a set within a batch sign once, so a hot group of copies sends few rows.
+    """
     share = spare_share(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen = set()
             for texts in text_chunks(batch.column("text")):
-                places, sizes, sets, entries, signatures = [], [], [], [], []
-                for k, grams in enumerate(shingle_sets(texts, words), texts.first):
-                    mixed = mix(grams)
-                    key = (int(grams.sum(dtype=U64)) ^ len(grams), int(mixed.sum(dtype=U64)))
-                    wanted = [] if key in seen else [c for c in size_classes(len(grams), percent) if c[1]]
+                signatures, keys, numbers = [np.zeros(0, U64)], [], []
+                for grams in shingle_sets(texts, words):
+                    key = set_key(grams)
+                    for number, different in () if key in seen else size_classes(len(grams), percent):
+                        if different:
+                            signatures.append(block_signatures(grams, number, different, int(different * share)))
+                            keys.append(key)
+                            numbers.append(number)
                     seen.add(key)
-                    for entry, (number, different) in enumerate(wanted or [(0, 0)]):
-                        places.append(k)
-                        sizes.append(len(grams))
-                        sets.append(key)
-                        entries.append(entry)
-                        signatures.append(block_signatures(grams, number, different, int(different * share)).view(np.int64) if different else np.zeros(0, np.int64))
-                rows = batch.take(pa.array(places, pa.int64())) if places else batch.slice(0, 0)
-                lists = pa.ListArray.from_arrays(
-                    pa.array(np.concatenate(([0], np.cumsum([len(s) for s in signatures]))), pa.int32()),
-                    pa.array(np.concatenate([*signatures, np.zeros(0, np.int64)])),
-                )
-                keys = np.array(sets, U64).reshape(-1, 2).view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("row_file"), rows.column("row_index"), rows.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()),
-                     pa.array(keys[:, 0]), pa.array(keys[:, 1]), pa.array(entries, pa.int64()), lists],
-                    schema=schema,
-                )
+                high, low = np.array(keys, U64).reshape(-1, 2).T
+                nodes = np.repeat(class_nodes(high, low, np.array(numbers, U64)), [len(s) for s in signatures[1:]])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(signatures).view(np.int64)), pa.array(nodes)], ["signature", "node"])
+
+    return run
+
+
+def place_sets(percent: int):
+    """A function for ``mapInArrow`` over distinct sets: each with its node in every size class it is in."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = [(k, number) for k, size in enumerate(batch.column("n_shingles").to_pylist()) for number, _ in size_classes(size, percent)]
+            row, number = np.array(places, np.int64).reshape(-1, 2).T
+            high, low = (batch.column(c).to_numpy().view(U64)[row] for c in ("set_high", "set_low"))
+            yield pa.RecordBatch.from_arrays([pa.array(class_nodes(high, low, number)), *(batch.column(c).take(pa.array(row)) for c in ("set", "n_shingles"))], ["node", "set", "n_shingles"])
 
     return run
 
@@ -225,13 +245,29 @@ def multiply_tiles(percent: int):
     return run
 
 
-def read_sets(words: int):
-    """A function for ``mapInArrow``: each text's n-gram set as bytes, other columns kept."""
+#: Bits of the filter that spares most sets the way to the tiles: 8 MB, enough for some ten million wanted rows.
+FILTER_BITS = 1 << 26
+
+
+def row_filter(rows: DataFrame) -> np.ndarray:
+    """A bit for every wanted row, at a place given by its key; a full filter lets everything through."""
+    place = F.pmod(F.xxhash64("row_file", "row_index"), F.lit(FILTER_BITS))
+    words = rows.select(F.floor(place / 64).alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int")).alias("bit"))
+    found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits[found.column("word").to_numpy()] = found.column("bits").to_numpy()
+    return bits
+
+
+def read_sets(words: int, wanted: np.ndarray):
+    """A function for ``mapInArrow``: the n-gram sets, as bytes, of the rows that pass the filter."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            place = batch.column("place").to_numpy()
+            batch = batch.filter(pa.array((wanted[place // 64] >> (place % 64)) & 1 == 1))
             grams = [s.tobytes() for texts in text_chunks(batch.column("text")) for s in shingle_sets(texts, words)]
-            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("tiles"), pa.array(grams, pa.binary())], ["node", "tiles", "grams"])
+            yield pa.RecordBatch.from_arrays([batch.column("row_file"), batch.column("row_index"), pa.array(grams, pa.binary())], ["row_file", "row_index", "grams"])
 
     return run
 
@@ -249,53 +285,49 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     """
     keyed = with_row_key(documents.select("doc_id", "text"))
     renamed = keyed.select(F.col(ROW_FILE).alias("row_file"), F.col(ROW_INDEX).alias("row_index"), "doc_id", "text")
-    described = renamed.mapInArrow(describe_sets(words, percent), ENTRIES)
+    described = renamed.mapInArrow(measure_sets(words), "row_file long, row_index long, doc_id long, n_shingles long, set_high long, set_low long")
     # Written once, so that the numbers given here stay the same for all that follows.
-    entries = materialize(described.withColumn("node", F.monotonically_increasing_id()), "ngram-sets")
-
-    documents_once = entries.where("entry = 0")
+    measured = materialize(described.withColumn("row", F.monotonically_increasing_id()), "ngram-sets")
     same_set = ["set_high", "set_low", "n_shingles"]
-    sets = documents_once.where("n_shingles > 0").groupBy(same_set).agg(F.min("node").alias("node"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node")).alias("first"))
-    sets = materialize(sets, "distinct-sets")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
+    place = F.min(F.struct("row_file", "row_index")).alias("place")
+    sets = materialize(measured.where("n_shingles > 0").groupBy(same_set).agg(F.min("row").alias("set"), first, place), "distinct-sets")
 
-    signatures = entries.where(F.size("signatures") > 0).select(F.explode("signatures").alias("signature"), "node")
-    together = signatures.repartition("signature").sortWithinPartitions("signature", "node")
+    signed = renamed.select("text").mapInArrow(sign_sets(words, percent), "signature long, node long")
+    together = signed.repartition("signature").sortWithinPartitions("signature", "node")
     groups = connected_components(together.mapInArrow(link_equal_signatures, "a long, b long"))
-
-    members = (
-        entries.select("node", "row_file", "row_index", *same_set).join(groups, "node")
-        .join(sets.select(*same_set, F.col("node").alias("set_node")), same_set)
-        .groupBy("component", "set_node").agg(F.min(F.struct("row_file", "row_index")).alias("row"), F.first("n_shingles").alias("size"))
-    )
+    placed = sets.select("set", *same_set).mapInArrow(place_sets(percent), "node long, set long, n_shingles long")
+    members = placed.join(groups, "node").join(sets.select("set", "place"), "set").select("component", "set", "place", F.col("n_shingles").alias("size"))
     members = materialize(members, "candidates")
     group_size = members.groupBy("component").agg(F.count("*").alias("rows"), F.sum("size").alias("grams")).where("rows > 1")
     side = F.ceil(F.greatest(F.col("rows") / TILE_ROWS, F.col("grams") / TILE_GRAMS) * 2)
     # A group beyond one tile is cut into parts of half a tile; each pair of parts is a tile.
     group_size = group_size.select("component", F.when((F.col("rows") <= TILE_ROWS) & (F.col("grams") <= TILE_GRAMS), F.lit(1)).otherwise(side).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("set_node"), F.col("parts")).cast("int")
+    part = F.pmod(F.xxhash64("set"), F.col("parts")).cast("int")
     tiles = members.join(group_size, "component").withColumn("part", part).select(
-        "row", F.col("set_node").alias("node"),
+        "set", "place",
         F.transform(
             F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), F.col("part"))),
             lambda other: F.struct(F.col("component"), F.least(other, "part").alias("p"), F.greatest(other, "part").alias("q")),
         ).alias("tiles"),
     )
-    wanted = tiles.groupBy("row", "node").agg(F.flatten(F.collect_list("tiles")).alias("tiles"))
-    wanted = wanted.select(F.col("row.row_file"), F.col("row.row_index"), "node", "tiles")
-    texts = renamed.select("row_file", "row_index", "text").join(wanted, ["row_file", "row_index"]).select("node", "tiles", "text")
-    grams = texts.mapInArrow(read_sets(words), "node long, tiles array<struct<component:long,p:int,q:int>>, grams binary")
-    dealt = grams.select(F.explode("tiles").alias("tile"), "node", "grams").select("tile.*", "node", "grams")
+    wanted = tiles.groupBy("set").agg(F.first("place").alias("place"), F.flatten(F.collect_list("tiles")).alias("tiles"))
+    wanted = materialize(wanted.select("place.*", "set", "tiles"), "wanted-sets")
+    keyed_texts = renamed.select("row_file", "row_index", F.pmod(F.xxhash64("row_file", "row_index"), F.lit(FILTER_BITS)).alias("place"), "text")
+    grams = keyed_texts.mapInArrow(read_sets(words, row_filter(wanted)), "row_file long, row_index long, grams binary")
+    # Joined by a shuffle at every size, as large inputs need it.
+    dealt = grams.join(wanted.hint("merge"), ["row_file", "row_index"]).select(F.explode("tiles").alias("tile"), "set", "grams").select("tile.*", "set", "grams")
     tile = ["component", "p", "q"]
     found = dealt.repartition(*tile).sortWithinPartitions(*tile).mapInArrow(multiply_tiles(percent), "a long, b long")
 
     linked = connected_components(found)
-    sets = sets.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    sets = sets.join(linked.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
     least = sets.groupBy("component").agg(F.min("first").alias("first"))
-    sets = sets.drop("first").join(least, "component").select(*same_set, F.col("first.node").alias("first_node"), F.col("first.doc_id").alias("component_id"))
-    return documents_once.join(sets, same_set, "left").select(
+    sets = sets.drop("first").join(least, "component").select(*same_set, F.col("first.row").alias("first_row"), F.col("first.doc_id").alias("component_id"))
+    return measured.join(sets, same_set, "left").select(
         F.col("row_file").alias(ROW_FILE), F.col("row_index").alias(ROW_INDEX), "doc_id", "n_shingles",
         F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
-        ((F.col("n_shingles") == 0) | (F.col("node") == F.col("first_node"))).alias("first_of_group"),
+        ((F.col("n_shingles") == 0) | (F.col("row") == F.col("first_row"))).alias("first_of_group"),
     )
 
 

@@ -17,8 +17,8 @@ from breachlake.session import materialize
 
 
 def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """The documents whose row keys are not among ``rows``."""
-    return with_row_key(docs).join(rows.select(ROW_FILE, ROW_INDEX), [ROW_FILE, ROW_INDEX], "left_anti").select(docs.columns)
+    """The documents whose row keys are not among ``rows``; joined by a shuffle at every size, as large inputs need it."""
+    return with_row_key(docs).join(rows.select(ROW_FILE, ROW_INDEX).hint("merge"), [ROW_FILE, ROW_INDEX], "left_anti").select(docs.columns)
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
