@@ -31,6 +31,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("data_dir", nargs="?", help="folder holding the tables as Parquet")
     parser.add_argument("--out", help="write the result here as Parquet (replacing it)")
+    parser.add_argument("--state", help="folder in which a streaming job keeps its result and progress between runs")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--list", action="store_true", help="list the job names and exit")
     args = parser.parse_args(argv)
@@ -40,11 +41,14 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in available or not args.data_dir:
         parser.error(f"unknown job {args.job!r} or missing data folder")
+    if args.state and "state_dir" not in inspect.signature(available[args.job]).parameters:
+        parser.error(f"{args.job} keeps nothing between runs")
 
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"breachlake-{args.job}").getOrCreate()
-    result = available[args.job](spark, args.data_dir)
+    kept = {"state_dir": args.state} if args.state else {}
+    result = available[args.job](spark, args.data_dir, **kept)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -10,12 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # White space is U+0009 to U+000D and U+0020; Java's ``\s`` is exactly that set.
-_WHOLE_NUMBER = r"^\s*([+-]?[0-9]+)\s*$"
-_BLANK = r"^\s*$"
-_PADDED = r"^\s|\s$"
+# ``\z`` is the very end; ``$`` would also match before a final line separator.
+_WHOLE_NUMBER = r"^\s*([+-]?[0-9]+)\s*\z"
+_BLANK = r"^\s*\z"
+_PADDED = r"^\s|\s\z"
 
 # Logins and passwords typed at a prompt lose U+0000 to U+0020 at both ends.
-_OUTER_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_OUTER_CONTROL = "".join(map(chr, range(0x21)))
 
 
 def _col(c: Column | str) -> Column:
@@ -63,7 +64,7 @@ def is_unparsed(c: Column | str, data_type: str) -> Column:
 
 def strip_outer_control(c: Column | str) -> Column:
     """Remove characters U+0000 to U+0020 from both ends, as a login prompt does."""
-    return F.regexp_replace(_col(c), _OUTER_CONTROL, "")
+    return F.btrim(_col(c), F.lit(_OUTER_CONTROL))
 
 
 def is_known(c: Column | str) -> Column:

@@ -55,7 +55,7 @@ def organisation_core(c) -> F.Column:
     """The comparison form of an organisation name; empty when nothing is left."""
     folded = F.lower(F.translate(F.col(c) if isinstance(c, str) else c, _ACCENTED, _PLAIN))
     folded = F.translate(folded, "ßæœø", "saoo")
-    words = F.trim(F.regexp_replace(F.regexp_replace(folded, "&", " and "), r"[^a-z0-9]+", " "))
+    words = F.trim(F.regexp_replace(F.regexp_replace(folded, "&", " and "), r"[^\p{L}\p{M}\p{N}]+", " "))
     suffixes = "|".join(LEGAL_SUFFIXES)
     # drop trailing legal forms, also several in a row ("and co inc")
     stripped = F.regexp_replace(words, rf"(\s+(and\s+)?({suffixes}))+$", "")
@@ -64,24 +64,29 @@ def organisation_core(c) -> F.Column:
 
 def link_keys(spellings: DataFrame, min_fuzzy_length: int = 10) -> DataFrame:
     """(organisation, key) edges: the core and, for long cores, its one-deletion forms."""
-    core = spellings.select("organisation", organisation_core("organisation").alias("core"))
-    exact = core.select("organisation", F.concat(F.lit("="), F.col("core")).alias("key"))
+    whole = organisation_core("organisation")
+    # Slips are looked for in the letters only: names whose numbers differ never share a key.
+    numbers = F.array_join(F.regexp_extract_all(whole, F.lit(r"(\p{N}+)"), F.lit(1)), " ")
+    core = spellings.select("organisation", whole.alias("whole"), F.regexp_replace(whole, r"\p{N}+", "#").alias("core"), numbers.alias("numbers"))
+    exact = core.select("organisation", F.concat(F.lit("="), F.col("whole")).alias("key"))
     long_cores = core.where(F.length("core") >= min_fuzzy_length)
     positions = F.sequence(F.lit(1), F.length("core"))
     deletions = long_cores.select(
-        "organisation", "core", F.explode(positions).alias("_i")
-    ).select(
+        "organisation", "core", "numbers", F.explode(positions).alias("_i")
+    ).where(F.substring("core", F.col("_i"), F.lit(1)) != "#").select(
         "organisation",
         F.concat(
             F.lit("~"),
             F.substring("core", F.lit(1), F.col("_i") - 1),
             F.substring("core", F.col("_i") + 1, F.length("core")),
+            F.lit("~"),
+            "numbers",
         ).alias("key"),
     )
     # exact core keys double as deletion keys of cores one character longer
-    as_deletion = long_cores.select("organisation", F.concat(F.lit("~"), F.col("core")).alias("key"))
+    as_deletion = long_cores.select("organisation", F.concat(F.lit("~"), F.col("core"), F.lit("~"), "numbers").alias("key"))
     shorter = core.where(F.length("core") == min_fuzzy_length - 1).select(
-        "organisation", F.concat(F.lit("~"), F.col("core")).alias("key")
+        "organisation", F.concat(F.lit("~"), F.col("core"), F.lit("~"), "numbers").alias("key")
     )
     return exact.unionByName(deletions).unionByName(as_deletion).unionByName(shorter).distinct()
 
@@ -135,8 +140,9 @@ def organisation_name_clusters(incidents: DataFrame, min_fuzzy_length: int = 10)
         .groupBy("organisation")
         .agg(F.count(F.lit(1)).alias("incidents"))
     )
+    spellings = materialize(spellings, "name-spellings")  # the only pass over the feed
     edges = link_keys(spellings, min_fuzzy_length).where(F.col("key") != F.lit("="))
-    labels = connected_labels(edges)
+    labels = connected_labels(materialize(edges, "name-links"))
     clustered = spellings.join(labels, "organisation", "left").withColumn(
         "cluster_id", F.coalesce(F.col("label"), F.col("organisation"))
     )

@@ -46,7 +46,7 @@ _NAMES = "struct<first_name:string,last_name:string>"
 def _events(signups: DataFrame, renames: DataFrame, resets: DataFrame, deletes: DataFrame) -> DataFrame:
     """All requests that can change anything, once per request_id, keyed by the login they act on.
 
-    Columns: ``k`` (login), ``t`` (request id), ``kind`` ('A' arrival, 'M'
+    Columns: ``k`` (login), ``t`` (twice the request id, one more for an arrival), ``kind`` ('A' arrival, 'M'
     rename, 'D' delete, 'R' reset), ``target`` (login a rename moves to),
     ``names`` (names a rename sets), ``hash`` (digest a reset sets).
     Repeated deliveries are equal in every column, so one ``distinct`` over
@@ -98,13 +98,15 @@ def _events(signups: DataFrame, renames: DataFrame, resets: DataFrame, deletes:
         none_n.alias("names"),
         password_digest("password").alias("hash"),
     )
-    return (
+    events = (
         moves.unionByName(rename_arrivals)
         .unionByName(signup_arrivals)
         .unionByName(removals)
         .unionByName(new_digests)
         .distinct()
     )
+    # A rename that keeps the login both leaves and arrives there; the arrival comes second.
+    return events.withColumn("t", 2 * F.col("t") + (F.col("kind") == "A").cast("long"))
 
 
 def arrival_steps(accounts: DataFrame, events: DataFrame, start: int, end: int, width: int) -> DataFrame:
@@ -155,7 +157,7 @@ def arrival_steps(accounts: DataFrame, events: DataFrame, start: int, end: int,
         "names",
         F.when(reset.isNotNull() & (reset.rt > F.col("t")), reset.rh).alias("hash"),
         F.when(F.col("next_move.mkind") == "M", F.col("next_move.mtarget")).alias("next_k"),
-        F.when(F.col("next_move.mkind") == "M", F.col("next_move.mt")).alias("next_t"),
+        F.when(F.col("next_move.mkind") == "M", F.col("next_move.mt") + 1).alias("next_t"),
         (F.col("next_move.mkind") == "D").alias("deleted"),
     )
 
@@ -182,17 +184,13 @@ def follow_paths(steps: DataFrame, checkpoint: bool = True) -> DataFrame:
             F.col("names").alias("_names"), F.col("hash").alias("_hash"),
             F.col("final_k").alias("_final_k"), F.col("final_deleted").alias("_final_deleted"),
         )
-        jumped = state.join(ahead, ["pk", "pt"], "left")
-        moving = F.col("pk").isNotNull()
-        state = jumped.select(
-            "k", "t",
-            F.when(moving, F.col("_pk")).alias("pk"),
-            F.when(moving, F.col("_pt")).alias("pt"),
-            F.when(moving, F.coalesce("_names", "names")).otherwise(F.col("names")).alias("names"),
-            F.when(moving, F.coalesce("_hash", "hash")).otherwise(F.col("hash")).alias("hash"),
-            F.when(moving, F.col("_final_k")).otherwise(F.col("final_k")).alias("final_k"),
-            F.when(moving, F.col("_final_deleted")).otherwise(F.col("final_deleted")).alias("final_deleted"),
+        # Only unfinished paths are joined; finished ones have no pointer to follow.
+        jumped = state.where(F.col("pk").isNotNull()).join(ahead, ["pk", "pt"], "left").select(
+            "k", "t", F.col("_pk").alias("pk"), F.col("_pt").alias("pt"),
+            F.coalesce("_names", "names").alias("names"), F.coalesce("_hash", "hash").alias("hash"),
+            F.col("_final_k").alias("final_k"), F.col("_final_deleted").alias("final_deleted"),
         )
+        state = jumped.unionByName(state.where(F.col("pk").isNull()).select(*jumped.columns))
         if checkpoint:
             state = materialize(state, "replay-paths")
     return state.select("k", "t", "names", "hash", "final_k", "final_deleted")
@@ -219,12 +217,13 @@ def request_replay_sequential(
     low, high = ids.agg(F.min("request_id"), F.max("request_id")).first()
     if low is None:
         return start_accounts
-    start, end = int(low) - 1, int(high) + 1
+    start, end = 2 * int(low) - 1, 2 * int(high) + 2
     width = max(1, (end - start) // blocks + 1)
-    events = _events(signups, renames, resets, deletes)
+    events = materialize(_events(signups, renames, resets, deletes), "replay-events")
     paths = follow_paths(arrival_steps(start_accounts, events, start, end, width))
 
     added = new_accounts(signups, next_user_id(accounts), int(low), created_at, keep_request_id="t")
+    added = added.withColumn("t", 2 * F.col("t") + 1)
     existing = start_accounts.withColumn("t", F.lit(start).cast("long"))
     members = existing.unionByName(added)
     landed = members.join(paths, (members["login"] == paths["k"]) & (members["t"] == paths["t"]), "left")

@@ -179,14 +179,14 @@ def attack_vectors_by_year(incidents: DataFrame, limit: int | None = 50) -> Data
     """One row per incident with a known vector, newest year first; repeats stay.
 
     With ``limit=None`` this is the full export listing, a range-partitioned
-    global sort.
+    global sort. Rows differ in their number, the last sort key, so that the many rows of
+    one year and vector can be dealt to several partitions.
     """
-    ordered = (
-        incidents.where(is_known("attack_vector"))
-        .select("year", "attack_vector")
-        .orderBy(F.col("year").desc_nulls_last(), F.col("attack_vector").asc())
-    )
-    return ordered if limit is None else ordered.limit(limit)
+    known = incidents.where(is_known("attack_vector")).select("year", "attack_vector")
+    order = [F.col("year").desc_nulls_last(), F.col("attack_vector").asc()]
+    if limit is not None:
+        return known.orderBy(*order).limit(limit)
+    return known.withColumn("_row", F.monotonically_increasing_id()).orderBy(*order, "_row").drop("_row")
 
 
 ATTACK_VECTORS_BY_YEAR_SQL = PARSED_INCIDENTS_SQL + """

@@ -8,7 +8,7 @@ raw incidents, so a hot key costs one pre-summed row, not a third of the table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from breachlake.functions.text import is_known, parse_year
@@ -28,13 +28,18 @@ SELECT sector, year, count(*) AS incidents FROM parsed GROUP BY sector, year
 """
 
 
+def total_users(users: Column) -> Column:
+    """The sum of user counts; NULL where it exceeds 64 bits, so one mistyped count stops no report."""
+    return F.sum(users.cast("decimal(38,0)")).try_cast("bigint")
+
+
 def country_incident_counts(incidents: DataFrame) -> DataFrame:
     """Incidents, rows with a known user count, and their total, per country."""
     users = F.col("number_of_users_affected")
     return incidents.groupBy("country").agg(
         F.count(F.lit(1)).alias("incidents"),
         F.count(users).alias("known_counts"),
-        F.sum(users).alias("users_affected"),
+        total_users(users).alias("users_affected"),
     )
 
 
@@ -154,7 +159,7 @@ def users_affected_by_attack_type(incidents: DataFrame) -> DataFrame:
     return incidents.groupBy("attack_type").agg(
         F.count(F.lit(1)).alias("incidents"),
         F.count(users).alias("known_counts"),
-        F.sum(users).alias("total_users"),
+        total_users(users).alias("total_users"),
         F.max(users).alias("largest"),
     )
 

@@ -18,13 +18,31 @@ from __future__ import annotations
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from breachlake.schema import INCIDENT_COLUMNS
 
 
+#: Stands before an empty partition value, which Spark would store as NULL, and before values that begin with it.
+EMPTY_MARK = "\u2205"
+
+
+def _marked(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows with their text partition values in a form that keeps '' apart from NULL."""
+    text = [c for c in columns if dict(df.dtypes)[c] == "string"]
+    return df.withColumns({c: F.when((F.col(c) == "") | F.col(c).startswith(EMPTY_MARK), F.concat(F.lit(EMPTY_MARK), c)).otherwise(F.col(c)) for c in text})
+
+
+def _partition_columns(spark: SparkSession, table: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+
+
 def read_table(spark: SparkSession, table: str, columns: list[str] | None = None) -> DataFrame:
     """A catalog table with its columns in the given (default: incident) order."""
-    return spark.table(table).select(*(columns or INCIDENT_COLUMNS))
+    rows = spark.table(table)
+    text = [c for c in _partition_columns(spark, table) if dict(rows.dtypes)[c] == "string"]
+    plain = {c: F.when(F.col(c).startswith(EMPTY_MARK), F.substring(c, 2, 1 << 30)).otherwise(F.col(c)) for c in text}
+    return rows.select(*(plain[c].alias(c) if c in plain else c for c in columns or INCIDENT_COLUMNS))
 
 
 def table_load(df: DataFrame, table: str, mode: str = "overwrite") -> None:
@@ -36,10 +54,10 @@ def partitioned_load(df: DataFrame, table: str, by: str = "country", mode: str =
     """Append rows to a table partitioned by one column; each distinct value is a folder.
 
     NULL values and values holding a slash are escaped by Spark and read back
-    unchanged.
+    unchanged; an empty text is marked, so read it with ``read_table``.
     """
     (
-        df.select(*INCIDENT_COLUMNS)
+        _marked(df.select(*INCIDENT_COLUMNS), [by])
         .hint("rebalance", by)
         .write.mode(mode)
         .format("parquet")
@@ -71,8 +89,8 @@ def partition_overwrite(df: DataFrame, table: str) -> None:
     """
     spark = df.sparkSession
     target_order = spark.table(table).columns
-    partition_columns = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
-    rows = df.select(*target_order)
+    partition_columns = _partition_columns(spark, table)
+    rows = _marked(df.select(*target_order), partition_columns)
     if partition_columns:
         rows = rows.hint("rebalance", *partition_columns)
     with _session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
@@ -95,7 +113,7 @@ def bucketed_load(
     a wider key such as ``organisation`` spreads rows far better.
     """
     (
-        df.select(*INCIDENT_COLUMNS)
+        _marked(df.select(*INCIDENT_COLUMNS), [by])
         .hint("rebalance", by)
         .write.mode(mode)
         .format("parquet")

@@ -25,7 +25,7 @@ from breachlake.operators.logins import account_roles
 from breachlake.operators.replay import request_replay_sequential
 from breachlake.schema import ACCOUNT_COLUMNS, SIGNUP_SCHEMA
 from breachlake.session import materialize
-from breachlake.streaming.sinks import epoch_path, epoch_writer, read_latest_epoch, write_epoch
+from breachlake.streaming.sinks import epoch_writer, write_epoch
 
 
 def _start(writer, available_now: bool) -> StreamingQuery:
@@ -156,13 +156,27 @@ def apply_change_batch(accounts: DataFrame, batch: DataFrame, sequential: bool =
     return acct.account_changes_merge(accounts, None, renames, resets, deletes)
 
 
-def _snapshot_before(spark: SparkSession, snapshots_path: str, base: DataFrame, epoch_id: int) -> DataFrame:
-    for previous in range(epoch_id - 1, -1, -1):
-        try:
-            return spark.read.parquet(epoch_path(snapshots_path, previous)).select(*ACCOUNT_COLUMNS)
-        except AnalysisException:
-            continue
-    return base.select(*ACCOUNT_COLUMNS)
+#: Snapshots that a merge stream keeps; the newest one replaces the oldest.
+KEPT_SNAPSHOTS = 3
+
+
+def _newest_version(spark: SparkSession, snapshots_path: str, before: int | None = None) -> tuple[int, int] | None:
+    """The last recorded micro-batch (before a given one) and the place of its snapshot; None without any."""
+    try:
+        versions = spark.read.schema("place int, epoch long").parquet(f"{snapshots_path}-versions")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    newest = (versions if before is None else versions.where(F.col("epoch") < before)).agg(F.max(F.struct("epoch", "place")).alias("v")).first()["v"]
+    return newest and (newest["epoch"], newest["place"])
+
+
+def _snapshot(spark: SparkSession, snapshots_path: str, version: tuple[int, int] | None, base: DataFrame) -> DataFrame:
+    if version is None:
+        return base.select(*ACCOUNT_COLUMNS)
+    schema = base.select(*ACCOUNT_COLUMNS).schema
+    return spark.read.schema(schema).parquet(f"{snapshots_path}/place={version[1]}").select(*ACCOUNT_COLUMNS)
 
 
 def account_requests_stream_merge(
@@ -176,8 +190,9 @@ def account_requests_stream_merge(
     """Merge each micro-batch of change requests into the account table.
 
     Every micro-batch reads the snapshot the previous one wrote (or ``base``),
-    applies its requests as one batch merge, and writes the result as the next
-    snapshot version ``epoch=<id>``. Requests within a micro-batch apply to the
+    applies its requests as one batch merge, writes the result as the next snapshot, and
+    then records it as the current one, even if no account is left. A few snapshots take
+    turns in the same places, so old ones do not pile up; a damaged one is an error. Requests within a micro-batch apply to the
     same starting snapshot (or, with ``sequential=True``, one at a time in
     request order); later micro-batches see earlier ones' changes. A replayed
     micro-batch rebuilds the same version from the same predecessor.
@@ -188,11 +203,18 @@ def account_requests_stream_merge(
     once = requests_stream.dropDuplicates(["request_id"])
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        if batch.limit(1).count() == 0:
+        batch = batch.persist()
+        if batch.isEmpty():
             # nothing new (for example only repeated deliveries): keep the current version
+            batch.unpersist()
             return
-        previous = _snapshot_before(spark, snapshots_path, base, epoch_id)
-        write_epoch(apply_change_batch(previous, batch, sequential), snapshots_path, epoch_id)
+        previous = _newest_version(spark, snapshots_path, before=epoch_id)
+        place = (previous[1] + 1) % KEPT_SNAPSHOTS if previous else 0
+        merged = apply_change_batch(_snapshot(spark, snapshots_path, previous, base), batch, sequential)
+        merged.write.mode("overwrite").parquet(f"{snapshots_path}/place={place}")
+        version = spark.range(1).select(F.lit(place).alias("place"))
+        write_epoch(version, f"{snapshots_path}-versions", epoch_id)
+        batch.unpersist()
 
     writer = once.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _start(writer, available_now)
@@ -200,5 +222,4 @@ def account_requests_stream_merge(
 
 def latest_snapshot(spark: SparkSession, snapshots_path: str, base: DataFrame) -> DataFrame:
     """The newest snapshot version a merge stream wrote, or ``base`` before its first batch."""
-    latest = read_latest_epoch(spark, snapshots_path)
-    return base.select(*ACCOUNT_COLUMNS) if latest is None else latest.select(*ACCOUNT_COLUMNS)
+    return _snapshot(spark, snapshots_path, _newest_version(spark, snapshots_path), base)
