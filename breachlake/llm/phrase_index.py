@@ -25,13 +25,16 @@ from breachlake.session import materialize
 #: Characters of test text that one pass over the index looks up; larger test sets take more passes.
 CHARS_PER_PASS = 8_000_000
 
+#: Bytes of text per shard of the index.
+SHARD_BYTES = 2 << 20
+
 SHARDS = "doc_ids array<long>, row_files array<long>, row_indexes array<long>, doc_ends binary, terms binary, term_ends binary, positions binary"
 
 
 def index_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For ``mapInArrow``: shards of the index, each over a few megabytes of whole texts."""
     for batch in batches:
-        for texts in text_chunks(batch.column("text")):
+        for texts in text_chunks(batch.column("text"), SHARD_BYTES):
             words = hash_words(texts, PLAIN_WORDS)
             positions = np.argsort(words.hashes, kind="stable").astype(np.int32)
             ordered = words.hashes[positions]

@@ -17,7 +17,7 @@ import pyarrow as pa
 U64 = np.uint64
 
 #: Texts are handled in groups of about so many bytes, which bounds the arrays made from them.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 
 def _bytes_outside(*separators: range) -> np.ndarray:
@@ -47,7 +47,7 @@ _FOLDED = BYTE_CODES.copy()
 _FOLDED[ord("A") : ord("Z") + 1] = _FOLDED[ord("a") : ord("z") + 1]
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     inverse = pow(_BASE, -1, 1 << 64)
     up, down = np.full(size, _BASE, U64), np.full(size, inverse, U64)
