@@ -27,9 +27,13 @@ from breachlake.schema import INCIDENT_COLUMNS
 EMPTY_MARK = "\u2205"
 
 
+def _text_columns(df: DataFrame, columns: list[str]) -> list[str]:
+    return [c for c, (_, kind) in zip(columns, df.select(*columns).dtypes) if kind == "string"]
+
+
 def _marked(df: DataFrame, columns: list[str]) -> DataFrame:
     """Rows with their text partition values in a form that keeps '' apart from NULL."""
-    text = [c for c in columns if dict(df.dtypes)[c] == "string"]
+    text = _text_columns(df, columns)
     return df.withColumns({c: F.when((F.col(c) == "") | F.col(c).startswith(EMPTY_MARK), F.concat(F.lit(EMPTY_MARK), c)).otherwise(F.col(c)) for c in text})
 
 
@@ -40,9 +44,9 @@ def _partition_columns(spark: SparkSession, table: str) -> list[str]:
 def read_table(spark: SparkSession, table: str, columns: list[str] | None = None) -> DataFrame:
     """A catalog table with its columns in the given (default: incident) order."""
     rows = spark.table(table)
-    text = [c for c in _partition_columns(spark, table) if dict(rows.dtypes)[c] == "string"]
-    plain = {c: F.when(F.col(c).startswith(EMPTY_MARK), F.substring(c, 2, 1 << 30)).otherwise(F.col(c)) for c in text}
-    return rows.select(*(plain[c].alias(c) if c in plain else c for c in columns or INCIDENT_COLUMNS))
+    text = _text_columns(rows, _partition_columns(spark, table))
+    plain = {c.lower(): F.when(F.col(c).startswith(EMPTY_MARK), F.substring(c, 2, 1 << 30)).otherwise(F.col(c)) for c in text}
+    return rows.select(*(plain[c.lower()].alias(c) if c.lower() in plain else c for c in columns or INCIDENT_COLUMNS))
 
 
 def table_load(df: DataFrame, table: str, mode: str = "overwrite") -> None:
