@@ -28,7 +28,7 @@ from breachlake.llm.words import PLAIN_WORDS, U64, Texts, hash_words, text_chunk
 TELLING = 25.0
 NEIGHBOURS = 15
 #: Examples per block of the index.
-BLOCK = 32
+BLOCK = 256
 #: Neighbours that are returned as evidence.
 EVIDENCE = 3
 
