@@ -2,19 +2,19 @@
 
 Spellings of one organisation differ in case, outer and inner spaces,
 punctuation, accents and legal suffixes ('Inc.', 'GmbH', '& Co.'), and now and
-then by a typing slip. Each distinct spelling gets a set of *link keys*:
+then by a typing slip. Each distinct spelling gets two *link keys*:
 
 * its **core**: case-folded, accents removed, punctuation and legal suffixes
   dropped, spaces removed;
-* for cores of ``min_fuzzy_length`` characters or more, every form of the core
-  with one character deleted. Two cores within one edit (insert, delete or
-  substitute) of each other share such a key, so typing slips link without
-  comparing any pair of names.
-
-Spellings sharing a key are linked, and clusters are the connected components
-of that graph, found by repeated min-label propagation over the (spelling, key)
-edges: every key takes the smallest label of its spellings, every spelling the
-smallest label of its keys, until no label changes. Each round is two
+* its **letters**: word by word the first letter, the set of letters between, and the
+  last letter. Names in which a slip swapped or doubled letters, or left out one that the
+  word has again, share it. Words with digits stay as they are, so numbered
+  organisations never meet by it.
+
+Both hold for names of every length. Spellings sharing a key are linked, and clusters
+are the connected components of that graph, found by repeated min-label propagation over
+the (spelling, key) edges: every key takes the smallest label of its spellings, every
+spelling the smallest label of its keys, until no label changes. Each round is two
 aggregations and two N:1 joins on distinct spellings, never a pairwise
 comparison, and each round's labels are written out to cut the lineage.
 """
@@ -51,51 +51,39 @@ def _accent_table() -> tuple[str, str]:
 _ACCENTED, _PLAIN = _accent_table()
 
 
-def organisation_core(c) -> F.Column:
-    """The comparison form of an organisation name; empty when nothing is left."""
+def organisation_words(c) -> F.Column:
+    """The words of an organisation name in comparison form, without legal forms at the end."""
     folded = F.lower(F.translate(F.col(c) if isinstance(c, str) else c, _ACCENTED, _PLAIN))
     folded = F.translate(folded, "ßæœø", "saoo")
     words = F.trim(F.regexp_replace(F.regexp_replace(folded, "&", " and "), r"[^\p{L}\p{M}\p{N}]+", " "))
     suffixes = "|".join(LEGAL_SUFFIXES)
     # drop trailing legal forms, also several in a row ("and co inc")
-    stripped = F.regexp_replace(words, rf"(\s+(and\s+)?({suffixes}))+$", "")
-    return F.regexp_replace(stripped, r"\s+", "")
-
-
-def link_keys(spellings: DataFrame, min_fuzzy_length: int = 10) -> DataFrame:
-    """(organisation, key) edges: the core and, for long cores, its one-deletion forms."""
-    whole = organisation_core("organisation")
-    # Slips are looked for in the letters only: names whose numbers differ never share a key.
-    numbers = F.array_join(F.regexp_extract_all(whole, F.lit(r"(\p{N}+)"), F.lit(1)), " ")
-    core = spellings.select("organisation", whole.alias("whole"), F.regexp_replace(whole, r"\p{N}+", "#").alias("core"), numbers.alias("numbers"))
-    exact = core.select("organisation", F.concat(F.lit("="), F.col("whole")).alias("key"))
-    long_cores = core.where(F.length("core") >= min_fuzzy_length)
-    positions = F.sequence(F.lit(1), F.length("core"))
-    deletions = long_cores.select(
-        "organisation", "core", "numbers", F.explode(positions).alias("_i")
-    ).where(F.substring("core", F.col("_i"), F.lit(1)) != "#").select(
-        "organisation",
-        F.concat(
-            F.lit("~"),
-            F.substring("core", F.lit(1), F.col("_i") - 1),
-            F.substring("core", F.col("_i") + 1, F.length("core")),
-            F.lit("~"),
-            "numbers",
-        ).alias("key"),
-    )
-    # exact core keys double as deletion keys of cores one character longer
-    as_deletion = long_cores.select("organisation", F.concat(F.lit("~"), F.col("core"), F.lit("~"), "numbers").alias("key"))
-    shorter = core.where(F.length("core") == min_fuzzy_length - 1).select(
-        "organisation", F.concat(F.lit("~"), F.col("core"), F.lit("~"), "numbers").alias("key")
-    )
-    return exact.unionByName(deletions).unionByName(as_deletion).unionByName(shorter).distinct()
+    return F.regexp_replace(words, rf"(\s+(and\s+)?({suffixes}))+$", "")
+
+
+def organisation_core(c) -> F.Column:
+    """The comparison form of an organisation name; empty when nothing is left."""
+    return F.regexp_replace(organisation_words(c), r"\s+", "")
+
+
+def _letters(word: F.Column) -> F.Column:
+    inner = F.array_sort(F.array_distinct(F.split(F.substring(word, F.lit(2), F.length(word) - 2), "")))
+    ordered = F.concat(F.substring(word, 1, 1), F.array_join(inner, ""), F.substring(word, -1, 1))
+    return F.when(word.rlike(r"\p{N}") | (F.length(word) < 2), word).otherwise(ordered)
+
+
+def link_keys(spellings: DataFrame) -> DataFrame:
+    """(organisation, key) edges: each spelling's core and its letters."""
+    letters = F.array_join(F.transform(F.split(organisation_words("organisation"), " "), _letters), " ")
+    keys = F.array(F.concat(F.lit("="), organisation_core("organisation")), F.concat(F.lit("~"), letters))
+    return spellings.select("organisation", F.explode(keys).alias("key")).where(~F.col("key").isin("=", "~"))
 
 
 def connected_labels(edges: DataFrame, checkpoint: bool = True) -> DataFrame:
     """Per organisation, the smallest organisation text in its connected component.
 
     Labels start as the smallest spelling sharing the exact core (one grouped
-    pass), so the rounds only have to spread labels across fuzzy links.
+    pass), so the rounds only have to spread labels across names with slips.
     """
     exact = edges.where(F.col("key").startswith("=")).groupBy("key").agg(F.min("organisation").alias("label"))
     labels = (
@@ -126,7 +114,7 @@ def connected_labels(edges: DataFrame, checkpoint: bool = True) -> DataFrame:
             return labels
 
 
-def organisation_name_clusters(incidents: DataFrame, min_fuzzy_length: int = 10) -> DataFrame:
+def organisation_name_clusters(incidents: DataFrame) -> DataFrame:
     """One row per distinct organisation spelling with its cluster and cluster totals.
 
     Columns: ``organisation`` (spelling as given), ``incidents`` (rows with
@@ -141,7 +129,7 @@ def organisation_name_clusters(incidents: DataFrame, min_fuzzy_length: int = 10)
         .agg(F.count(F.lit(1)).alias("incidents"))
     )
     spellings = materialize(spellings, "name-spellings")  # the only pass over the feed
-    edges = link_keys(spellings, min_fuzzy_length).where(F.col("key") != F.lit("="))
+    edges = link_keys(spellings)
     labels = connected_labels(materialize(edges, "name-links"))
     clustered = spellings.join(labels, "organisation", "left").withColumn(
         "cluster_id", F.coalesce(F.col("label"), F.col("organisation"))

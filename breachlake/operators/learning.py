@@ -2,21 +2,23 @@
 
 Features are the incident's categorical columns, case-folded and trimmed so
 that 'Yes', ' Yes' and 'YES' count as one level, plus the parsed year and the
-order of magnitude of the parsed user count as levels of their own. Every level
-is indexed and one-hot encoded; unseen or missing levels get their own slot, so
-every row can be scored. The classifier is a Bernoulli naive Bayes model: its
-fit is a single aggregation pass (per-class counts of every indicator, partial
-in every task), with no iterations over the data, and the model is a small
+order of magnitude of the parsed user count as levels of their own. Levels are hashed
+to a fixed number of indicators, so no list of values is gathered however many
+spellings the feed holds, and every row can be scored. The classifier is a naive Bayes
+model: its fit is a single aggregation pass (per-class counts of every indicator,
+partial in every task), with no iterations over the data, and the model is a small
 matrix, so neither training rows nor scores pass through the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from typing import NamedTuple
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from breachlake.functions.text import is_known, parse_user_count, parse_year
@@ -45,56 +47,44 @@ FRAUD_FEATURES = CONTEXT_COLUMNS + ["attack_type", "attack_vector"]
 ATTACK_TYPE_FEATURES = CONTEXT_COLUMNS + ["attack_vector", "subsequent_fraudulent_use_of_data"]
 MISSING_LEVEL = "(missing)"
 
+#: Indicators that the levels of all features are hashed to.
+INDICATORS = 1 << 13
+#: Attack types with at least this share of the typed rows are common: there are at most 200, and only these are predicted.
+COMMON_SHARE = 0.005
+
 
-def _level(name: str):
-    folded = F.lower(F.trim(F.col(name)))
-    return F.coalesce(F.when(folded != "", folded), F.lit(MISSING_LEVEL)).alias(f"_f_{name}")
+def _level(name: str, value: Column) -> Column:
+    return F.concat(F.lit(f"{name}="), F.coalesce(F.when(value != "", value), F.lit(MISSING_LEVEL)))
 
 
 def with_features(raw: DataFrame, categorical: list[str]) -> DataFrame:
-    """Raw incident rows plus one level column per feature.
+    """Raw incident rows plus ``_levels``, the row's level of every feature.
 
     Levels: every categorical column folded, the parsed year, and the user
     count's number of decimal digits (or missing).
     """
     users = parse_user_count(F.col("number_of_users_affected"))
-    year = parse_year(F.col("year"))
     # digits of the count, sign dropped (abs() would overflow on the smallest BIGINT)
     digits = F.length(F.regexp_replace(users.cast("string"), "^-", ""))
-    return raw.select(
-        "*",
-        *[_level(c) for c in categorical],
-        F.coalesce(F.concat(F.lit("d"), digits.cast("string")), F.lit(MISSING_LEVEL)).alias("_f_users_band"),
-        F.coalesce(year.cast("string"), F.lit(MISSING_LEVEL)).alias("_f_year_level"),
-    )
-
-
-def _level_names(categorical: list[str]) -> list[str]:
-    return [f"_f_{c}" for c in categorical] + ["_f_users_band", "_f_year_level"]
+    levels = [_level(c, F.lower(F.trim(F.col(c)))) for c in categorical]
+    levels += [_level("users_band", digits.cast("string")), _level("year", parse_year(F.col("year")).cast("string"))]
+    return raw.withColumn("_levels", F.array(*levels))
 
 
-def _feature_stages(categorical: list[str]):
-    level_columns = _level_names(categorical)
-    index_columns = [c.replace("_f_", "_i_", 1) for c in level_columns]
-    onehot_columns = [c.replace("_f_", "_o_", 1) for c in level_columns]
-    indexer = StringIndexer(inputCols=level_columns, outputCols=index_columns, handleInvalid="keep")
-    encoder = OneHotEncoder(inputCols=index_columns, outputCols=onehot_columns, handleInvalid="keep", dropLast=False)
-    assembler = VectorAssembler(inputCols=onehot_columns, outputCol="_features")
-    return [indexer, encoder, assembler]
+def _fit(training: DataFrame, smoothing: float) -> PipelineModel:
+    hashed = HashingTF(inputCol="_levels", outputCol="_features", numFeatures=INDICATORS, binary=True)
+    classifier = NaiveBayes(featuresCol="_features", labelCol="_label", modelType="multinomial", smoothing=smoothing)
+    return Pipeline(stages=[hashed, classifier]).fit(training)
 
 
-def _classifier(smoothing: float) -> NaiveBayes:
-    return NaiveBayes(featuresCol="_features", labelCol="_label", modelType="bernoulli", smoothing=smoothing)
-
-
-def fraud_use_model(raw: DataFrame, smoothing: float = 1.0):
+def fraud_use_model(raw: DataFrame, smoothing: float = 0.1):
     """Fit a model of 'Yes' against 'No' fraud outcomes; returns the fitted pipeline."""
     outcome = F.col("subsequent_fraudulent_use_of_data")
     featured = with_features(raw.select(*INCIDENT_COLUMNS), FRAUD_FEATURES)
     training = featured.where(outcome.isin("Yes", "No")).withColumn(
         "_label", (outcome == "Yes").cast("double")
     )
-    return Pipeline(stages=_feature_stages(FRAUD_FEATURES) + [_classifier(smoothing)]).fit(training)
+    return _fit(training, smoothing)
 
 
 def fraud_scores(raw: DataFrame, model=None) -> DataFrame:
@@ -112,13 +102,38 @@ def fraud_scores(raw: DataFrame, model=None) -> DataFrame:
     )
 
 
-def attack_type_model(raw: DataFrame, smoothing: float = 1.0):
-    """Fit a model of the known (canonical) attack type."""
-    labelled = canonical_attack_types(raw.select(*INCIDENT_COLUMNS)).where(F.col("_type").isNotNull())
-    featured = with_features(labelled, ATTACK_TYPE_FEATURES)
-    label_indexer = StringIndexer(inputCol="_type", outputCol="_label")
-    stages = _feature_stages(ATTACK_TYPE_FEATURES) + [label_indexer, _classifier(smoothing)]
-    return Pipeline(stages=stages).fit(featured)
+class AttackTypeModel(NamedTuple):
+    """A fitted classifier and the attack types that its predictions number."""
+
+    classifier: PipelineModel
+    types: list[str]
+
+
+def _folded_type() -> Column:
+    return F.when(is_known("attack_type"), F.lower(F.trim("attack_type")))
+
+
+def type_spellings(raw: DataFrame) -> DataFrame:
+    """A row per known attack type: ``folded``, its most used spelling ``type`` (ties to the smallest), its ``rows``."""
+    counts = raw.where(is_known("attack_type")).groupBy(_folded_type().alias("folded"), "attack_type").count()
+    most_used = F.min(F.struct(-F.col("count"), F.col("attack_type").alias("type")))["type"]
+    return counts.groupBy("folded").agg(most_used.alias("type"), F.sum("count").alias("rows"))
+
+
+def common_types(spellings: DataFrame) -> dict[str, str]:
+    """The folded form and spelling of every common attack type."""
+    least = spellings.agg(F.sum("rows") * COMMON_SHARE).first()[0]
+    return {r.folded: r.type for r in spellings.where(F.col("rows") >= least).orderBy("folded").collect()} if least else {}
+
+
+def attack_type_model(raw: DataFrame, smoothing: float = 0.1) -> AttackTypeModel | None:
+    """Fit a model of the common attack types; None when no row has a known type."""
+    common = common_types(type_spellings(raw))
+    if not common:
+        return None
+    label = F.array_position(F.array(*map(F.lit, common)), _folded_type()) - 1
+    labelled = raw.select(*INCIDENT_COLUMNS, label.cast("double").alias("_label")).where("_label >= 0")
+    return AttackTypeModel(_fit(with_features(labelled, ATTACK_TYPE_FEATURES), smoothing), list(common.values()))
 
 
 def canonical_attack_types(raw: DataFrame) -> DataFrame:
@@ -126,43 +141,41 @@ def canonical_attack_types(raw: DataFrame) -> DataFrame:
 
     Spellings that differ only in case or outer spaces are one type; its
     canonical spelling is the one most rows use (ties to the smallest text).
-    The spelling table has one row per distinct spelling, so it is tiny.
+    The common types, which nearly all rows have, are replaced in place; only rows of
+    rarer types are joined with their spellings, so no hot type is shuffled.
     """
-    known = raw.where(is_known("attack_type"))
-    counts = known.groupBy(
-        F.lower(F.trim("attack_type")).alias("_folded"), F.col("attack_type").alias("_spelling")
-    ).agg(F.count(F.lit(1)).alias("_n"))
-    best = Window.partitionBy("_folded").orderBy(F.col("_n").desc(), F.col("_spelling").asc())
-    spellings = (
-        counts.withColumn("_r", F.row_number().over(best))
-        .where(F.col("_r") == 1)
-        .select("_folded", F.col("_spelling").alias("_canonical"))
-    )
-    folded = F.when(is_known("attack_type"), F.lower(F.trim("attack_type")))
-    with_key = raw.withColumn("_folded", folded)
-    return with_key.join(spellings, "_folded", "left").select(
-        *raw.columns, F.col("_canonical").alias("_type")
-    )
+    spellings = type_spellings(raw)
+    common = common_types(spellings)
+    folded = _folded_type()
+    names = F.create_map(*(F.lit(x) for pair in common.items() for x in pair)) if common else F.lit(None).cast("map<string,string>")
+    is_rare = folded.isNotNull() & ~folded.isin(*common)
+    rare = raw.where(is_rare).withColumn("folded", folded).join(spellings.withColumnRenamed("type", "_type"), "folded")
+    return raw.where(~is_rare | folded.isNull()).withColumn("_type", names[folded]).unionByName(rare.select(*raw.columns, "_type"))
 
 
-def attack_type_imputation(raw: DataFrame, model=None) -> DataFrame:
+def attack_type_imputation(raw: DataFrame, model: AttackTypeModel | None = None, min_confidence: float = 0.5) -> DataFrame:
     """Every feed row plus the attack type filled in where it is 'NA' or missing.
 
     Output columns: the 22 raw columns, ``attack_type_filled`` (the canonical
     known type, or the predicted one), ``imputed`` (true where predicted) and
-    ``confidence`` (the predicted type's probability; 1.0 for known types).
+    ``confidence`` (the predicted type's probability; 1.0 for known types). A type
+    predicted with less than ``min_confidence`` stays open: ``attack_type_filled`` is
+    NULL and ``imputed`` false. So do all when the feed has no known type to learn from;
+    ``confidence`` is then NULL.
     """
     rows = raw.select(*INCIDENT_COLUMNS)
     model = model or attack_type_model(rows)
-    labels = model.stages[-2].labels
     canonical = canonical_attack_types(rows)
-    scored = model.transform(with_features(canonical, ATTACK_TYPE_FEATURES))
-    predicted = F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("prediction").cast("int") + 1)
-    confidence = F.array_max(vector_to_array("probability"))
-    missing = F.col("_type").isNull()
-    return scored.select(
+    if model:
+        scored = model.classifier.transform(with_features(canonical, ATTACK_TYPE_FEATURES))
+        predicted = F.element_at(F.array(*map(F.lit, model.types)), F.col("prediction").cast("int") + 1)
+        confidence = F.array_max(vector_to_array("probability"))
+    else:
+        scored, predicted, confidence = canonical, F.lit(None).cast("string"), F.lit(None).cast("double")
+    known = F.col("_type").isNotNull()
+    return scored.select(*INCIDENT_COLUMNS, "_type", F.when(known, 1.0).otherwise(confidence).alias("confidence"), predicted.alias("_predicted")).select(
         *INCIDENT_COLUMNS,
-        F.when(missing, predicted).otherwise(F.col("_type")).alias("attack_type_filled"),
-        missing.alias("imputed"),
-        F.when(missing, confidence).otherwise(F.lit(1.0)).alias("confidence"),
+        F.coalesce("_type", F.when(F.col("confidence") >= min_confidence, F.col("_predicted"))).alias("attack_type_filled"),
+        (~known & F.coalesce(F.col("confidence") >= min_confidence, F.lit(False))).alias("imputed"),
+        "confidence",
     )

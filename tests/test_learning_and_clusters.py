@@ -42,11 +42,14 @@ def test_attack_type_imputation_beats_majority_on_held_out_rows(spark, sf01):
     hidden = test.withColumn("truth", F.col("attack_type")).withColumn("attack_type", F.lit("NA"))
     filled = learning.attack_type_imputation(hidden.drop("truth"), model)
     joined = filled.join(hidden.select(*INCIDENT_COLUMNS[:12], "summary", "truth").dropDuplicates(), [*INCIDENT_COLUMNS[:12], "summary"])
-    accuracy = joined.where(F.lower(F.trim("truth")) == F.lower("attack_type_filled")).count() / joined.count()
+    filled_in = joined.where("imputed")
+    accuracy = filled_in.where(F.lower(F.trim("truth")) == F.lower("attack_type_filled")).count() / filled_in.count()
+    assert filled_in.count() > 0.5 * joined.count()
     majority = test.groupBy(F.lower(F.trim("attack_type"))).count().agg(F.max("count")).first()[0] / test.count()
     assert accuracy > majority
     everything = learning.attack_type_imputation(raw, model)
-    assert everything.where(F.col("attack_type_filled").isNull()).count() == 0
+    assert everything.where(F.col("attack_type_filled").isNull() != (F.col("confidence") < 0.5)).count() == 0
+    assert everything.where(F.col("imputed") & (F.col("confidence") < 0.5)).count() == 0
     assert everything.count() == raw.count()
 
 
@@ -83,6 +86,31 @@ def test_clusters_link_variants_and_typos(spark):
     assert out["Bebrourk Stores LLC"].cluster_id != out["Belbri Hospital"].cluster_id
 
 
+def test_slips_link_names_of_every_length(spark):
+    # Made-up organisation names.
+    names = ["Orvla", "Ovrla", "Orvlla", "Orvly", "Orv", "Rov", "Norvane Harbour Trust", "Norvnae Harbuor Trust", "Depot 1234", "Depot 1324"]
+    rows = spark.createDataFrame([(n,) for n in names], "organisation string")
+    found = {r.organisation: r.cluster_id for r in organisation_name_clusters(rows).collect()}
+    assert found["Orvla"] == found["Ovrla"] == found["Orvlla"]
+    assert found["Norvane Harbour Trust"] == found["Norvnae Harbuor Trust"]
+    assert len(set(found.values())) == 7
+
+
+def test_rare_attack_types_keep_their_common_spelling(spark, sf001):
+    # A made-up type, rarer than those a model is trained on.
+    feed = raw_feed(spark, sf001)
+    typed = feed.limit(3).withColumn("attack_type", F.when(F.monotonically_increasing_id() % 2 == 0, "Tidal Wipe").otherwise("tidal wipe "))
+    many = feed.where("attack_type <> 'NA'").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20)))).drop("copy")
+    types = learning.canonical_attack_types(many.union(typed)).where("lower(attack_type) like 'tidal%'")
+    assert [r._type for r in types.collect()] == ["Tidal Wipe"] * 3
+
+
+def test_attack_types_stay_open_without_any_known_type(spark, sf001):
+    feed = raw_feed(spark, sf001).withColumn("attack_type", F.lit("NA"))
+    filled = learning.attack_type_imputation(feed)
+    assert filled.where("attack_type_filled is null and not imputed").count() == feed.count()
+
+
 def test_clusters_cover_every_spelling(spark, odd_dir):
     rows = incidents(spark, odd_dir)
     out = organisation_name_clusters(rows)
