@@ -4,27 +4,30 @@ Every job takes ``(spark, data_dir)``; ``data_dir`` holds ``accounts.parquet``
 and the request tables ``signups``, ``renames``, ``resets``, ``deletes`` and
 ``attempts`` as Parquet. Jobs that produce a new snapshot write it to a new
 folder under the session's shared work root (never over the snapshot being
-read) and return it as read back.
+read) and return it as read back. Given a ``state_dir``, they start from the snapshot
+that the last such job left there and leave theirs, so that one batch can follow another.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from breachlake.operators import accounts as acct
 from breachlake.operators import logins, replay
 from breachlake.session import fresh_path
+from breachlake.streaming.accounts import next_snapshot
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def write_snapshot(spark: SparkSession, snapshot: DataFrame, label: str) -> DataFrame:
-    """Write a new account snapshot to a fresh folder and return it as read back."""
-    path = fresh_path(spark, label)
-    snapshot.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+def changed_accounts(spark: SparkSession, data_dir: str, change: Callable[[DataFrame], DataFrame], label: str, state_dir: str | None) -> DataFrame:
+    """Write the account snapshot after ``change`` and return it as read back."""
+    accounts = table(spark, data_dir, "accounts")
+    return next_snapshot(spark, f"{state_dir.rstrip('/')}/accounts" if state_dir else fresh_path(spark, label), accounts, change)
 
 
 def accounts_validate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,35 +42,29 @@ def accounts_hash_passwords(spark: SparkSession, data_dir: str) -> DataFrame:
     return acct.accounts_hash_passwords(table(spark, data_dir, "signups"))
 
 
-def account_signup_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    snapshot = acct.account_signup_batch(table(spark, data_dir, "accounts"), table(spark, data_dir, "signups"))
-    return write_snapshot(spark, snapshot, "accounts-after-signups")
+def account_signup_batch(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    signups = table(spark, data_dir, "signups")
+    return changed_accounts(spark, data_dir, lambda accounts: acct.account_signup_batch(accounts, signups), "accounts-after-signups", state_dir)
 
 
-def account_rename_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    snapshot = acct.account_rename_batch(table(spark, data_dir, "accounts"), table(spark, data_dir, "renames"))
-    return write_snapshot(spark, snapshot, "accounts-after-renames")
+def account_rename_batch(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    renames = table(spark, data_dir, "renames")
+    return changed_accounts(spark, data_dir, lambda accounts: acct.account_rename_batch(accounts, renames), "accounts-after-renames", state_dir)
 
 
-def password_reset_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    snapshot = acct.password_reset_batch(table(spark, data_dir, "accounts"), table(spark, data_dir, "resets"))
-    return write_snapshot(spark, snapshot, "accounts-after-resets")
+def password_reset_batch(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    resets = table(spark, data_dir, "resets")
+    return changed_accounts(spark, data_dir, lambda accounts: acct.password_reset_batch(accounts, resets), "accounts-after-resets", state_dir)
 
 
-def account_delete_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    snapshot = acct.account_delete_batch(table(spark, data_dir, "accounts"), table(spark, data_dir, "deletes"))
-    return write_snapshot(spark, snapshot, "accounts-after-deletes")
+def account_delete_batch(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    deletes = table(spark, data_dir, "deletes")
+    return changed_accounts(spark, data_dir, lambda accounts: acct.account_delete_batch(accounts, deletes), "accounts-after-deletes", state_dir)
 
 
-def account_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    snapshot = acct.account_changes_merge(
-        table(spark, data_dir, "accounts"),
-        table(spark, data_dir, "signups"),
-        table(spark, data_dir, "renames"),
-        table(spark, data_dir, "resets"),
-        table(spark, data_dir, "deletes"),
-    )
-    return write_snapshot(spark, snapshot, "accounts-after-merge")
+def account_changes_merge(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    requests = [table(spark, data_dir, name) for name in ("signups", "renames", "resets", "deletes")]
+    return changed_accounts(spark, data_dir, lambda accounts: acct.account_changes_merge(accounts, *requests), "accounts-after-merge", state_dir)
 
 
 def account_login_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,16 +108,10 @@ def distinct_logins_attempted_approx(spark: SparkSession, data_dir: str) -> Data
     return logins.distinct_logins_attempted_approx(table(spark, data_dir, "attempts"))
 
 
-def request_replay_sequential(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_replay_sequential(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The snapshot after every request of every table, one at a time in request order."""
-    snapshot = replay.request_replay_sequential(
-        table(spark, data_dir, "accounts"),
-        table(spark, data_dir, "signups"),
-        table(spark, data_dir, "renames"),
-        table(spark, data_dir, "resets"),
-        table(spark, data_dir, "deletes"),
-    )
-    return write_snapshot(spark, snapshot, "accounts-after-replay")
+    requests = [table(spark, data_dir, name) for name in ("signups", "renames", "resets", "deletes")]
+    return changed_accounts(spark, data_dir, lambda accounts: replay.request_replay_sequential(accounts, *requests), "accounts-after-replay", state_dir)
 
 
 def admin_role_escalations(spark: SparkSession, data_dir: str) -> DataFrame:

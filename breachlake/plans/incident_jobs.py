@@ -4,6 +4,10 @@ Every job takes ``(spark, data_dir)``, where ``data_dir`` holds the feed as
 ``incidents.parquet`` (22 text columns). Jobs that write (tables, exports, text
 folders) write under the session's shared work root and return what they read
 back, so the result is what a later reader of the written data sees.
+
+``incident_table_load`` fills a table with a name of the caller's choice. Every job that
+reads conformed incidents also takes ``table:<name>`` in place of the folder and then
+reads that table, so the feed is parsed once for all reports.
 """
 
 from __future__ import annotations
@@ -21,6 +25,8 @@ from breachlake.sources.feed import conform_incidents, read_raw_incidents
 
 log = logging.getLogger(__name__)
 
+LOADED = "table:"
+
 
 def feed_path(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/incidents.parquet"
@@ -32,7 +38,9 @@ def raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The conformed incident rows of the feed in ``data_dir``."""
+    """The conformed incident rows of the feed in ``data_dir``, or of the loaded table in ``table:<name>``."""
+    if data_dir.startswith(LOADED):
+        return tables.read_table(spark, data_dir.removeprefix(LOADED))
     return conform_incidents(spark.read.parquet(feed_path(data_dir)))
 
 
@@ -162,6 +170,12 @@ def incident_conform_quarantine(spark: SparkSession, data_dir: str) -> DataFrame
 # Tables and files -------------------------------------------------------------
 
 
+def incident_table_load(spark: SparkSession, data_dir: str, table: str = "incidents") -> DataFrame:
+    """Load the feed into the managed table ``table``, in place of its earlier rows."""
+    tables.table_load(incidents(spark, data_dir), table)
+    return tables.read_table(spark, table)
+
+
 def incident_partitioned_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed to a new country-partitioned table and read it back in schema order."""
     table = f"{job_database(spark)}.{fresh_table_name('incidents_by_country')}"

@@ -12,6 +12,7 @@ the state store should be the RocksDB provider
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -179,6 +180,23 @@ def _snapshot(spark: SparkSession, snapshots_path: str, version: tuple[int, int]
     return spark.read.schema(schema).parquet(f"{snapshots_path}/place={version[1]}").select(*ACCOUNT_COLUMNS)
 
 
+def _write_version(snapshot: DataFrame, snapshots_path: str, previous: tuple[int, int] | None, epoch: int) -> None:
+    """Write the snapshot that follows ``previous`` and then record it as the current one."""
+    place = (previous[1] + 1) % KEPT_SNAPSHOTS if previous else 0
+    snapshot.write.mode("overwrite").parquet(f"{snapshots_path}/place={place}")
+    write_epoch(snapshot.sparkSession.range(1).select(F.lit(place).alias("place")), f"{snapshots_path}-versions", epoch)
+
+
+def next_snapshot(spark: SparkSession, snapshots_path: str, base: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``change`` to the newest snapshot (``base`` before the first one) and keep the result as the next.
+
+    If the run is stopped before the end, the earlier snapshot stays the current one.
+    """
+    previous = _newest_version(spark, snapshots_path)
+    _write_version(change(_snapshot(spark, snapshots_path, previous, base)), snapshots_path, previous, previous[0] + 1 if previous else 0)
+    return latest_snapshot(spark, snapshots_path, base)
+
+
 def account_requests_stream_merge(
     requests_stream: DataFrame,
     base: DataFrame,
@@ -209,11 +227,8 @@ def account_requests_stream_merge(
             batch.unpersist()
             return
         previous = _newest_version(spark, snapshots_path, before=epoch_id)
-        place = (previous[1] + 1) % KEPT_SNAPSHOTS if previous else 0
         merged = apply_change_batch(_snapshot(spark, snapshots_path, previous, base), batch, sequential)
-        merged.write.mode("overwrite").parquet(f"{snapshots_path}/place={place}")
-        version = spark.range(1).select(F.lit(place).alias("place"))
-        write_epoch(version, f"{snapshots_path}-versions", epoch_id)
+        _write_version(merged, snapshots_path, previous, epoch_id)
         batch.unpersist()
 
     writer = once.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
