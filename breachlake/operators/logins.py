@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from breachlake.functions.accounts import attempt_digest, attempt_login, password_digest
 from breachlake.functions.text import day_utc, hour_start_utc, strip_outer_control
+from breachlake.session import materialize
 
 
 def normalised_attempts(attempts: DataFrame) -> DataFrame:
@@ -213,3 +214,41 @@ SELECT login,
 FROM (SELECT login, unnest(generate_series(slot - 3000, slot, 600)) AS s FROM refused)
 GROUP BY login, s HAVING count(*) >= 20
 """
+
+
+def credential_stuffing_takeovers(accounts: DataFrame, attempts: DataFrame, clients: DataFrame, threshold: int = 20) -> DataFrame:
+    """Logins admitted from an address whose refused attempts name ``threshold`` or more distinct logins.
+
+    Attempts are first counted per (address, login), partially before the shuffle; only these
+    counts, written once, are grouped again by address, so a busy address gathers no attempts in
+    one task. Attempts without a known address are left out.
+    """
+    judged = judge_attempts(accounts, normalised_attempts(attempts))
+    known = clients.where(F.col("client_address").isNotNull()).select("request_id", "client_address")
+    admitted = F.col("role").isNotNull()
+    per_login = materialize(
+        judged.join(known, "request_id").groupBy("client_address", "login").agg(
+            F.count_if(~admitted).alias("refused"),
+            F.count_if(admitted).alias("admitted_attempts"),
+            F.min(F.when(admitted, F.col("attempted_at"))).alias("first_admitted_at"),
+        ),
+        "logins-per-address",
+    )
+    refused = per_login.where("refused > 0 and login is not null").groupBy("client_address").agg(F.count("*").alias("refused_logins"))
+    return per_login.where("admitted_attempts > 0").join(refused.where(F.col("refused_logins") >= threshold), "client_address").select(
+        "client_address", "login", "refused_logins", "admitted_attempts", "first_admitted_at"
+    )
+
+
+CREDENTIAL_STUFFING_TAKEOVERS_SQL = NORMALISED_ATTEMPTS_SQL + """
+, placed AS (
+  SELECT j.*, c.client_address FROM judged j JOIN attempt_clients c USING (request_id) WHERE c.client_address IS NOT NULL
+),
+hostile AS (
+  SELECT client_address, count(DISTINCT login) AS refused_logins
+  FROM placed WHERE role IS NULL GROUP BY client_address HAVING count(DISTINCT login) >= 20
+)
+SELECT client_address, login, refused_logins, count(*) AS admitted_attempts, min(attempted_at) AS first_admitted_at
+FROM placed JOIN hostile USING (client_address) WHERE role IS NOT NULL
+GROUP BY client_address, login, refused_logins
+"""

@@ -24,6 +24,7 @@ end of its path: the final login and names, the last digest, or removal.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ from breachlake.session import materialize
 _NAMES = "struct<first_name:string,last_name:string>"
 
 
-def _events(signups: DataFrame, renames: DataFrame, resets: DataFrame, deletes: DataFrame) -> DataFrame:
+def request_events(signups: DataFrame, renames: DataFrame, resets: DataFrame, deletes: DataFrame) -> DataFrame:
     """All requests that can change anything, once per request_id, keyed by the login they act on.
 
     Columns: ``k`` (login), ``t`` (twice the request id, one more for an arrival), ``kind`` ('A' arrival, 'M'
@@ -109,15 +110,11 @@ def _events(signups: DataFrame, renames: DataFrame, resets: DataFrame, deletes:
     return events.withColumn("t", 2 * F.col("t") + (F.col("kind") == "A").cast("long"))
 
 
-def arrival_steps(accounts: DataFrame, events: DataFrame, start: int, end: int, width: int) -> DataFrame:
-    """One row per arrival: where its accounts go next and the digest they pick up on the way.
+def login_timeline(accounts: DataFrame, events: DataFrame, start: int, end: int, width: int) -> DataFrame:
+    """All events of every login, each with ``next_move``: what next empties the login, and the last valid reset before that.
 
     ``start`` is an id before every request (the snapshot's arrivals) and
     ``end`` one after every request (the end of every login's history).
-    Columns: ``k``, ``t`` (the arrival), ``names`` (set by the arrival, or
-    NULL), ``hash`` (last valid reset before the next move, or NULL),
-    ``next_k``/``next_t`` (the arrival the next rename leads to, or NULL),
-    ``deleted`` (the next move is a delete).
     """
     none_s = F.lit(None).cast("string")
     none_n = F.lit(None).cast(_NAMES)
@@ -148,12 +145,23 @@ def arrival_steps(accounts: DataFrame, events: DataFrame, start: int, end: int,
             F.col("reset_before").alias("mreset"),
         ),
     )
-    with_move = first_after(with_reset, ["k"], "t", move, "next_move", width)
-    steps = with_move.where(F.col("kind") == "A")
+    return first_after(with_reset, ["k"], "t", move, "next_move", width)
+
+
+def arrival_steps(timeline: DataFrame) -> DataFrame:
+    """One row per arrival: where its accounts go next and the digest they pick up on the way.
+
+    Columns: ``k``, ``t`` (the arrival), ``until`` (the next move), ``names`` (set by the arrival, or
+    NULL), ``hash`` (last valid reset before the next move, or NULL),
+    ``next_k``/``next_t`` (the arrival the next rename leads to, or NULL),
+    ``deleted`` (the next move is a delete).
+    """
+    steps = timeline.where(F.col("kind") == "A")
     reset = F.col("next_move.mreset")
     return steps.select(
         "k",
         "t",
+        F.col("next_move.mt").alias("until"),
         "names",
         F.when(reset.isNotNull() & (reset.rt > F.col("t")), reset.rh).alias("hash"),
         F.when(F.col("next_move.mkind") == "M", F.col("next_move.mtarget")).alias("next_k"),
@@ -196,6 +204,13 @@ def follow_paths(steps: DataFrame, checkpoint: bool = True) -> DataFrame:
     return state.select("k", "t", "names", "hash", "final_k", "final_deleted")
 
 
+def request_bounds(*requests: DataFrame) -> tuple[int, int] | None:
+    """The lowest and highest ``request_id`` of several tables; None without requests."""
+    ids = reduce(DataFrame.unionByName, [r.select("request_id") for r in requests])
+    low, high = ids.agg(F.min("request_id"), F.max("request_id")).first()
+    return None if low is None else (int(low), int(high))
+
+
 def request_replay_sequential(
     accounts: DataFrame,
     signups: DataFrame,
@@ -208,21 +223,16 @@ def request_replay_sequential(
     """The snapshot after applying every request one by one in ``request_id`` order."""
     created_at = created_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     start_accounts = accounts.select(*ACCOUNT_COLUMNS)
-    ids = (
-        signups.select("request_id")
-        .unionByName(renames.select("request_id"))
-        .unionByName(resets.select("request_id"))
-        .unionByName(deletes.select("request_id"))
-    )
-    low, high = ids.agg(F.min("request_id"), F.max("request_id")).first()
-    if low is None:
+    bounds = request_bounds(signups, renames, resets, deletes)
+    if bounds is None:
         return start_accounts
-    start, end = 2 * int(low) - 1, 2 * int(high) + 2
+    low, high = bounds
+    start, end = 2 * low - 1, 2 * high + 2
     width = max(1, (end - start) // blocks + 1)
-    events = materialize(_events(signups, renames, resets, deletes), "replay-events")
-    paths = follow_paths(arrival_steps(start_accounts, events, start, end, width))
+    events = materialize(request_events(signups, renames, resets, deletes), "replay-events")
+    paths = follow_paths(arrival_steps(login_timeline(start_accounts, events, start, end, width)))
 
-    added = new_accounts(signups, next_user_id(accounts), int(low), created_at, keep_request_id="t")
+    added = new_accounts(signups, next_user_id(accounts), low, created_at, keep_request_id="t")
     added = added.withColumn("t", 2 * F.col("t") + 1)
     existing = start_accounts.withColumn("t", F.lit(start).cast("long"))
     members = existing.unionByName(added)

@@ -16,8 +16,6 @@ from breachlake.operators.reports import PARSED_INCIDENTS_SQL
 from breachlake.schema import EXPOSURE_FLAGS, INCIDENT_COLUMNS
 
 
-
-
 def sector_year_counts(incidents: DataFrame) -> DataFrame:
     """Incidents per (sector, year)."""
     return incidents.groupBy("sector", "year").agg(F.count(F.lit(1)).alias("incidents"))
@@ -280,3 +278,45 @@ SELECT sector,
        CASE WHEN labelled > 0 THEN fraud_yes::DOUBLE / labelled END AS fraud_share
 FROM incidents GROUP BY sector
 """
+
+
+#: Weaknesses of the organisation and kinds of leaked data, in the order in which they are named.
+BREACH_CONDITIONS = ["improper_network_segmentation", "inappropriate_remote_access", "absence_of_encryption", *EXPOSURE_FLAGS]
+
+
+def breach_condition_patterns(incidents: DataFrame) -> DataFrame:
+    """How often each set of conditions holds together, and the share of fraud among known outcomes.
+
+    Incidents are counted once per exact combination of conditions; only these few hundred
+    counts are then dealt to the subsets they hold for.
+    """
+    outcome = F.col("subsequent_fraudulent_use_of_data")
+    held = F.array_compact(F.array(*(F.when(F.col(c) == "Yes", F.lit(c)) for c in BREACH_CONDITIONS)))
+    exact = incidents.groupBy(held.alias("held")).agg(
+        F.count("*").alias("incidents"), F.count_if(outcome.isin("Yes", "No")).alias("known_outcomes"), F.count_if(outcome == "Yes").alias("fraud")
+    )
+    # Start from the empty set and add each condition in turn to the sets found so far.
+    subsets = F.aggregate("held", F.array(F.lit("")), lambda sets, c: F.concat(sets, F.transform(sets, lambda s: F.concat(s, F.lit("+"), c))))
+    dealt = exact.select(F.explode(subsets).alias("set"), "incidents", "known_outcomes", "fraud").where("set <> ''")
+    return dealt.groupBy(F.substring("set", 2, 1 << 30).alias("conditions")).agg(
+        F.sum("incidents").alias("incidents"),
+        F.sum("known_outcomes").alias("known_outcomes"),
+        F.try_divide(F.sum("fraud"), F.sum("known_outcomes")).alias("fraud_share"),
+    )
+
+
+BREACH_CONDITION_PATTERNS_SQL = f"""
+WITH sets AS (
+  SELECT s, concat_ws('+', {", ".join(f"CASE WHEN s >> {i} & 1 = 1 THEN '{c}' END" for i, c in enumerate(BREACH_CONDITIONS))}) AS conditions
+  FROM range(1, {1 << len(BREACH_CONDITIONS)}) AS r(s)
+),
+flags AS (
+  SELECT {" + ".join(f"CASE WHEN {c} = 'Yes' THEN {1 << i} ELSE 0 END" for i, c in enumerate(BREACH_CONDITIONS))} AS held,
+         subsequent_fraudulent_use_of_data AS outcome
+  FROM incidents
+)
+SELECT conditions, count(*) AS incidents, count(*) FILTER (outcome IN ('Yes', 'No')) AS known_outcomes,
+       count(*) FILTER (outcome = 'Yes') / nullif(count(*) FILTER (outcome IN ('Yes', 'No')), 0) AS fraud_share
+FROM sets JOIN flags ON (held & s) = s
+GROUP BY conditions
+"""

@@ -15,9 +15,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from breachlake.operators import accounts as acct
-from breachlake.operators import logins, replay
+from breachlake.operators import history, logins, replay
+from breachlake.schema import ACCOUNT_COLUMNS
 from breachlake.session import fresh_path
-from breachlake.streaming.accounts import next_snapshot
+from breachlake.sources.snapshots import newest_version, next_snapshot
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,7 +27,7 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def changed_accounts(spark: SparkSession, data_dir: str, change: Callable[[DataFrame], DataFrame], label: str, state_dir: str | None) -> DataFrame:
     """Write the account snapshot after ``change`` and return it as read back."""
-    accounts = table(spark, data_dir, "accounts")
+    accounts = table(spark, data_dir, "accounts").select(*ACCOUNT_COLUMNS)
     return next_snapshot(spark, f"{state_dir.rstrip('/')}/accounts" if state_dir else fresh_path(spark, label), accounts, change)
 
 
@@ -67,6 +68,31 @@ def account_changes_merge(spark: SparkSession, data_dir: str, state_dir: str | N
     return changed_accounts(spark, data_dir, lambda accounts: acct.account_changes_merge(accounts, *requests), "accounts-after-merge", state_dir)
 
 
+def account_batches_in_turn(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The account table after the signup, rename, reset and delete batches, each on what the last one left.
+
+    If a run stops between two batches, the next one with the same ``state_dir`` goes on with
+    the batch that is due. Keep that folder to this job: it tells what is due by the number
+    of batches done.
+    """
+    state_dir = state_dir or fresh_path(spark, "accounts-in-turn")
+    batches = [account_signup_batch, account_rename_batch, password_reset_batch, account_delete_batch]
+    newest = newest_version(spark, f"{state_dir.rstrip('/')}/accounts")
+    for batch in batches[(newest[0] + 1) % len(batches) if newest else 0 :]:
+        accounts = batch(spark, data_dir, state_dir)
+    return accounts
+
+
+def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every account, with the requests that began and ended it."""
+    return history.account_history(*(table(spark, data_dir, name) for name in ("accounts", "signups", "renames", "resets", "deletes")))
+
+
+def credential_stuffing_takeovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logins that an address got into which was refused on many others."""
+    return logins.credential_stuffing_takeovers(*(table(spark, data_dir, name) for name in ("accounts", "attempts", "attempt_clients")))
+
+
 def account_login_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return acct.account_login_mismatches(table(spark, data_dir, "accounts"))
 

@@ -17,11 +17,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from breachlake.operators import quality, reports, sketches, summaries
-from breachlake.schema import INCIDENT_SCHEMA
+from breachlake.operators import incident_files, quality, reports, sketches, summaries
+from breachlake.schema import INCIDENT_COLUMNS, INCIDENT_SCHEMA
 from breachlake.session import fresh_path, fresh_table_name, job_database, materialize
 from breachlake.sources import delimited, export, tables
 from breachlake.sources.feed import conform_incidents, read_raw_incidents
+from breachlake.sources.snapshots import newest_version, next_snapshot, place_path
 
 log = logging.getLogger(__name__)
 
@@ -138,6 +139,10 @@ def fraud_share_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.fraud_share_by_sector(incidents(spark, data_dir))
 
 
+def breach_condition_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.breach_condition_patterns(incidents(spark, data_dir))
+
+
 def organisations_per_year_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.organisations_per_year_approx(incidents(spark, data_dir))
 
@@ -176,6 +181,22 @@ def incident_table_load(spark: SparkSession, data_dir: str, table: str = "incide
     return tables.read_table(spark, table)
 
 
+def incident_files_merge(spark: SparkSession, data_dir: str, state_dir: str | None = None, table: str = "current_incidents") -> DataFrame:
+    """Merge the newly arrived files in ``data_dir`` into the stored incidents, one current row for each.
+
+    With a ``state_dir``, earlier files need not be read again: the incidents stored there are
+    the start. The view ``table`` always shows the current ones, and reports read it as
+    ``table:current_incidents``.
+    """
+    path = f"{state_dir.rstrip('/')}/incidents" if state_dir else fresh_path(spark, "incident-files")
+    arrived = incident_files.conform_files(spark.read.parquet(f"{data_dir.rstrip('/')}/incident_files.parquet"))
+    next_snapshot(spark, path, arrived.limit(0), lambda stored: incident_files.newest_rows(stored.unionByName(arrived)))
+    stored = place_path(path, newest_version(spark, path))
+    shown = ", ".join(["incident_id", "file_number", *INCIDENT_COLUMNS])
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT {shown} FROM parquet.`{stored}` WHERE withdrawn IS NOT TRUE")
+    return spark.table(table)
+
+
 def incident_partitioned_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed to a new country-partitioned table and read it back in schema order."""
     table = f"{job_database(spark)}.{fresh_table_name('incidents_by_country')}"

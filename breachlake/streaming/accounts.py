@@ -12,9 +12,7 @@ the state store should be the RocksDB provider
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +24,9 @@ from breachlake.operators.logins import account_roles
 from breachlake.operators.replay import request_replay_sequential
 from breachlake.schema import ACCOUNT_COLUMNS, SIGNUP_SCHEMA
 from breachlake.session import materialize
-from breachlake.streaming.sinks import epoch_writer, write_epoch
+from breachlake.sources import snapshots
+from breachlake.sources.snapshots import newest_version, read_version, write_version
+from breachlake.streaming.sinks import epoch_writer
 
 
 def _start(writer, available_now: bool) -> StreamingQuery:
@@ -157,46 +157,6 @@ def apply_change_batch(accounts: DataFrame, batch: DataFrame, sequential: bool =
     return acct.account_changes_merge(accounts, None, renames, resets, deletes)
 
 
-#: Snapshots that a merge stream keeps; the newest one replaces the oldest.
-KEPT_SNAPSHOTS = 3
-
-
-def _newest_version(spark: SparkSession, snapshots_path: str, before: int | None = None) -> tuple[int, int] | None:
-    """The last recorded micro-batch (before a given one) and the place of its snapshot; None without any."""
-    try:
-        versions = spark.read.schema("place int, epoch long").parquet(f"{snapshots_path}-versions")
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-    newest = (versions if before is None else versions.where(F.col("epoch") < before)).agg(F.max(F.struct("epoch", "place")).alias("v")).first()["v"]
-    return newest and (newest["epoch"], newest["place"])
-
-
-def _snapshot(spark: SparkSession, snapshots_path: str, version: tuple[int, int] | None, base: DataFrame) -> DataFrame:
-    if version is None:
-        return base.select(*ACCOUNT_COLUMNS)
-    schema = base.select(*ACCOUNT_COLUMNS).schema
-    return spark.read.schema(schema).parquet(f"{snapshots_path}/place={version[1]}").select(*ACCOUNT_COLUMNS)
-
-
-def _write_version(snapshot: DataFrame, snapshots_path: str, previous: tuple[int, int] | None, epoch: int) -> None:
-    """Write the snapshot that follows ``previous`` and then record it as the current one."""
-    place = (previous[1] + 1) % KEPT_SNAPSHOTS if previous else 0
-    snapshot.write.mode("overwrite").parquet(f"{snapshots_path}/place={place}")
-    write_epoch(snapshot.sparkSession.range(1).select(F.lit(place).alias("place")), f"{snapshots_path}-versions", epoch)
-
-
-def next_snapshot(spark: SparkSession, snapshots_path: str, base: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply ``change`` to the newest snapshot (``base`` before the first one) and keep the result as the next.
-
-    If the run is stopped before the end, the earlier snapshot stays the current one.
-    """
-    previous = _newest_version(spark, snapshots_path)
-    _write_version(change(_snapshot(spark, snapshots_path, previous, base)), snapshots_path, previous, previous[0] + 1 if previous else 0)
-    return latest_snapshot(spark, snapshots_path, base)
-
-
 def account_requests_stream_merge(
     requests_stream: DataFrame,
     base: DataFrame,
@@ -218,6 +178,7 @@ def account_requests_stream_merge(
     make micro-batches large relative to the account table.
     """
     spark = requests_stream.sparkSession
+    base = base.select(*ACCOUNT_COLUMNS)
     once = requests_stream.dropDuplicates(["request_id"])
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
@@ -226,9 +187,9 @@ def account_requests_stream_merge(
             # nothing new (for example only repeated deliveries): keep the current version
             batch.unpersist()
             return
-        previous = _newest_version(spark, snapshots_path, before=epoch_id)
-        merged = apply_change_batch(_snapshot(spark, snapshots_path, previous, base), batch, sequential)
-        _write_version(merged, snapshots_path, previous, epoch_id)
+        previous = newest_version(spark, snapshots_path, before=epoch_id)
+        merged = apply_change_batch(read_version(spark, snapshots_path, previous, base), batch, sequential)
+        write_version(merged, snapshots_path, previous, epoch_id)
         batch.unpersist()
 
     writer = once.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
@@ -237,4 +198,4 @@ def account_requests_stream_merge(
 
 def latest_snapshot(spark: SparkSession, snapshots_path: str, base: DataFrame) -> DataFrame:
     """The newest snapshot version a merge stream wrote, or ``base`` before its first batch."""
-    return _snapshot(spark, snapshots_path, _newest_version(spark, snapshots_path), base)
+    return snapshots.latest_snapshot(spark, snapshots_path, base.select(*ACCOUNT_COLUMNS))

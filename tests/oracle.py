@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["incidents", "accounts", "signups", "renames", "resets", "deletes", "attempts"]
+TABLES = ["incidents", "accounts", "signups", "renames", "resets", "deletes", "attempts", "attempt_clients", "incident_files"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
