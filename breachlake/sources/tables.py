@@ -112,9 +112,8 @@ def bucketed_load(
     """Write a catalog table partitioned by ``by`` and clustered into ``buckets`` on ``bucket_by``.
 
     The bucket spec is recorded in the catalog, so later aggregations and joins
-    on ``bucket_by`` can skip their shuffle. Three buckets on ``attacker``
-    mirror the original table declaration; ``attacker`` has very few values, so
-    a wider key such as ``organisation`` spreads rows far better.
+    on ``bucket_by`` can skip their shuffle. ``attacker`` has very few values, so it fills
+    few buckets; a wider key such as ``organisation`` spreads rows far better.
     """
     (
         _marked(df.select(*INCIDENT_COLUMNS), [by])
