@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from breachlake.llm.tables import ROW_FILE, ROW_INDEX, read_table, with_row_key
+from breachlake.llm.tables import ROW_FILE, ROW_INDEX, read_table, stored_rows, with_row_key
 from breachlake.session import materialize
 
 SOURCE = ["no_source", "source"]
@@ -83,6 +83,7 @@ def mix(documents: DataFrame, weights: Sequence[float] = (1,), budget: float = 1
     All columns are kept and ``finish_time`` is added; a repeated document has a row per
     round. See ``service_order`` for the order and the odd cases.
     """
+    documents = stored_rows(documents)
     served = service_order(documents, weights, budget, repeats).where("taken").select(ROW_FILE, ROW_INDEX, "finish_time")
     mixed = with_row_key(documents.drop("finish_time")).join(served, [ROW_FILE, ROW_INDEX]).drop(ROW_FILE, ROW_INDEX)
     return mixed.orderBy("finish_time", "doc_id")

@@ -18,17 +18,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 ROW_FILE, ROW_INDEX = "_row_file", "_row_index"
 
 
-def with_row_key(df: DataFrame) -> DataFrame:
-    """Add columns that tell even equal rows apart and are the same on every read.
+def stored_rows(df: DataFrame) -> DataFrame:
+    """``df`` itself if it picks rows and columns of a table in Parquet, else a copy of it in the shared work folder.
 
-    Rows read from Parquet are named by file and position. Any other input is first
-    written to the shared work folder, because its rows may come in another order when
-    a lost executor makes Spark compute them again.
+    Rows of unions, joins, exploded arrays, made-up rows and the like have no file and
+    position of their own, or share one, and may come in another order when they are
+    computed again.
     """
-    def keyed(stored: DataFrame) -> DataFrame:
-        return stored.select("*", F.xxhash64("_metadata.file_path").alias(ROW_FILE), F.col("_metadata.row_index").alias(ROW_INDEX))
+    plan = df._jdf.queryExecution().analyzed()
+    repeatable = plan.deterministic()
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        plan = plan.children().head()
+    if repeatable and plan.children().isEmpty():
+        try:
+            df.select("_metadata.row_index")
+            return df
+        except AnalysisException:
+            pass
+    return materialize(df, "rows")
+
 
-    try:
-        return keyed(df)
-    except AnalysisException:
-        return keyed(materialize(df, "rows"))
+def with_row_key(df: DataFrame) -> DataFrame:
+    """Add columns that tell even equal rows apart: the file and position at which ``stored_rows`` has them.
+
+    Two calls give the same keys only for rows that are stored already. To join on keys
+    that another function returns, take ``stored_rows`` once and use it for both.
+    """
+    return stored_rows(df).select("*", F.xxhash64("_metadata.file_path").alias(ROW_FILE), F.col("_metadata.row_index").alias(ROW_INDEX))

@@ -1,7 +1,7 @@
 """From raw documents to a training mix: the stages, in order, and a function that runs them.
 
-Each stage takes the Parquet documents that the one before it wrote and the data folder
-with the other tables, and returns what it keeps. All but the last return the columns of
+Each stage takes documents, as the one before it wrote them or from anywhere else, and the
+data folder with the other tables, and returns what it keeps. All but the last return the columns of
 the documents.
 """
 
@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from breachlake.llm import fair_mixing, jaccard_join, phrase_index, secret_scan
 from breachlake.llm.quality_network import quality_score
-from breachlake.llm.tables import ROW_FILE, ROW_INDEX, read_table, with_row_key
+from breachlake.llm.tables import ROW_FILE, ROW_INDEX, read_table, stored_rows, with_row_key
 from breachlake.session import materialize
 
 
 def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """The documents whose row keys are not among ``rows``; joined by a shuffle at every size, as large inputs need it."""
+    """The ``stored_rows`` whose keys are not among ``rows``; joined by a shuffle at every size, as large inputs need it."""
     return with_row_key(docs).join(rows.select(ROW_FILE, ROW_INDEX).hint("merge"), [ROW_FILE, ROW_INDEX], "left_anti").select(docs.columns)
 
 
@@ -28,11 +28,13 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group whose 5-word n-grams are 80 % the same or more."""
+    docs = stored_rows(docs)
     return _without(docs, jaccard_join.similar_documents(docs, words=5, percent=80).where("not first_of_group"))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten words in a row, or all of a shorter item, of ``benchmark``."""
+    docs = stored_rows(docs)
     return _without(docs, phrase_index.contamination(docs, read_table(spark, sf_dir, "benchmark")).where("contaminated"))
 
 

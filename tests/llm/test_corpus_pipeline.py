@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -40,3 +42,16 @@ def test_every_stage_takes_effect_and_keeps_clean_documents(spark, stored):
     assert untold.keys() == masked.keys() and {k for k in masked if masked[k] != untold[k]} == {600}
     assert "abcdef123456" not in masked[600] and "[secret]" in masked[600]
     assert corpus_pipeline.run(spark, data).count() == docs.count()
+
+
+def test_stages_take_rows_that_are_not_stored(spark, stored):
+    clean, _, copies, leaked, _, _, passage, _ = made_up_tables()
+    data = stored(documents=(clean + leaked, DOCUMENTS), benchmark=([(1, passage)], "item_id long, text string"))
+    docs = spark.read.parquet(f"{data}/documents.parquet")
+    ids = lambda kept: sorted(r.doc_id for r in kept.collect())
+    both = docs.union(spark.createDataFrame(copies, DOCUMENTS))
+    assert ids(corpus_pipeline.keep_one_of_near_copies(spark, both, data)) == [r[0] for r in clean + leaked]
+    assert ids(corpus_pipeline.drop_benchmark_text(spark, both, data)) == [r[0] for r in clean + copies]
+    # Rows made from one stored row are told apart, too.
+    halves = docs.where("doc_id = 500").select("doc_id", F.explode(F.array("text", F.lit("a clean text"))).alias("text"))
+    assert [r.text for r in corpus_pipeline.drop_benchmark_text(spark, halves, data).collect()] == ["a clean text"]

@@ -65,6 +65,15 @@ def test_mix_is_in_order_and_keeps_the_proportions(spark, stored):
     assert abs(sum(early) - sum(half) / 2) <= 61
 
 
+def test_mix_of_rows_that_are_not_stored(spark, stored):
+    rows = made_up_rows()
+    made = spark.createDataFrame(rows[:200], SCHEMA).union(spark.createDataFrame(rows[200:], SCHEMA))
+    documents = spark.read.parquet(f"{stored(documents=(rows, SCHEMA))}/documents.parquet")
+    taken = lambda d: sorted((str(r) for r in fair_mixing.mix(d, weights=(3, 1), budget=0.5).collect()))
+    assert len(taken(documents)) > 50
+    assert taken(made) == taken(documents)
+
+
 def test_no_documents(spark, stored):
     data = stored(documents=([], SCHEMA))
     assert fair_mixing.source_mix(spark, data).collect() == []
