@@ -4,7 +4,7 @@ Every piece of text of a page has a tag path, the tags from the root down to it.
 an article share a few paths with much text and punctuation per piece; menus, notices
 and the like have paths with little of both. Per page, the two ratios of each path are
 smoothed over the neighbouring pieces, multiplied, and compared with the page's own
-spread. The paths above that threshold are content, and their common container tells
+spread. The paths above that threshold are content, and the container of most of it tells
 which headings and short paragraphs belong to the same article.
 
 Parts that never belong to an article, such as forms, scripts and reader comments, are
@@ -46,6 +46,11 @@ OUTSIDE_NAMES = re.compile(
     r"disqus\w*|replies|reply|share|sharing|social|related|recommend\w*|subscribe|newsletter|signup|login|pagination|pager|skip|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Tags and names of the frame of a page; an element that holds such a part is more than an article.
+FRAME = frozenset("nav footer aside header".split())
+FRAME_NAMES = re.compile(r"(?:^|\s)(?:(?:site|page|main)[_-]?)?(?:menu|nav|navbar|navigation|sidebar|footer|contentinfo|masthead|header)(?:$|\s)", re.IGNORECASE)
+#: Tags of parts of an article, which never hold a whole one.
+PARTS = frozenset("address blockquote dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
 #: Tags that close an open one of the same group.
 CLOSES = {t: frozenset(g.split()) for g in ("li", "dt dd", "tr", "td th", "option") for t in g.split()}
 BLOCKS_THAT_END_P = frozenset(
@@ -62,8 +67,11 @@ class Piece(NamedTuple):
     link_share: float
 
 
-def pieces_of(page: str) -> Iterator[Piece]:
-    """The blocks of text of a page in order, without those in parts that never hold an article."""
+def pieces_of(page: str, framed: set[int]) -> Iterator[Piece]:
+    """The blocks of text of a page in order, without those in parts that never hold an article.
+
+    The numbers of the elements around a part of the page's frame are added to ``framed``.
+    """
     stack: list[tuple[str, str, int, bool]] = [("", "", 0, False)]  # tag, tag with names, number, outside
     block: list[str] = []
     linked = in_link = number = at = 0
@@ -116,6 +124,8 @@ def pieces_of(page: str) -> Iterator[Piece]:
         outside = stack[-1][3] or tag in OUTSIDE or bool(names and tag not in ("html", "body", "article", "main") and OUTSIDE_NAMES.search(names))
         if tag == "header" and not any(s[0] in ("article", "main") for s in stack):
             outside = True
+        if tag in FRAME or names and FRAME_NAMES.search(names):
+            framed.update(s[2] for s in stack)
         number += 1
         stack.append((tag, f"{tag}.{names}" if names else tag, number, outside))
     yield from ended()
@@ -127,9 +137,31 @@ def smoothed(values: list[float]) -> list[float]:
     return [(a + 2 * b + c) / 4 for a, b, c in zip(around, around[1:], around[2:])]
 
 
+def container(chosen: list[Piece], framed: set[int]) -> int:
+    """The number of the element that holds the article, given its pieces of content.
+
+    It is the outermost article element around nearly all of the content. Without one, it
+    is the largest element around that content which holds no part of the page's frame.
+    """
+    weight: dict[int, int] = {}
+    for piece in chosen:
+        for element in piece.elements:
+            weight[element] = weight.get(element, 0) + len(piece.text)
+    inner = max(e for e, w in weight.items() if w >= 0.9 * weight[0])
+    around = next(p for p in chosen if inner in p.elements)
+    depth = around.elements.index(inner)
+    tags = [name.split(".", 1)[0] for name in around.path[: depth + 1]]
+    if "article" in tags:
+        return around.elements[tags.index("article")]
+    while depth and (tags[depth] in PARTS or around.elements[depth - 1] not in framed):
+        depth -= 1
+    return around.elements[depth]
+
+
 def main_text(page: str) -> str:
     """The main text of one page; empty if it has none."""
-    pieces = list(pieces_of(page))
+    framed: set[int] = set()
+    pieces = list(pieces_of(page, framed))
     if not pieces:
         return ""
     totals: dict[tuple[str, ...], list[int]] = {}
@@ -150,13 +182,8 @@ def main_text(page: str) -> str:
     chosen = [p for p in pieces if p.path in content and p.link_share < 0.5]
     if not chosen:
         return " ".join(p.text for p in pieces if p.link_share < 0.5)
-    # The article is the smallest element around nearly all of the content.
-    weight: dict[int, int] = {}
-    for piece in chosen:
-        for element in piece.elements[:-1]:
-            weight[element] = weight.get(element, 0) + len(piece.text)
-    article = max(e for e, w in weight.items() if w >= 0.9 * weight[0]) if weight else 0
-    return " ".join(p.text for p in pieces if article in p.elements and (p.link_share < 0.5 or p.path in content))
+    article = container(chosen, framed)
+    return " ".join(p.text for p in pieces if (p.link_share < 0.5 and article in p.elements) or p.path in content and (p.link_share < 0.5 or article in p.elements))
 
 
 @F.arrow_udf(T.StringType())

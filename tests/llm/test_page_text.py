@@ -18,6 +18,11 @@ AROUND = """<!DOCTYPE html><html><head><title>T &amp; t</title><style>p{margin:0
     (f"<article><h1>A</h1><p><b>{LONG}<br><p>{LONG}</p><p>No</article>", f"A {LONG} {LONG} No"),
     (f"<main><header><h1>A plan</h1></header><blockquote>{LONG}</blockquote><p>s&eacute;&#233; <i>un</i>do &lt;b&gt;\n\t x</p></main>", f"A plan {LONG} séé undo <b> x"),
     (f"<h1>A plan</h1><p>{LONG}</p><p>See <a href='x'>there</a>.</p>", f"A plan {LONG} See there."),
+    (f"<article><h1>A plan</h1><div class='ad'>Buy.</div><div class='entry-content'><p>{LONG}</p><p>{LONG}</p></div></article>", f"A plan {LONG} {LONG}"),
+    (f"<div class='post'><h1>A plan</h1><div class='share'>Share.</div><div><p>{LONG}</p><p>{LONG}</p></div></div>", f"A plan {LONG} {LONG}"),
+    (f"<article><p>He said.</p><blockquote><p>{LONG * 20}</p></blockquote><p>{LONG}</p></article>", f"He said. {LONG * 20} {LONG}"),
+    (f"<p>He said.</p><blockquote><p>{LONG * 20}</p></blockquote><p>{LONG}</p>", f"He said. {LONG * 20} {LONG}"),
+    (f"<div><p>First, this.</p><section><p>{LONG * 20}</p></section><section><p>{LONG}</p></section></div>", f"First, this. {LONG * 20} {LONG}"),
     ("<article><h1>Short</h1><p>Tiny text.</p></article>", "Short Tiny text."),
 ])
 def test_article_without_its_surroundings(article, text):
