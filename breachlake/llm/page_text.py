@@ -7,8 +7,9 @@ smoothed over the neighbouring pieces, multiplied, and compared with the page's
 spread. The paths above that threshold are content, and the container of most of it tells
 which headings and short paragraphs belong to the same article.
 
-Parts that never belong to an article, such as forms, scripts and reader comments, are
-left out by their tag, class, id or role.
+Parts that never belong to an article, such as menus, scripts and reader comments, are
+left out by their tag, class, id or role. The names of an element around the whole article,
+such as "has-sidebar", or a form around it, do not count.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 #: Tags whose content is not HTML.
 RAW = frozenset("script style textarea title xmp".split())
 #: Tags that never hold the text of an article.
-OUTSIDE = frozenset("head nav footer aside form script style noscript template title textarea select button dialog menu iframe object svg canvas".split())
+OUTSIDE = frozenset("head nav footer aside script style noscript template title textarea select button dialog menu iframe object svg canvas".split())
 #: Words in a class, id or role that mark a part as not being the article.
 OUTSIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner\w*|cookies?|consent|gdpr|notices?|popup|modal|overlay|alert|menu\w*|nav|navbar|"
@@ -65,14 +66,17 @@ class Piece(NamedTuple):
     elements: tuple[int, ...]
     text: str
     link_share: float
+    marks: tuple[int, ...]
 
 
-def pieces_of(page: str, framed: set[int]) -> Iterator[Piece]:
+def pieces_of(page: str, framed: set[int], articles: list[tuple[int, ...]]) -> Iterator[Piece]:
     """The blocks of text of a page in order, without those in parts that never hold an article.
 
-    The numbers of the elements around a part of the page's frame are added to ``framed``.
+    ``marks`` has the numbers of the forms and of the elements around a piece whose names
+    mark them as not being the article. The elements around a part of the page's frame are
+    added to ``framed``, and the marks around each article element to ``articles``.
     """
-    stack: list[tuple[str, str, int, bool]] = [("", "", 0, False)]  # tag, tag with names, number, outside
+    stack: list[tuple[str, str, int, bool, tuple[int, ...]]] = [("", "", 0, False, ())]  # tag, tag with names, number, outside, marks
     block: list[str] = []
     linked = in_link = number = at = 0
 
@@ -80,7 +84,7 @@ def pieces_of(page: str, framed: set[int]) -> Iterator[Piece]:
         nonlocal linked
         text = " ".join(html.unescape("".join(block)).split())
         if text:
-            yield Piece(tuple(s[1] for s in stack), tuple(s[2] for s in stack), text, min(1.0, linked / len(text)))
+            yield Piece(tuple(s[1] for s in stack), tuple(s[2] for s in stack), text, min(1.0, linked / len(text)), stack[-1][4])
         block.clear()
         linked = 0
 
@@ -121,16 +125,49 @@ def pieces_of(page: str, framed: set[int]) -> Iterator[Piece]:
             at = end.end() if end else len(page)
             continue
         names = " ".join(a or b or c for a, b, c in NAMES.findall(match["attributes"])) if "=" in match["attributes"] else ""
-        outside = stack[-1][3] or tag in OUTSIDE or bool(names and tag not in ("html", "body", "article", "main") and OUTSIDE_NAMES.search(names))
+        outside, marks = stack[-1][3] or tag in OUTSIDE, stack[-1][4]
+        named = bool(names and OUTSIDE_NAMES.search(names))
+        if tag == "article" and not named and not outside:
+            articles.append(marks)
         if tag == "header" and not any(s[0] in ("article", "main") for s in stack):
             outside = True
         if tag in FRAME or names and FRAME_NAMES.search(names):
             framed.update(s[2] for s in stack)
         number += 1
-        stack.append((tag, f"{tag}.{names}" if names else tag, number, outside))
+        if tag == "form" or named and tag not in ("html", "body", "article", "main"):
+            marks = (*marks, number)
+        stack.append((tag, f"{tag}.{names}" if names else tag, number, outside, marks))
     yield from ended()
 
 
+def wrappers(pieces: list[Piece], articles: list[tuple[int, ...]]) -> set[int]:
+    """The marked elements that are around the article, so that their marks do not count.
+
+    They hold most of the page's text and the one article element with the fewest marks
+    around it, or nearly all of the text with no sentence before them. Reader comments are
+    many, and follow the text that they are about.
+    """
+    size: dict[int, float] = {}
+    after_text: set[int] = set()
+    sentences: set[int] = set()  # the innermost marks around the sentences so far; 0 for none
+    total = 0.0
+    for piece in pieces:
+        length = len(piece.text) * (1 - piece.link_share)
+        total += length
+        behind = False
+        for outer, mark in zip((0, *piece.marks), piece.marks):
+            behind = behind or outer in sentences
+            if mark not in size and behind:
+                after_text.add(mark)
+            size[mark] = size.get(mark, 0.0) + length
+        if piece.link_share < 0.5 and piece.text.rstrip("\"')”’»").endswith((".", "!", "?", "。", "！", "？", "…")):
+            sentences.add(piece.marks[-1] if piece.marks else 0)
+    fewest = min(map(len, articles), default=0)
+    first, *others = [a for a in articles if len(a) == fewest] or [()]
+    around = set() if others else set(first)
+    return {m for m, s in size.items() if s > 0.5 * total and m in around or s >= 0.9 * total and m not in after_text}
+
+
 def smoothed(values: list[float]) -> list[float]:
     """Each value averaged with its neighbours, which count half."""
     around = [values[0], *values, values[-1]]
@@ -161,7 +198,11 @@ def container(chosen: list[Piece], framed: set[int]) -> int:
 def main_text(page: str) -> str:
     """The main text of one page; empty if it has none."""
     framed: set[int] = set()
-    pieces = list(pieces_of(page, framed))
+    articles: list[tuple[int, ...]] = []
+    pieces = list(pieces_of(page, framed, articles))
+    if any(p.marks for p in pieces):
+        around = wrappers(pieces, articles)
+        pieces = [p for p in pieces if around.issuperset(p.marks)]
     if not pieces:
         return ""
     totals: dict[tuple[str, ...], list[int]] = {}

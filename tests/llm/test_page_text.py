@@ -29,6 +29,23 @@ def test_article_without_its_surroundings(article, text):
     assert main_text(AROUND % article) == text
 
 
+@pytest.mark.parametrize("around", [
+    "<div class='layout has-sidebar'>%s</div>", "<div class='page no-sidebar'><p>Welcome, all.</p>%s</div>", "<form id='aspnetForm'><div class='with-menu menu'>%s</div></form>",
+])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_marked_element_around_the_page(around, tag):
+    comments = f"<div id='comments'><article class='comment'><p>{LONG}</p></article><article><p>No!</p></article></div>"
+    body = f"<nav><a href='/'>Home</a></nav><{tag}><h1>A plan</h1><p>{LONG * 12}</p><p>{LONG}</p></{tag}>{comments}<div class='sidebar'><p>Also, read this.</p></div>"
+    assert main_text(around % body).removeprefix("Welcome, all. ") == f"A plan {LONG * 12} {LONG}"
+
+
+def test_many_comments_on_a_short_text():
+    comments = "<section id='comments'>" + f"<article class='comment'><p>{LONG}</p></article><article><p>{LONG}</p></article>" * 20 + "</section>"
+    for tag in ("article", "div"):
+        assert main_text(f"<body><{tag}><h1>News</h1><p>It is open.</p></{tag}>{comments}</body>") == "News It is open."
+    assert main_text(f"<article><h1>News</h1><div class='entry social'><p>{LONG * 9}</p></div></article>") == f"News {LONG * 9}"
+
+
 def test_odd_pages(spark, stored):
     pages = [None, "", "plain words", "<p>cut off <b", "<p a='>' b=\">\">x</p>", "<script>never closed", "<p>" * 3000 + "deep", "a < b", "<!-- open"]
     data = stored(pages=([(i, None, p, "x") for i, p in enumerate(pages)] * 2, "page_id long, url string, html string, text string"))
