@@ -55,3 +55,13 @@ def test_stages_take_rows_that_are_not_stored(spark, stored):
     # Rows made from one stored row are told apart, too.
     halves = docs.where("doc_id = 500").select("doc_id", F.explode(F.array("text", F.lit("a clean text"))).alias("text"))
     assert [r.text for r in corpus_pipeline.drop_benchmark_text(spark, halves, data).collect()] == ["a clean text"]
+
+
+def test_short_benchmark_items_drop_no_common_text(spark, stored):
+    clean, _, _, leaked, _, _, passage, _ = made_up_tables()
+    common = [(i, text + " yes, it is", *rest) for i, text, *rest in clean]
+    answer = [(800, "so the été of 1987 was rather wet", "en", "a", 1)]
+    items = [(1, passage), (2, "Yes"), (None, "It is!"), (4, "The été of 1987"), (5, None), (6, "?")]
+    data = stored(documents=(common + leaked + answer, DOCUMENTS), benchmark=(items, "item_id long, text string"))
+    kept = corpus_pipeline.drop_benchmark_text(spark, spark.read.parquet(f"{data}/documents.parquet"), data)
+    assert sorted(r.doc_id for r in kept.collect()) == [r[0] for r in clean]
