@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["incidents", "accounts", "signups", "renames", "resets", "deletes", "attempts", "attempt_clients", "incident_files"]
+TABLES = ["incidents", "accounts", "signups", "renames", "resets", "deletes", "attempts", "attempt_clients", "incident_files", "breach_notices", "documents", "benchmark"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -17,7 +17,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     for name in TABLES:
         path = os.path.join(data_dir, f"{name}.parquet")
         if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+            files = f"{path}/*.parquet" if os.path.isdir(path) else path
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
     return con
 
 
