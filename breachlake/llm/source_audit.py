@@ -21,7 +21,7 @@ from breachlake.llm.words import Texts, text_chunks
 from breachlake.session import materialize
 
 #: Bytes of text whose pointers are sorted together; a longer text is sorted alone.
-SHARD_BYTES = 12 << 20
+SHARD_BYTES = 4 << 20
 #: Words that agree in so many bytes are compared whole.
 LONG_WORD = 64
 #: Groups that are compared with one another in one pass; more groups take more passes.

@@ -20,7 +20,7 @@ def made_up_rows():
     return rows + [rows[3], rows[3], (1, "de", "lone", "only one here", None, None), (2, "es", "b", None, None, 0), (3, "es", "c", "", None, 0), (4, "en", "c", "long " * 60_000, None, 0)]
 
 
-@pytest.mark.parametrize("groups, size", [(1000, 12 << 20), (3, 2000)])
+@pytest.mark.parametrize("groups, size", [(1000, 4 << 20), (3, 2000)])
 def test_distances_are_those_of_plain_sums(spark, stored, monkeypatch, groups, size):
     monkeypatch.setattr(source_audit, "GROUPS_PER_PASS", groups)
     monkeypatch.setattr(source_audit, "SHARD_BYTES", size)
