@@ -17,7 +17,7 @@ import sys
 
 from breachlake.plans import account_jobs, incident_jobs, learning_jobs, stream_jobs
 
-HELPERS = {"feed_path", "raw_feed", "incidents", "table", "changed_accounts", "table_stream"}
+HELPERS = {"feed_path", "raw_feed", "incidents", "incident_rows", "table", "changed_accounts", "table_stream", "earlier_epochs"}
 
 
 def jobs() -> dict:

@@ -216,6 +216,12 @@ GROUP BY login, s HAVING count(*) >= 20
 """
 
 
+def hostile_addresses(per_login: DataFrame, threshold: int = 20) -> DataFrame:
+    """Addresses that were ``refused`` on ``threshold`` or more logins, from a row per ``client_address`` and ``login``."""
+    refused = per_login.where("refused > 0 and login is not null").groupBy("client_address").agg(F.count("*").alias("refused_logins"))
+    return refused.where(F.col("refused_logins") >= threshold)
+
+
 def credential_stuffing_takeovers(accounts: DataFrame, attempts: DataFrame, clients: DataFrame, threshold: int = 20) -> DataFrame:
     """Logins admitted from an address whose refused attempts name ``threshold`` or more distinct logins.
 
@@ -234,8 +240,7 @@ def credential_stuffing_takeovers(accounts: DataFrame, attempts: DataFrame, clie
         ),
         "logins-per-address",
     )
-    refused = per_login.where("refused > 0 and login is not null").groupBy("client_address").agg(F.count("*").alias("refused_logins"))
-    return per_login.where("admitted_attempts > 0").join(refused.where(F.col("refused_logins") >= threshold), "client_address").select(
+    return per_login.where("admitted_attempts > 0").join(hostile_addresses(per_login, threshold), "client_address").select(
         "client_address", "login", "refused_logins", "admitted_attempts", "first_admitted_at"
     )
 

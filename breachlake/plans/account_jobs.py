@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from breachlake.operators import accounts as acct
-from breachlake.operators import history, logins, replay
+from breachlake.operators import history, logins, replay, suspicion
 from breachlake.schema import ACCOUNT_COLUMNS
 from breachlake.session import fresh_path
 from breachlake.sources.snapshots import newest_version, next_snapshot
@@ -93,6 +93,11 @@ def credential_stuffing_takeovers(spark: SparkSession, data_dir: str) -> DataFra
     return logins.credential_stuffing_takeovers(*(table(spark, data_dir, name) for name in ("accounts", "attempts", "attempt_clients")))
 
 
+def account_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely shared addresses and devices tie each login to hostile addresses."""
+    return suspicion.account_risk_ranking(*(table(spark, data_dir, name) for name in ("accounts", "attempts", "attempt_clients")))
+
+
 def account_login_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return acct.account_login_mismatches(table(spark, data_dir, "accounts"))
 

@@ -12,19 +12,17 @@ reads that table, so the feed is parsed once for all reports.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from breachlake.operators import incident_files, quality, reports, sketches, summaries
+from breachlake.operators import incident_files, linkage, quality, reports, sketches, summaries
 from breachlake.schema import INCIDENT_COLUMNS, INCIDENT_SCHEMA
-from breachlake.session import fresh_path, fresh_table_name, job_database, materialize
+from breachlake.session import fresh_path, fresh_table_name, job_database, materialize, work_root
 from breachlake.sources import delimited, export, tables
 from breachlake.sources.feed import conform_incidents, read_raw_incidents
-from breachlake.sources.snapshots import newest_version, next_snapshot, place_path
-
-log = logging.getLogger(__name__)
+from breachlake.sources.snapshots import newest_version, next_snapshot, place_path, read_version, write_version
+from breachlake.streaming.sinks import epoch_path, read_epochs, write_epoch
 
 LOADED = "table:"
 
@@ -45,6 +43,11 @@ def incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform_incidents(spark.read.parquet(feed_path(data_dir)))
 
 
+def incident_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the numbered incident files in ``data_dir``, as they arrived."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/incident_files.parquet")
+
+
 # Reports --------------------------------------------------------------------
 
 
@@ -189,7 +192,7 @@ def incident_files_merge(spark: SparkSession, data_dir: str, state_dir: str | No
     ``table:current_incidents``.
     """
     path = f"{state_dir.rstrip('/')}/incidents" if state_dir else fresh_path(spark, "incident-files")
-    arrived = incident_files.conform_files(spark.read.parquet(f"{data_dir.rstrip('/')}/incident_files.parquet"))
+    arrived = incident_files.conform_files(incident_rows(spark, data_dir))
     next_snapshot(spark, path, arrived.limit(0), lambda stored: incident_files.newest_rows(stored.unionByName(arrived)))
     stored = place_path(path, newest_version(spark, path))
     shown = ", ".join(["incident_id", "file_number", *INCIDENT_COLUMNS])
@@ -197,6 +200,58 @@ def incident_files_merge(spark: SparkSession, data_dir: str, state_dir: str | No
     return spark.table(table)
 
 
+def earlier_epochs(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """What earlier runs wrote to ``path``, with the number of the run as ``epoch``; no rows before the first run."""
+    with_epoch = T.StructType([*schema, T.StructField("epoch", T.IntegerType())])
+    rows = read_epochs(spark, path, with_epoch)
+    rows = spark.createDataFrame([], with_epoch) if rows is None else rows
+    return rows if before is None else rows.where(F.col("epoch") < before)
+
+
+def sector_counts_from_changes(spark: SparkSession, data_dir: str, state_dir: str | None = None, table: str = "sector_counts") -> DataFrame:
+    """Keep the counts behind both sector reports current from the newly arrived files in ``data_dir``.
+
+    With a ``state_dir``, only the new files are counted: what they change is taken from and
+    added to the counts stored there. The view ``table`` always shows the current counts.
+    """
+    path = state_dir.rstrip("/") if state_dir else fresh_path(spark, "sector-counts")
+    arrived = incident_files.sector_marks(incident_files.conform_files(incident_rows(spark, data_dir)))
+    previous = newest_version(spark, f"{path}/sector-counts")
+    number = previous[0] + 1 if previous else 0
+    log_schema = arrived.withColumn("before", F.col("counts")).schema
+    # Changes of a run that stopped before its counts were recorded are not read, but written anew.
+    stored = earlier_epochs(spark, f"{path}/incident-marks", log_schema, number).select(arrived.columns)
+    write_epoch(incident_files.changed_marks(stored, arrived), f"{path}/incident-marks", number)
+    changed = spark.read.schema(log_schema).parquet(epoch_path(f"{path}/incident-marks", number))
+    no_counts = changed.where("false").select("counts.*")
+    counts = read_version(spark, f"{path}/sector-counts", previous, no_counts)
+    write_version(incident_files.moved_counts(counts, changed), f"{path}/sector-counts", previous, number)
+    current = place_path(f"{path}/sector-counts", newest_version(spark, f"{path}/sector-counts"))
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM parquet.`{current}`")
+    return spark.table(table)
+
+
+def incident_knowledge_as_of(spark: SparkSession, data_dir: str, state_dir: str | None = None, table: str = "incident_versions") -> DataFrame:
+    """Add the newly arrived files in ``data_dir`` to the record of every state the incident table was in.
+
+    With a ``state_dir``, earlier files need not be read again, and only what changed is
+    written. The view ``table`` shows all versions: those with ``from_arrival_id`` up to an
+    arrival whose ``to_arrival_id`` is later or NULL are the table as it was known then.
+    """
+    path = f"{state_dir.rstrip('/') if state_dir else fresh_path(spark, 'incident-knowledge')}/incident-changes"
+    arrived = incident_files.conform_files(incident_rows(spark, data_dir), "arrived_at")
+    number = earlier_epochs(spark, path, arrived.schema).agg(F.coalesce(F.max("epoch"), F.lit(-1)) + 1).first()[0]
+    stored = earlier_epochs(spark, path, arrived.schema, number).drop("epoch")
+    write_epoch(incident_files.new_changes(stored, arrived), path, number)
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS {incident_files.VERSIONS_SQL.format(changes=f'parquet.`{path}`')}")
+    return spark.table(table)
+
+
+def breach_notice_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The organisation of the incident feed that each regulator notice concerns."""
+    return linkage.breach_notice_links(spark.read.parquet(feed_path(data_dir)), spark.read.parquet(f"{data_dir.rstrip('/')}/breach_notices.parquet"))
+
+
 def incident_partitioned_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed to a new country-partitioned table and read it back in schema order."""
     table = f"{job_database(spark)}.{fresh_table_name('incidents_by_country')}"
@@ -218,35 +273,36 @@ def incident_bucketed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table(spark, table)
 
 
-def incident_text_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_text_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the parsed rows as legacy delimited text and read them back with the fixed schema.
 
-    When a value cannot be carried by the format (U+0001, a line break, or the
-    text ``\\N``), the job refuses before writing anything: it logs why and
-    returns no rows.
+    Rows that the format cannot carry (a value holds U+0001 or a line break, or equals
+    ``\\N``) are kept whole as Parquet in the folder ``set-apart`` beside the text.
     """
-    path = fresh_path(spark, "incidents-text")
-    try:
-        delimited.write_delimited(incidents(spark, data_dir), path)
-    except delimited.UnwritableValueError as refusal:
-        log.warning("delimited text round trip refused: %s", refusal)
-        return spark.createDataFrame([], INCIDENT_SCHEMA)
-    return delimited.read_delimited(spark, path, INCIDENT_SCHEMA)
-
-
-def _export(spark: SparkSession, report: DataFrame, label: str) -> DataFrame:
-    """Materialise a report once, export it, and return the same rows."""
-    fixed = materialize(report, label + "-rows")
-    export.export_csv(fixed, fresh_path(spark, label))
+    path = out_dir.rstrip("/") if out_dir else fresh_path(spark, "incidents-text")
+    delimited.write_delimited(incidents(spark, data_dir), f"{path}/text", set_apart=f"{path}/set-apart")
+    return delimited.read_delimited(spark, f"{path}/text", INCIDENT_SCHEMA)
+
+
+_UNWRITABLE_SQL = " OR ".join(f"coalesce(regexp_matches({c}::VARCHAR, '[\\x01\\n\\r]') OR {c}::VARCHAR = '\\N', false)" for c in INCIDENT_COLUMNS)
+INCIDENT_TEXT_ROUNDTRIP_SQL = reports.PARSED_INCIDENTS_SQL + f"SELECT * FROM parsed WHERE NOT ({_UNWRITABLE_SQL})"
+
+
+def _export(spark: SparkSession, report: DataFrame, name: str, out_dir: str | None) -> DataFrame:
+    """Materialise a report once, export it in place of the last export of that name, and return the same rows."""
+    fixed = materialize(report, name + "-rows")
+    export.export_csv(fixed, f"{out_dir.rstrip('/') if out_dir else work_root(spark) + '/breachlake/exports'}/{name}")
     return fixed
 
 
-def unencrypted_breaches_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _export(spark, reports.unencrypted_breaches(incidents(spark, data_dir)), "unencrypted-breaches-csv")
+def unencrypted_breaches_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the report to ``unencrypted-breaches`` in ``out_dir``, or in the shared exports folder."""
+    return _export(spark, reports.unencrypted_breaches(incidents(spark, data_dir)), "unencrypted-breaches", out_dir)
 
 
-def most_targeted_sectors_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _export(spark, reports.most_targeted_sectors(incidents(spark, data_dir)), "most-targeted-sectors-csv")
+def most_targeted_sectors_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the report to ``most-targeted-sectors`` in ``out_dir``, or in the shared exports folder."""
+    return _export(spark, reports.most_targeted_sectors(incidents(spark, data_dir)), "most-targeted-sectors", out_dir)
 
 
 def breach_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,10 +39,13 @@ def fresh_table_name(label: str) -> str:
 
 
 def job_database(spark: SparkSession, name: str = "breachlake") -> str:
-    """A catalog database whose managed tables live under the shared work root."""
+    """A catalog database whose managed tables live under the shared work root.
+
+    A catalog that lasts keeps the database and its folder from run to run. One that ends with the
+    session gets a new folder each time, so tables that nobody knows any more are not in the way.
+    """
     if not spark.catalog.databaseExists(name):
-        location = f"{work_root(spark)}/warehouse/{name}.db"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{fresh_path(spark, name + '.db')}'")
     return name
 
 

@@ -3,8 +3,8 @@
 One line per row, fields separated by U+0001, NULL written as the two
 characters ``\\N``, no header, no quoting and no escaping. Because nothing is
 escaped, a value holding the separator, a line feed or a carriage return, or a
-value equal to ``\\N``, cannot be written; the writer checks for such values
-first and refuses the whole write rather than produce a file that reads back
+value equal to ``\\N``, cannot be written. The writer sets rows with such values
+apart, or else refuses the whole write, rather than produce a file that reads back
 differently.
 
 Reading splits each line with ``split(..., -1)`` so empty trailing fields are
@@ -13,7 +13,7 @@ kept, and an empty field stays an empty string, distinct from ``\\N`` (NULL).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,21 +25,26 @@ class UnwritableValueError(ValueError):
     """A value the delimited format has no way to carry."""
 
 
-def unwritable_rows(df: DataFrame) -> DataFrame:
-    """Rows holding a value the format cannot carry."""
+def is_unwritable(df: DataFrame) -> Column:
+    """True for rows holding a value the format cannot carry."""
     bad = F.lit(False)
     for name in df.columns:
         text = F.col(name).cast("string")
         bad = bad | F.coalesce(text.rlike("[\u0001\n\r]") | (text == NULL_TEXT), F.lit(False))
-    return df.where(bad)
+    return bad
 
 
-def write_delimited(df: DataFrame, path: str) -> None:
-    """Write rows as a folder of delimited text; refuse values the format cannot carry.
+def write_delimited(df: DataFrame, path: str, set_apart: str | None = None) -> None:
+    """Write rows as a folder of delimited text.
 
-    The check is one filtered scan that stops at the first offending row.
+    Rows that the format cannot carry are written whole, as Parquet, to ``set_apart``.
+    Without that folder, one such row refuses the write; the check stops at the first.
     """
-    if unwritable_rows(df).limit(1).count() > 0:
+    bad = is_unwritable(df)
+    if set_apart:
+        df.where(bad).write.mode("overwrite").parquet(set_apart)
+        df = df.where(~bad)
+    elif not df.where(bad).isEmpty():
         raise UnwritableValueError(
             "a value holds U+0001, a line break, or equals \\N; the delimited format cannot carry it"
         )

@@ -1,6 +1,7 @@
 import contextlib
 import io
 import os
+from collections import Counter
 
 import pytest
 from oracle import assert_same
@@ -212,13 +213,25 @@ def test_csv_ingest_infers_types_and_names_a_view(spark, tmp_path):
     assert spark.sql("SELECT count(*) FROM small_feed").first()[0] == 2
 
 
-def test_text_roundtrip_job_refuses_whole_feed_it_cannot_carry(spark, data_root):
-    import os as _os
-
-    # the sf0.1 feed holds line breaks and the literal \N in summaries
-    sf1 = _os.path.join(data_root, "sf0.1")
-    out = incident_jobs.incident_text_roundtrip(spark, sf1)
-    assert out.count() == 0 and out.columns == INCIDENT_COLUMNS
+def test_text_roundtrip_sets_apart_what_the_format_cannot_carry(spark, data_root, tmp_path):
+    """At this size the feed holds line breaks and the literal ``\\N`` in summaries."""
+    feed = incident_jobs.incidents(spark, f"{data_root}/sf0.1")
+    back = Counter(incident_jobs.incident_text_roundtrip(spark, f"{data_root}/sf0.1", str(tmp_path)).collect())
+    apart = Counter(spark.read.parquet(f"{tmp_path}/set-apart").select(INCIDENT_COLUMNS).collect())
+    assert apart and all(any(v == "\\N" or set(str(v)) & set("\1\n\r") for v in row) for row in apart)
+    assert not any(v == "\\N" or set(str(v)) & set("\1\n\r") for row in back for v in row)
+    assert back + apart == Counter(feed.collect())
+
+
+def test_loads_and_exports_replace_what_the_last_run_left(spark, data_root, tmp_path):
+    table = f"{job_database(spark)}.incidents_replaced"
+    for folder in ("sf0.01", "sf0.001"):
+        incident_jobs.incident_table_load(spark, f"{data_root}/{folder}", table)
+        exported = [job(spark, f"{data_root}/{folder}", str(tmp_path)) for job in (incident_jobs.unencrypted_breaches_export, incident_jobs.most_targeted_sectors_export)]
+    assert spark.table(table).count() == incident_jobs.incidents(spark, f"{data_root}/sf0.001").count()
+    assert incident_jobs.most_targeted_sectors(spark, f"table:{table}").collect() == exported[1].collect()
+    for rows, name in zip(exported, ("unencrypted-breaches", "most-targeted-sectors")):
+        assert export.read_export(spark, f"{tmp_path}/{name}", rows.schema).collect() == rows.collect()
 
 
 def test_partition_column_name_ignores_case(spark, sf001):

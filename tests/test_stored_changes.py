@@ -10,6 +10,7 @@ from breachlake.operators import accounts as acct
 from breachlake.operators import incident_files, logins, summaries
 from breachlake.operators.history import account_history
 from breachlake.plans import account_jobs, incident_jobs
+from breachlake.schema import INCIDENT_COLUMNS
 
 REQUESTS = ("signups", "renames", "resets", "deletes")
 
@@ -60,6 +61,8 @@ def test_new_reports_match_sql(spark, request, folder):
     assert_same(incident_jobs.breach_condition_patterns(spark, data_dir), data_dir, summaries.BREACH_CONDITION_PATTERNS_SQL)
     assert_same(account_jobs.credential_stuffing_takeovers(spark, data_dir), data_dir, logins.CREDENTIAL_STUFFING_TAKEOVERS_SQL)
     assert_same(incident_jobs.incident_files_merge(spark, data_dir), data_dir, incident_files.INCIDENT_FILES_MERGE_SQL)
+    assert_same(incident_jobs.sector_counts_from_changes(spark, data_dir), data_dir, incident_files.SECTOR_COUNTS_FROM_CHANGES_SQL)
+    assert_same(incident_jobs.incident_knowledge_as_of(spark, data_dir), data_dir, incident_files.INCIDENT_KNOWLEDGE_AS_OF_SQL)
 
 
 def test_files_may_arrive_in_any_order_and_twice(spark, sf001, tmp_path):
@@ -72,3 +75,34 @@ def test_files_may_arrive_in_any_order_and_twice(spark, sf001, tmp_path):
     years = incident_jobs.sector_year_counts(spark, "table:merged_incidents")
     assert years.agg({"incidents": "sum"}).first()[0] == merged.count() > 0
     spark.sql("DROP VIEW merged_incidents")
+
+
+def test_sector_counts_follow_the_files(spark, sf001, tmp_path):
+    """Files come in another order than they were sent, one part twice, and each run sees only what is new."""
+    files = spark.read.parquet(f"{sf001}/incident_files.parquet")
+    for k, part in enumerate(("file_number % 3 = 2", "file_number % 3 = 0", "file_number % 3 = 2", "file_number % 3 = 1")):
+        files.where(part).write.parquet(f"{tmp_path}/arrived-{k}/incident_files.parquet")
+        counts = incident_jobs.sector_counts_from_changes(spark, f"{tmp_path}/arrived-{k}", str(tmp_path / "state"), "live_counts")
+    assert_same(counts, sf001, incident_files.SECTOR_COUNTS_FROM_CHANGES_SQL)
+    assert_same(spark.table("live_counts"), sf001, incident_files.SECTOR_COUNTS_FROM_CHANGES_SQL)
+    again = spark.read.parquet(f"{tmp_path}/state/incident-marks").where("epoch = 2")
+    assert again.count() == 0  # the part that came twice changed nothing
+    spark.sql("DROP VIEW live_counts")
+
+
+def test_knowledge_grows_with_the_arrivals(spark, sf001, tmp_path):
+    files = spark.read.parquet(f"{sf001}/incident_files.parquet")
+    ids = sorted(r.arrival_id for r in files.select("arrival_id").collect())
+    cuts = [ids[len(ids) * k // 4] for k in range(4)] + [ids[-1] + 1]
+    arrivals = [(cuts[0], cuts[1]), (cuts[1], cuts[2]), (cuts[0], cuts[2]), (cuts[2], cuts[4])]
+    for k, (first, end) in enumerate(arrivals):
+        files.where(f"arrival_id >= {first} and arrival_id < {end}").write.parquet(f"{tmp_path}/arrived-{k}/incident_files.parquet")
+        versions = incident_jobs.incident_knowledge_as_of(spark, f"{tmp_path}/arrived-{k}", str(tmp_path / "state"), "known_incidents")
+    assert_same(versions, sf001, incident_files.INCIDENT_KNOWLEDGE_AS_OF_SQL)
+    # The table as known at any arrival is the merge of what had arrived.
+    shown = ["incident_id", "file_number", *INCIDENT_COLUMNS]
+    for moment in cuts[1:4]:
+        then = spark.table("known_incidents").where(f"from_arrival_id <= {moment} and (to_arrival_id is null or to_arrival_id > {moment})").select(shown)
+        merged = incident_files.newest_rows(incident_files.conform_files(files.where(f"arrival_id <= {moment}"))).where("withdrawn is not true").select(shown)
+        assert Counter(then.collect()) == Counter(merged.collect())
+    spark.sql("DROP VIEW known_incidents")
