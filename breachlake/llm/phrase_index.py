@@ -26,7 +26,9 @@ from breachlake.session import materialize
 CHARS_PER_PASS = 8_000_000
 
 #: Bytes of text per shard of the index.
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 20
+#: Places that are looked at together in a shard.
+PLACES_AT_ONCE = 1 << 19
 
 SHARDS = "doc_ids array<long>, row_files array<long>, row_indexes array<long>, doc_ends binary, terms binary, term_ends binary, positions binary"
 
@@ -130,6 +132,11 @@ class Shard:
         rarest_first = np.argsort(np.diff(self.ends)[terms], axis=1, kind="stable")
         rarest = terms[np.arange(len(terms)), rarest_first[:, 0]] if len(terms) else none
         counts = self.ends[rarest + 1] - self.ends[rarest]
+        cuts = np.flatnonzero(np.diff(np.cumsum(counts) // PLACES_AT_ONCE)) + 1
+        blocks = zip(*(np.split(x, cuts) for x in (which, terms, rarest_first, rarest, counts)))
+        return tuple(np.concatenate(x) for x in zip(*(self._find(*block, length, near) for block in blocks)))
+
+    def _find(self, which: np.ndarray, terms: np.ndarray, rarest_first: np.ndarray, rarest: np.ndarray, counts: np.ndarray, length: int, near: int):
         row = np.repeat(np.arange(len(terms)), counts)
         step = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
         anchor = self.positions[self.ends[rarest][row] + step]
@@ -150,6 +157,57 @@ class Shard:
         return which[row[found]], np.where(exact, start, anchor)[found], exact[found]
 
 
+def in_passes(items: DataFrame) -> list[DataFrame]:
+    """``items(item_id, text)`` with a text, in blocks of about ``CHARS_PER_PASS`` characters."""
+    items = items.select("item_id", "text").where("text is not null")
+    passes = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // CHARS_PER_PASS + 1
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == turn) for turn in range(passes)]
+
+
+def telling_items(index: DataFrame, items: DataFrame, chance: float) -> DataFrame:
+    """The ``items`` whose terms would stand in a row by chance at fewer than one in ``1 / chance`` places.
+
+    The chance is the product of the terms' shares of all terms in the index. So it follows from the item and how common
+    its words are, not from the size of the index or from how many documents hold the item.
+    """
+
+    def count(vocabulary: np.ndarray):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = np.zeros(len(vocabulary) + 1, np.int64)
+            for batch in batches:
+                for terms, ends in zip(*(c.to_pylist() for c in batch.columns)):
+                    terms, counts = np.frombuffer(terms, U64), np.diff(np.frombuffer(ends, np.int32), prepend=0)
+                    if len(terms):
+                        at = np.minimum(np.searchsorted(terms, vocabulary), len(terms) - 1)
+                        totals += np.append(np.where(terms[at] == vocabulary, counts[at], 0), counts.sum())
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(totals))), pa.array(totals)], ["term", "count"])
+
+        return run
+
+    def keep(vocabulary: np.ndarray, shares: np.ndarray):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                told = np.zeros(len(batch), bool)
+                for texts in text_chunks(batch.column("text")):
+                    words = hash_words(texts, PLAIN_WORDS)
+                    logs = np.concatenate(([0.0], np.cumsum(shares[np.searchsorted(vocabulary, words.hashes)])))
+                    told[texts.first : texts.first + texts.count] = logs[words.offsets[1:]] - logs[words.offsets[:-1]] < np.log(chance)
+                yield batch.filter(pa.array(told))
+
+        return run
+
+    found = items.select("item_id", "text").limit(0)
+    for block in in_passes(items):
+        texts = block.select("text").toArrow().column("text").combine_chunks()
+        vocabulary = np.unique(np.concatenate([np.zeros(0, U64), *(hash_words(t, PLAIN_WORDS).hashes for t in text_chunks(texts))]))
+        counts = np.zeros(len(vocabulary) + 1, np.int64)
+        for term, total in index.select("terms", "term_ends").mapInArrow(count(vocabulary), "term long, count long").groupBy("term").agg(F.sum("count")).collect():
+            counts[term] = total
+        shares = np.log(np.maximum(counts[:-1], 1) / max(1, counts[-1]))
+        found = found.union(block.mapInArrow(keep(vocabulary, shares), block.schema))
+    return found
+
+
 def search(index: DataFrame, items: DataFrame, window: int = 10, near: int = 0) -> DataFrame:
     """Every place of the index where a run of ``window`` terms of a test item stands.
 
@@ -160,9 +218,6 @@ def search(index: DataFrame, items: DataFrame, window: int = 10, near: int = 0)
     ``near`` terms of its rarest one, which ``first`` and ``last`` name. Items without
     terms match nothing.
     """
-    items = items.select("item_id", "text").where("text is not null")
-    characters = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    passes = characters // CHARS_PER_PASS + 1
 
     def finder(phrases: list[Phrases], names: pa.Array):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,8 +247,8 @@ def search(index: DataFrame, items: DataFrame, window: int = 10, near: int = 0)
         return run
 
     found = []
-    for turn in range(passes):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == turn).toArrow()
+    for block in in_passes(items):
+        block = block.toArrow()
         names = block.column("item_id").cast(pa.int64()).combine_chunks()
         shards = index.select("shard", "doc_ends", "terms", "term_ends", "positions")
         found.append(shards.mapInArrow(finder(phrases_of(block, window), names), "shard long, place long, item_id long, first long, last long, exact boolean"))
@@ -203,14 +258,18 @@ def search(index: DataFrame, items: DataFrame, window: int = 10, near: int = 0)
     return spans
 
 
-def contamination(documents: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
+def contamination(documents: DataFrame, items: DataFrame, window: int = 10, short_chance: float | None = None) -> DataFrame:
     """How much of each document stands in a test item, word by word.
 
     Returns a row per document: its row key, ``doc_id``, ``n_words``, ``n_hit`` (words inside a run of
     ``window`` words of some item), ``item_ids`` (the items found, sorted as text) and
-    ``contaminated``. Documents without words are never contaminated.
+    ``contaminated``. Documents without words are never contaminated. With ``short_chance``,
+    items of fewer words than a run count only if they are among the ``telling_items``.
     """
     index = build_index(documents)
+    if short_chance is not None:
+        is_short = F.regexp_count("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+")) < window
+        items = items.where(~is_short).select("item_id", "text").union(telling_items(index, items.where(is_short), short_chance))
     document = ["shard", "place"]
     before = Window.partitionBy(*document).orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
     covered = F.greatest(F.lit(0), F.col("last") - F.greatest(F.col("first") - 1, F.coalesce(F.max("last").over(before), F.lit(-1))))

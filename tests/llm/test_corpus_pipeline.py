@@ -65,3 +65,17 @@ def test_short_benchmark_items_drop_no_common_text(spark, stored):
     data = stored(documents=(common + leaked + answer, DOCUMENTS), benchmark=(items, "item_id long, text string"))
     kept = corpus_pipeline.drop_benchmark_text(spark, spark.read.parquet(f"{data}/documents.parquet"), data)
     assert sorted(r.doc_id for r in kept.collect()) == [r[0] for r in clean]
+
+
+def test_leaked_short_items_go_however_many_documents_hold_them(spark, stored):
+    """Invented texts. Whether a short item counts follows from its words, so a corpus of twice the size gives the same verdicts."""
+    clean, _, _, _, _, _, passage, _ = made_up_tables()
+    question = "which old river town built its third stone bridge"
+    leaked = [(1000 + i, f"{clean[i][1]} {question} {i}", "en", "a", 1) for i in range(50)]
+    items = [(1, question), (2, "Yes"), (3, passage)]
+    common = [(i, text + " yes", *rest) for i, text, *rest in clean]
+    for copies in (1, 2):
+        rows = [(i + 10_000 * k, *rest) for k in range(copies) for i, *rest in common + leaked]
+        data = stored(documents=(rows, DOCUMENTS), benchmark=(items, "item_id long, text string"))
+        kept = corpus_pipeline.drop_benchmark_text(spark, spark.read.parquet(f"{data}/documents.parquet"), data)
+        assert sorted(r.doc_id % 10_000 for r in kept.collect()) == sorted([r[0] for r in clean] * copies)

@@ -55,6 +55,7 @@ def made_up_tables():
 def test_overlap_is_that_of_a_plain_scan(spark, stored, monkeypatch, passes):
     documents, items = made_up_tables()
     monkeypatch.setattr(phrase_index, "CHARS_PER_PASS", sum(len(t or "") for _, t, _ in items) // passes + (passes == 1) * 99)
+    monkeypatch.setattr(phrase_index, "PLACES_AT_ONCE", 1 << 19 if passes == 1 else 40)
     data = stored(documents=(documents, DOCUMENTS), benchmark=(items, ITEMS))
     assert sorted(map(tuple, phrase_index.benchmark_overlap(spark, data).collect()), key=str) == brute_force(documents, items)
 
