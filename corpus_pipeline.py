@@ -15,10 +15,8 @@ from breachlake.llm.quality_network import quality_score
 from breachlake.llm.tables import ROW_FILE, ROW_INDEX, read_table, stored_rows, with_row_key
 from breachlake.session import materialize
 
-#: Benchmark items of fewer words may stand in a text by chance.
-TELLING_WORDS = 10
-#: Such an item still tells if so few documents hold it, and no more than one in a thousand.
-MOST_HOLDERS = 10
+#: A benchmark item of fewer than ten words tells of a leak if its words stand in a row by chance at less than so many places.
+CHANCE = 1e-15
 
 
 def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
@@ -38,19 +36,13 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten words in a row of ``benchmark``, or all of a shorter item that few others hold.
+    """Drop the documents that hold ten words in a row of ``benchmark``, or all of a shorter item that is no common phrase.
 
     An item like "Yes" stands in many clean documents, and these are kept.
     """
     docs = stored_rows(docs)
-    n_words = F.regexp_count("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"))
-    # Only short items are told apart; all others are item 0.
-    items = read_table(spark, sf_dir, "benchmark").select(F.when(n_words >= TELLING_WORDS, 0).otherwise(F.xxhash64("text")).alias("item_id"), "text")
-    found = phrase_index.contamination(docs, items, TELLING_WORDS).where("contaminated")
-    found = materialize(found.select(ROW_FILE, ROW_INDEX, F.explode("item_ids").alias("item_id")), "benchmark-items")
-    most = max(1, min(MOST_HOLDERS, docs.count() // 1000))
-    common = found.where("item_id <> '0'").groupBy("item_id").count().where(F.col("count") > most)
-    return _without(docs, found.join(F.broadcast(common), "item_id", "left_anti"))
+    found = phrase_index.contamination(docs, read_table(spark, sf_dir, "benchmark"), 10, short_chance=CHANCE)
+    return _without(docs, found.where("contaminated"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
