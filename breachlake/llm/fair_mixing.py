@@ -2,8 +2,8 @@
 
 Every source queues its documents in shuffled order, again and again as often as it may
 repeat them. A document's virtual finish time is the number of words its source has
-queued up to it, divided by the source's target. Serving all queues in the order of that
-time keeps the sources in the wanted proportion at every point of the mix, and the mix
+queued up to it, divided by the source's target. All queues are served in the order of that
+time, which keeps the sources in the wanted proportion at every point of the mix, and the mix
 ends where the total budget is spent.
 """
 
@@ -18,6 +18,8 @@ from breachlake.llm.tables import ROW_FILE, ROW_INDEX, read_table, stored_rows,
 from breachlake.session import materialize
 
 SOURCE = ["no_source", "source"]
+#: Parts into which every doubling of the time is cut to add up what was served before a document.
+TIME_PARTS = 4096
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = (1,), budget: float = 1.0, repeats: int = 1) -> DataFrame:
@@ -27,6 +29,8 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (1,), budget: fl
     target exceeds ``repeats`` times the source's size; what it would have had beyond
     that goes to the others by weight. Returns ``source_size`` and ``target`` per source.
     """
+    if min(weights) <= 0:
+        raise ValueError("weights must be above 0; leave out the documents of unwanted sources")
     sources = sizes.groupBy(*SOURCE).agg(F.sum("size").alias("source_size"))
     order = Window.orderBy(*SOURCE)
     turn = (F.row_number().over(order) - 1) % len(weights)
@@ -50,9 +54,8 @@ def service_order(documents: DataFrame, weights: Sequence[float] = (1,), budget:
     ``documents`` needs ``doc_id``, ``text`` and ``source``. Returns a row per document and
     round: the document's key (see ``with_row_key``), ``doc_id``, ``size`` (words between
     white space; 0 for a null text), ``source_size``, ``target``, ``round``,
-    ``finish_time`` and ``taken``. The targets add up to the budget, so it is spent at
-    time 1, when every source has been served its target; a document that crosses that
-    end is taken if more than half of it lies before. The shuffled order depends on ids
+    ``finish_time`` and ``taken``. Documents are taken in the order of their finish times until
+    the next one would exceed the budget, which is the sum of all targets. The shuffled order depends on ids
     and texts alone, so reruns agree. Documents without a source form one of their own.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
@@ -66,15 +69,27 @@ def service_order(documents: DataFrame, weights: Sequence[float] = (1,), budget:
     earlier_parts = Window.partitionBy(*SOURCE).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = sizes.groupBy(*SOURCE, "part").agg(F.sum("size").alias("part_size"))
     parts = parts.select(*SOURCE, "part", F.coalesce(F.sum("part_size").over(earlier_parts), F.lit(0)).alias("earlier"))
-    parts = parts.join(source_targets(sizes, weights, budget, repeats), SOURCE)
+    targets = source_targets(sizes, weights, budget, repeats)
+    parts = parts.join(targets, SOURCE)
     same_part = Window.partitionBy(*SOURCE, "part").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     queue = sizes.join(parts, [*SOURCE, "part"]).withColumn("ahead", F.col("earlier") + F.coalesce(F.sum("size").over(same_part), F.lit(0)))
     rounds = queue.withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
-    finish = F.col("round") * F.col("source_size") + F.col("ahead") + F.col("size")
-    return rounds.select(
-        ROW_FILE, ROW_INDEX, "doc_id", "size", "source_size", "target", "round",
-        F.coalesce(F.try_divide(finish, "target"), F.lit(0.0)).alias("finish_time"), (finish - F.col("size") / 2 <= F.col("target")).alias("taken"),
+    finish = F.try_divide(F.col("round") * F.col("source_size") + F.col("ahead") + F.col("size"), "target")
+    # Sources without words have no target; their documents cost nothing and are spread evenly.
+    part_of_time = F.coalesce(F.floor(F.log2(finish + 1) * TIME_PARTS), -1 - F.pmod("place", F.lit(TIME_PARTS)))
+    served = rounds.select(
+        ROW_FILE, ROW_INDEX, "doc_id", "size", "source_size", "target", "round", "place",
+        F.coalesce(finish, F.lit(0.0)).alias("finish_time"), part_of_time.alias("time_part"),
     )
+    served = materialize(served, "served")
+    # The same for the whole mix: first the earlier parts of the time, of which there is a fixed number at most.
+    earlier_times = Window.orderBy("time_part").rowsBetween(Window.unboundedPreceding, -1)
+    times = served.groupBy("time_part").agg(F.sum("size").alias("served"))
+    times = times.select("time_part", F.coalesce(F.sum("served").over(earlier_times), F.lit(0)).alias("served_earlier"))
+    same_time = Window.partitionBy("time_part").orderBy("finish_time", "place", "doc_id", "round", "size").rowsBetween(Window.unboundedPreceding, 0)
+    total = (targets.agg(F.sum("target")).first()[0] or 0.0) * (1 + 1e-12)
+    served = served.join(times, "time_part").withColumn("taken", F.col("served_earlier") + F.sum("size").over(same_time) <= total)
+    return served.drop("time_part", "place", "served_earlier")
 
 
 def mix(documents: DataFrame, weights: Sequence[float] = (1,), budget: float = 1.0, repeats: int = 1) -> DataFrame:

@@ -13,11 +13,13 @@ Everything is built from Spark's own functions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from breachlake.llm.tables import read_table
+from breachlake.session import materialize
 
 #: Secrets known by their form: kind, pattern, the group whose length counts, and its least length.
 FORMS = (
@@ -40,20 +42,43 @@ MOST_DEVIATION = 3.5
 STEPS = 20
 
 
+def _given(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with the value computed once, however often and wherever it is used."""
+    return F.transform(F.array(value), then)[0]
+
+
+def _running(values: Column, join: Callable[[Column, Column], Column], zero: int) -> Column:
+    """The running totals of an array of whole numbers, such as sums or maxima.
+
+    Adding to an array copies it, so the array is worked through in blocks of about the
+    square root of its length, each from the total of those before it.
+    """
+
+    def totals(block: Column, before: Column) -> Column:
+        grown = F.aggregate(block, F.array(before), lambda done, x: F.concat(done, F.array(join(F.element_at(done, -1), x))))
+        return F.slice(grown, F.lit(2), F.size(block))
+
+    def in_blocks(values: Column) -> Column:
+        length = F.ceil(F.sqrt(F.size(values))).cast("int")
+        blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / length).cast("int")), lambda k: F.slice(values, k * length + 1, length))
+        before = lambda blocks: F.concat(F.array(F.lit(zero)), totals(F.transform(blocks, lambda b: F.aggregate(b, F.lit(zero), lambda done, x: join(done, x))), F.lit(zero)))
+        return _given(blocks, lambda blocks: F.flatten(F.zip_with(blocks, F.slice(before(blocks), F.lit(1), F.size(blocks)), totals)))
+
+    return _given(values, lambda values: F.when(F.size(values) > 0, in_blocks(values)).otherwise(values))
+
+
 def _matches(text: Column, pattern: str, group: int = 0) -> Column:
     """All matches of a pattern with their places: ``array<struct<start, end, found>>``, ends exclusive."""
     whole, part = (F.regexp_extract_all(text, F.lit(pattern), F.lit(g)) for g in (0, group))
-    between = F.split(text, pattern, -1)
-    steps = F.arrays_zip(F.slice(between, 1, F.size(whole)).alias("gap"), whole.alias("whole"), part.alias("part"))
+    steps = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("whole"), part.alias("part"))
 
-    def step(done: Column, at: Column) -> Column:
-        start = done["at"] + F.length(at["gap"])
-        end = start + F.length(at["whole"])
-        return F.struct(end.alias("at"), F.concat(done["found"], F.array(F.struct(start.alias("start"), end.alias("end"), at["part"].alias("found")))).alias("found"))
+    def placed(steps: Column) -> Column:
+        ends = _running(F.transform(steps, lambda s: F.length(s["gap"]) + F.length(s["whole"])), lambda a, b: a + b, 0)
+        return F.zip_with(steps, ends, lambda s, end: F.struct((end - F.length(s["whole"])).alias("start"), end.alias("end"), s["part"].alias("found")))
 
     none = F.array().cast("array<struct<start:int,end:int,found:string>>")
-    walked = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda done: done["found"])
-    return F.when(text.rlike(pattern), walked).otherwise(none)
+    # After the last match comes a gap without one.
+    return F.when(text.rlike(pattern), _given(F.filter(steps, lambda s: s["whole"].isNotNull()), placed)).otherwise(none)
 
 
 def known_spans(text: Column) -> Column:
@@ -127,55 +152,79 @@ def tested_strings(text: Column) -> Column:
     return F.transform(_matches(text, LONG_STRING), test)
 
 
-def discovery_bounds(documents: DataFrame, false_share: float = 0.01) -> dict[int, float]:
+def discovery_bounds(tested: DataFrame, false_share: float = 0.01) -> dict[int, float]:
     """For each length class the least surprise at which a string counts as random.
 
-    This is the Benjamini-Hochberg rule over every long string of ``documents(text)``: of
+    This is the Benjamini-Hochberg rule over all ``tested`` strings of all texts: of
     the strings beyond the bound, at most ``false_share`` are expected to be ordinary. Only
     counts by class and step are gathered, and one number per class comes to the driver.
     """
-    tested = documents.select(F.explode(tested_strings(F.coalesce("text", F.lit("")))).alias("t")).select("t.class", F.floor(F.col("t.surprise") * STEPS).alias("step"))
-    counts = tested.groupBy("class", "step").count()
+    strings = tested.select(F.explode("tested").alias("t")).select("t.class", F.floor(F.col("t.surprise") * STEPS).alias("step"))
+    counts = strings.groupBy("class", "step").count()
     beyond = F.sum("count").over(Window.partitionBy("class").orderBy(F.desc("step")))
     everything = F.sum("count").over(Window.partitionBy("class"))
     kept = counts.withColumn("share", beyond / everything).where((F.col("step") > 0) & (F.exp(-F.col("step") / STEPS) <= false_share * F.col("share")))
     return {r["class"]: r["step"] / STEPS for r in kept.groupBy("class").agg(F.min("step").alias("step")).collect()}
 
 
-def scan(documents: DataFrame, false_share: float = 0.01) -> DataFrame:
+def _with_untouched(known: Column, found: Column) -> Column:
+    """``known`` spans together with those ``found`` that touch none of them, in order."""
+
+    def merged(spans: Column) -> Column:
+        is_known = lambda s: s["kind"] < KINDS.index("random")
+        reached = _running(F.transform(spans, lambda s: F.when(is_known(s), s["end"]).otherwise(0)), F.greatest, 0)
+        most = (1 << 31) - 1
+        following = F.reverse(_running(F.reverse(F.transform(spans, lambda s: F.when(is_known(s), s["start"]).otherwise(most))), F.least, most))
+        return _given(
+            F.arrays_zip(reached.alias("reached"), following.alias("following")),
+            lambda around: F.filter(spans, lambda s, k: is_known(s) | ((F.get(around, k)["reached"] <= s["start"]) & (F.get(around, k)["following"] >= s["end"]))),
+        )
+
+    return F.when(F.size(found) > 0, _given(F.array_sort(F.concat(known, found)), merged)).otherwise(known)
+
+
+def scan(documents: DataFrame, false_share: float = 0.01, columns: list[str] | None = None) -> DataFrame:
     """Add the secrets of every whole text to ``documents``, as ``known_spans`` and ``spans``.
 
     Both are ``array<struct<start, kind, end>>`` in order: places in code points, ends
     exclusive, and ``kind`` as a place in ``KINDS``. ``spans`` has the known forms and the
-    random strings that touch none of them. A null text has no secrets.
+    random strings that touch none of them. A null text has no secrets. Columns of the
+    documents with these names are replaced. The texts are read once; what is
+    found is stored in the shared work folder with the ``columns`` to return (default: all).
     """
-    bounds = discovery_bounds(documents, false_share)
     text = F.coalesce("text", F.lit(""))
-    scanned = documents.withColumn("known_spans", known_spans(text))
+    kept = [c for c in columns or documents.columns if c not in ("known_spans", "spans", "tested")]
+    stored = materialize(documents.select(*kept, known_spans(text).alias("known_spans"), tested_strings(text).alias("tested")), "secrets")
+    bounds = discovery_bounds(stored, false_share)
     if not bounds:
-        return scanned.withColumn("spans", F.col("known_spans"))
+        return stored.withColumn("spans", F.col("known_spans")).drop("tested")
     bound = F.create_map(*(F.lit(x) for pair in bounds.items() for x in pair))
+    surprising = F.filter("tested", lambda t: t["surprise"] >= F.coalesce(F.try_element_at(bound, t["class"]), F.lit(math.inf)))
+    found = F.transform(surprising, lambda t: F.struct(t["start"].alias("start"), F.lit(KINDS.index("random")).alias("kind"), t["end"].alias("end")))
+    return stored.withColumn("spans", _with_untouched(F.col("known_spans"), found)).drop("tested")
 
-    def is_new(t: Column) -> Column:
-        return (t["surprise"] >= F.coalesce(F.try_element_at(bound, t["class"]), F.lit(math.inf))) & ~F.exists(
-            "known_spans", lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"])
-        )
 
-    found = F.transform(F.filter(tested_strings(text), is_new), lambda t: F.struct(t["start"].alias("start"), F.lit(KINDS.index("random")).alias("kind"), t["end"].alias("end")))
-    return scanned.withColumn("spans", F.array_sort(F.concat("known_spans", found)))
+#: Characters that a text is cut into before pieces are taken out, since a place in a text is found by counting from its start.
+PIECE = 1024
 
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """The text with every span replaced by ``mark``; spans that overlap get one mark."""
+    """The text with every span replaced by ``mark``; spans, in order, that overlap get one mark."""
+
+    def piece(pieces: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / PIECE).cast("int")
+        around = F.array_join(F.slice(pieces, first + 1, F.floor(end / PIECE).cast("int") - first + 1), "")
+        return F.substring(around, start - first * PIECE + 1, end - start)
 
-    def step(done: Column, span: Column) -> Column:
-        before = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        new = span["start"] >= done["at"]
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.when(new, F.concat(done["text"], before, F.lit(mark))).otherwise(done["text"]).alias("text"))
+    def cleaned(pieces: Column) -> Column:
+        ends = _running(F.transform(spans, lambda s: s["end"]), F.greatest, 0)
+        # The text from the end of one secret to the start of the next, and from the last one to the end of the text.
+        starts = F.concat(F.transform(spans, lambda s: s["start"]), F.array(F.length(text)))
+        gaps = F.zip_with(F.concat(F.array(F.lit(0)), ends), starts, lambda a, b: F.struct(a.alias("from"), b.alias("to")))
+        open_gaps = F.filter(gaps, lambda g, k: (g["from"] <= g["to"]))
+        return F.array_join(F.transform(open_gaps, lambda g: piece(pieces, g["from"], g["to"])), mark)
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    cleaned = F.aggregate(spans, start, step, lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, cleaned).otherwise(text)
+    return F.when(F.size(spans) > 0, _given(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0)), cleaned)).otherwise(text)
 
 
 def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,7 +234,7 @@ def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(name, s["kind"]), s["start"], s["end"])), ",")
 
-    found = scan(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    found = scan(read_table(spark, data_dir, "documents"), columns=["doc_id"])
 
     def counted(kind: str) -> Column:
         return F.size(F.filter("known_spans", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")

@@ -2,6 +2,8 @@ import random
 import re
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from breachlake.llm import fair_mixing
 
 SCHEMA = "doc_id long, text string, source string, target string, size int, part int"
@@ -52,6 +54,30 @@ def test_every_source_comes_near_its_target(spark, stored):
         assert abs(taken[name] - target[name]) <= 61, name
 
 
+def test_served_until_the_budget_is_spent(spark, stored):
+    """One queue per source, one document after the other, as a plain loop does it."""
+    documents = spark.read.parquet(f"{stored(documents=(made_up_rows(), SCHEMA))}/documents.parquet").where("doc_id is not null").dropDuplicates(["doc_id"])
+    rows = [(r.doc_id, r.text, r.source) for r in documents.collect()]
+    size, target = expected_targets(rows, (3, 1, 2), 1.2, 2)
+    place = {r.doc_id: r.place for r in documents.select("doc_id", F.xxhash64("doc_id", "text").alias("place")).collect()}
+    served = []
+    for source in size:
+        at = 0
+        queue = sorted((r for r in rows if r[2] == source), key=lambda r: (place[r[0]] >> 52, place[r[0]]))
+        for turn in range(2):
+            for doc_id, text, _ in queue:
+                words = len((text or "").split())
+                at += words
+                served.append((at / target[source] if target[source] else 0.0, place[doc_id], turn, doc_id, words))
+    taken, spent = set(), 0
+    for _, _, turn, doc_id, words in sorted(served):
+        spent += words
+        if words and spent <= sum(target.values()):
+            taken.add((doc_id, turn))
+    found = fair_mixing.service_order(documents, (3, 1, 2), 1.2, 2).where("taken and size > 0").collect()
+    assert {(r.doc_id, r["round"]) for r in found} == taken and len(taken) > 300
+
+
 def test_mix_is_in_order_and_keeps_the_proportions(spark, stored):
     data = stored(documents=(made_up_rows(), SCHEMA))
     documents = spark.read.parquet(f"{data}/documents.parquet")
