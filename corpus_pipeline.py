@@ -47,10 +47,11 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark; ``n_chars`` follows."""
-    scanned = secret_scan.scan(docs)
-    masked = scanned.withColumn("text", F.when(F.size("spans") > 0, secret_scan.redact(F.col("text"), F.col("spans"))).otherwise(F.col("text")))
+    row = docs.select(F.struct("*").alias("document"), "text")
+    scanned = secret_scan.scan(row, columns=["document"]).select("document.*", F.col("spans").alias("_secrets"))
+    masked = scanned.withColumn("text", secret_scan.redact(F.col("text"), F.col("_secrets")))
     if "n_chars" in docs.columns:
-        masked = masked.withColumn("n_chars", F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
+        masked = masked.withColumn("n_chars", F.when(F.size("_secrets") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
     return masked.select(docs.columns)
 
 
