@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -59,113 +58,158 @@ BLOCKS_THAT_END_P = frozenset(
 )
 
 
+#: Elements that a stray end tag of a paragraph, a list item or a table cell does not close.
+BARRIERS = frozenset("article main body table".split())
+#: Parts of a list, where text that is all links is a menu.
+LIST_PARTS = frozenset("li ul ol menu td".split())
+
+
 class Piece(NamedTuple):
-    """A block of text with its tag path: (tag with names, number of the element) from the root down."""
+    """A block of text, the number of the element that holds it, and the share of it that is links."""
 
-    path: tuple[str, ...]
-    elements: tuple[int, ...]
+    element: int
     text: str
     link_share: float
-    marks: tuple[int, ...]
 
 
-def pieces_of(page: str, framed: set[int], articles: list[tuple[int, ...]]) -> Iterator[Piece]:
-    """The blocks of text of a page in order, without those in parts that never hold an article.
+class Page:
+    """The elements of a page and its blocks of text, without those in parts that never hold an article.
 
-    ``marks`` has the numbers of the forms and of the elements around a piece whose names
-    mark them as not being the article. The elements around a part of the page's frame are
-    added to ``framed``, and the marks around each article element to ``articles``.
+    Elements are numbered from the root, 0, in the order in which they begin, and each knows
+    only its parent, so deep nesting costs no more than its tags. A mark is a form, or an element whose
+    names mark it as not being the article.
     """
-    stack: list[tuple[str, str, int, bool, tuple[int, ...]]] = [("", "", 0, False, ())]  # tag, tag with names, number, outside, marks
-    block: list[str] = []
-    linked = in_link = number = at = 0
-
-    def ended() -> Iterator[Piece]:
-        nonlocal linked
-        text = " ".join(html.unescape("".join(block)).split())
-        if text:
-            yield Piece(tuple(s[1] for s in stack), tuple(s[2] for s in stack), text, min(1.0, linked / len(text)), stack[-1][4])
-        block.clear()
-        linked = 0
-
-    while match := TOKEN.match(page, at):
-        at = match.end()
-        if (text := match["text"]) is not None:
-            if not stack[-1][3]:
-                block.append(text)
-                linked += len(text.strip()) if in_link else 0
-            continue
-        if match["tag"] is None:
-            continue
-        tag, closes = match["tag"].lower(), bool(match["close"])
-        if tag in INLINE:
-            in_link = not closes if tag == "a" else in_link
-            continue
-        if tag == "br":
-            block.append(" ")
-            continue
-        yield from ended()
-        if closes:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == tag:
-                    del stack[depth:]
-                    break
-                if stack[depth][0] in ("article", "main", "body", "table") and tag in ("p", "li", "td", "tr", "th"):
-                    break  # a stray end tag closes nothing further out
-            continue
-        in_link = 0
-        if tag in BLOCKS_THAT_END_P and stack[-1][0] == "p":
-            stack.pop()
-        if tag in CLOSES and stack[-1][0] in CLOSES[tag]:
-            stack.pop()
-        if tag in EMPTY or match["attributes"].endswith("/") and tag not in RAW and "=" not in match["attributes"][-2:]:
-            continue
-        if tag in RAW:  # its content ends at its own end tag, whatever is in it
-            end = re.compile(rf"</{re.escape(tag)}\b[^>]*>?", re.IGNORECASE).search(page, at)
-            at = end.end() if end else len(page)
-            continue
-        names = " ".join(a or b or c for a, b, c in NAMES.findall(match["attributes"])) if "=" in match["attributes"] else ""
-        outside, marks = stack[-1][3] or tag in OUTSIDE, stack[-1][4]
+
+    def __init__(self, page: str):
+        self.tags, self.parents, self.outside = [""], [0], [False]
+        self.paths: list[int] = [0]  # of each element: its tag path with names, as a number
+        self.marks: list[int] = [0]  # of each element: the innermost mark around it, itself included; 0 for none
+        self.mark_depth = {0: 0}
+        self.after_text: set[int] = set()  # marks that begin after a sentence outside of them
+        self.articles: list[int] = []  # the innermost mark around each article element
+        self.framed: set[int] = set()  # elements that hold a part of the page's frame
+        self.pieces: list[Piece] = []
+        self._path_numbers: dict[tuple[int, str], int] = {}
+        self._told = {0: False}  # of each mark: whether a sentence came before, in it or around it
+        self._stack, self._open = [0], {}
+        self._read(page)
+
+    def _end(self, depth: int) -> None:
+        """Close all elements from this depth on."""
+        while len(self._stack) > depth:
+            tag = self.tags[self._stack.pop()]
+            self._open[tag].pop()
+            if tag in BARRIERS:
+                self._open["barrier"].pop()
+
+    def _begin(self, tag: str, names: str) -> None:
+        parent, number = self._stack[-1], len(self.tags)
+        outside = self.outside[parent] or tag in OUTSIDE or tag == "header" and not (self._open.get("article") or self._open.get("main"))
         named = bool(names and OUTSIDE_NAMES.search(names))
-        if tag == "article" and not named and not outside:
-            articles.append(marks)
-        if tag == "header" and not any(s[0] in ("article", "main") for s in stack):
-            outside = True
+        if tag == "article" and not named and not self.outside[parent]:
+            self.articles.append(self.marks[parent])
         if tag in FRAME or names and FRAME_NAMES.search(names):
-            framed.update(s[2] for s in stack)
-        number += 1
+            around = parent
+            while around not in self.framed:
+                self.framed.add(around)
+                around = self.parents[around]
+        mark = self.marks[parent]
         if tag == "form" or named and tag not in ("html", "body", "article", "main"):
-            marks = (*marks, number)
-        stack.append((tag, f"{tag}.{names}" if names else tag, number, outside, marks))
-    yield from ended()
-
-
-def wrappers(pieces: list[Piece], articles: list[tuple[int, ...]]) -> set[int]:
-    """The marked elements that are around the article, so that their marks do not count.
-
-    They hold most of the page's text and the one article element with the fewest marks
+            self.mark_depth[number] = self.mark_depth[mark] + 1
+            self._told[number] = self._told[mark]
+            if self._told[mark]:
+                self.after_text.add(number)
+            mark = number
+        path = (self.paths[parent], f"{tag}.{names}" if names else tag)
+        self.tags.append(tag)
+        self.parents.append(parent)
+        self.outside.append(outside)
+        self.paths.append(self._path_numbers.setdefault(path, len(self._path_numbers) + 1))
+        self.marks.append(mark)
+        self._open.setdefault(tag, []).append(len(self._stack))
+        if tag in BARRIERS:
+            self._open.setdefault("barrier", []).append(len(self._stack))
+        self._stack.append(number)
+
+    def _read(self, page: str) -> None:
+        block: list[str] = []
+        linked = in_link = at = 0
+
+        def ended() -> None:
+            nonlocal linked
+            text = " ".join(html.unescape("".join(block)).split())
+            if text:
+                piece = Piece(self._stack[-1], text, min(1.0, linked / len(text)))
+                self.pieces.append(piece)
+                if piece.link_share < 0.5 and text.rstrip("\"')”’»").endswith((".", "!", "?", "。", "！", "？", "…")):
+                    self._told[self.marks[piece.element]] = True
+            block.clear()
+            linked = 0
+
+        while match := TOKEN.match(page, at):
+            at = match.end()
+            if (text := match["text"]) is not None:
+                if not self.outside[self._stack[-1]]:
+                    block.append(text)
+                    linked += len(text.strip()) if in_link else 0
+                continue
+            if match["tag"] is None:
+                continue
+            tag, closes = match["tag"].lower(), bool(match["close"])
+            if tag in INLINE:
+                in_link = not closes if tag == "a" else in_link
+                continue
+            if tag == "br":
+                block.append(" ")
+                continue
+            ended()
+            if closes:
+                depth = (self._open.get(tag) or [0])[-1]
+                barrier = (self._open.get("barrier") or [0])[-1]
+                if depth and not (tag in ("p", "li", "td", "tr", "th") and barrier > depth):
+                    self._end(depth)
+                continue
+            in_link = 0
+            for group in (tag in BLOCKS_THAT_END_P and ("p",), CLOSES.get(tag)):
+                if group and self.tags[self._stack[-1]] in group:
+                    self._end(len(self._stack) - 1)
+            if tag in EMPTY or match["attributes"].endswith("/") and tag not in RAW and "=" not in match["attributes"][-2:]:
+                continue
+            if tag in RAW:  # its content ends at its own end tag, whatever is in it
+                end = re.compile(rf"</{re.escape(tag)}\b[^>]*>?", re.IGNORECASE).search(page, at)
+                at = end.end() if end else len(page)
+                continue
+            self._begin(tag, " ".join(a or b or c for a, b, c in NAMES.findall(match["attributes"])) if "=" in match["attributes"] else "")
+        ended()
+
+
+def pieces_to_read(page: Page) -> list[Piece]:
+    """The pieces of a page that are in no marked element, but for marked elements around the article.
+
+    These hold most of the page's text and the one article element with the fewest marks
     around it, or nearly all of the text with no sentence before them. Reader comments are
     many, and follow the text that they are about.
     """
-    size: dict[int, float] = {}
-    after_text: set[int] = set()
-    sentences: set[int] = set()  # the innermost marks around the sentences so far; 0 for none
-    total = 0.0
-    for piece in pieces:
-        length = len(piece.text) * (1 - piece.link_share)
-        total += length
-        behind = False
-        for outer, mark in zip((0, *piece.marks), piece.marks):
-            behind = behind or outer in sentences
-            if mark not in size and behind:
-                after_text.add(mark)
-            size[mark] = size.get(mark, 0.0) + length
-        if piece.link_share < 0.5 and piece.text.rstrip("\"')”’»").endswith((".", "!", "?", "。", "！", "？", "…")):
-            sentences.add(piece.marks[-1] if piece.marks else 0)
-    fewest = min(map(len, articles), default=0)
-    first, *others = [a for a in articles if len(a) == fewest] or [()]
-    around = set() if others else set(first)
-    return {m for m, s in size.items() if s > 0.5 * total and m in around or s >= 0.9 * total and m not in after_text}
+    if len(page.mark_depth) == 1:
+        return page.pieces
+    size = dict.fromkeys(page.mark_depth, 0.0)
+    for piece in page.pieces:
+        size[page.marks[piece.element]] += len(piece.text) * (1 - piece.link_share)
+    outer = {mark: page.marks[page.parents[mark]] for mark in size if mark}
+    for mark in sorted(outer, reverse=True):
+        size[outer[mark]] += size[mark]
+    fewest = min((page.mark_depth[mark] for mark in page.articles), default=0)
+    first, *others = [mark for mark in page.articles if page.mark_depth[mark] == fewest] or [0]
+    around = set()
+    while first and not others:
+        around.add(first)
+        first = outer[first]
+    total, open_marks = size[0], {0}
+    for mark in sorted(outer):
+        holds_article = size[mark] > 0.5 * total and mark in around or size[mark] >= 0.9 * total and mark not in page.after_text
+        if holds_article and outer[mark] in open_marks:
+            open_marks.add(mark)
+    return [p for p in page.pieces if page.marks[p.element] in open_marks]
 
 
 def smoothed(values: list[float]) -> list[float]:
@@ -174,57 +218,68 @@ def smoothed(values: list[float]) -> list[float]:
     return [(a + 2 * b + c) / 4 for a, b, c in zip(around, around[1:], around[2:])]
 
 
-def container(chosen: list[Piece], framed: set[int]) -> int:
+def text_within(page: Page, pieces: list[Piece]) -> list[float]:
+    """How much text of these pieces, links left out, each element of the page holds."""
+    held = [0.0] * len(page.tags)
+    for piece in pieces:
+        held[piece.element] += len(piece.text) * (1 - piece.link_share)
+    for element in range(len(held) - 1, 0, -1):
+        held[page.parents[element]] += held[element]
+    return held
+
+
+def container(page: Page, pieces: list[Piece], chosen: list[Piece]) -> int:
     """The number of the element that holds the article, given its pieces of content.
 
-    It is the outermost article element around nearly all of the content. Without one, it
-    is the largest element around that content which holds no part of the page's frame.
+    It is the only outermost article element with text, if that is a quarter of all or
+    more. Otherwise it is the largest element around nearly all of the content which holds no part of the page's frame.
     """
-    weight: dict[int, int] = {}
-    for piece in chosen:
-        for element in piece.elements:
-            weight[element] = weight.get(element, 0) + len(piece.text)
-    inner = max(e for e, w in weight.items() if w >= 0.9 * weight[0])
-    around = next(p for p in chosen if inner in p.elements)
-    depth = around.elements.index(inner)
-    tags = [name.split(".", 1)[0] for name in around.path[: depth + 1]]
-    if "article" in tags:
-        return around.elements[tags.index("article")]
-    while depth and (tags[depth] in PARTS or around.elements[depth - 1] not in framed):
-        depth -= 1
-    return around.elements[depth]
-
-
-def main_text(page: str) -> str:
+    held, in_article, articles = text_within(page, pieces), [False] * len(page.tags), []
+    for element, tag in enumerate(page.tags):
+        if tag == "article" and not in_article[page.parents[element]] and held[element]:
+            articles.append(element)
+        in_article[element] = tag == "article" or in_article[page.parents[element]]
+    if len(articles) == 1 and held[articles[0]] >= held[0] / 4:
+        return articles[0]
+    content = text_within(page, chosen)
+    inner = max(e for e, size in enumerate(content) if size >= 0.9 * content[0])
+    while inner and (page.tags[inner] in PARTS or page.parents[inner] not in page.framed):
+        inner = page.parents[inner]
+    return inner
+
+
+def main_text(text: str) -> str:
     """The main text of one page; empty if it has none."""
-    framed: set[int] = set()
-    articles: list[tuple[int, ...]] = []
-    pieces = list(pieces_of(page, framed, articles))
-    if any(p.marks for p in pieces):
-        around = wrappers(pieces, articles)
-        pieces = [p for p in pieces if around.issuperset(p.marks)]
+    page = Page(text)
+    pieces = pieces_to_read(page)
     if not pieces:
         return ""
-    totals: dict[tuple[str, ...], list[int]] = {}
-    for piece in pieces:
-        total = totals.setdefault(piece.path, [0, 0, 0])
+    paths = [page.paths[p.element] for p in pieces]
+    totals: dict[int, list[float]] = {}
+    for path, piece in zip(paths, pieces):
+        total = totals.setdefault(path, [0, 0, 0])
         total[0] += len(piece.text) * (1 - piece.link_share)
         total[1] += sum(map(piece.text.count, ".,;:!?"))
         total[2] += 1
-    lengths = smoothed([totals[p.path][0] / totals[p.path][2] for p in pieces])
-    marks = smoothed([totals[p.path][1] / totals[p.path][2] for p in pieces])
+    lengths = smoothed([totals[p][0] / totals[p][2] for p in paths])
+    marks = smoothed([totals[p][1] / totals[p][2] for p in paths])
     fused = [length * (1 + mark) for length, mark in zip(lengths, marks)]
-    by_path: dict[tuple[str, ...], list[float]] = {}
-    for piece, score in zip(pieces, fused):
-        by_path.setdefault(piece.path, []).append(score)
+    by_path: dict[int, list[float]] = {}
+    for path, score in zip(paths, fused):
+        by_path.setdefault(path, []).append(score)
     mean = sum(fused) / len(fused)
     spread = (sum((f - mean) ** 2 for f in fused) / len(fused)) ** 0.5
     content = {path for path, scores in by_path.items() if sum(scores) / len(scores) >= min(spread, mean)}
-    chosen = [p for p in pieces if p.path in content and p.link_share < 0.5]
+    chosen = [p for path, p in zip(paths, pieces) if path in content and p.link_share < 0.5]
     if not chosen:
         return " ".join(p.text for p in pieces if p.link_share < 0.5)
-    article = container(chosen, framed)
-    return " ".join(p.text for p in pieces if (p.link_share < 0.5 and article in p.elements) or p.path in content and (p.link_share < 0.5 or article in p.elements))
+    article = container(page, pieces, chosen)
+    inside = [False] * len(page.tags)
+    inside[article] = True
+    for element in range(article + 1, len(inside)):
+        inside[element] = inside[page.parents[element]]
+    is_menu = lambda path, p: p.link_share >= 0.5 and path not in content and page.tags[p.element] in LIST_PARTS
+    return " ".join(p.text for path, p in zip(paths, pieces) if inside[p.element] and not is_menu(path, p))
 
 
 @F.arrow_udf(T.StringType())

@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from breachlake.llm.page_text import main_text, page_texts
@@ -23,6 +25,8 @@ AROUND = """<!DOCTYPE html><html><head><title>T &amp; t</title><style>p{margin:0
     (f"<article><p>He said.</p><blockquote><p>{LONG * 20}</p></blockquote><p>{LONG}</p></article>", f"He said. {LONG * 20} {LONG}"),
     (f"<p>He said.</p><blockquote><p>{LONG * 20}</p></blockquote><p>{LONG}</p>", f"He said. {LONG * 20} {LONG}"),
     (f"<div><p>First, this.</p><section><p>{LONG * 20}</p></section><section><p>{LONG}</p></section></div>", f"First, this. {LONG * 20} {LONG}"),
+    (f"<article><h1><a href='/x'>A plan</a></h1><p>{LONG}</p><p><a href='/y'>All of it</a></p><ul><li><a href='/z'>More news</a></li></ul></article><p>{LONG} Not this.</p>", f"A plan {LONG} All of it"),
+    (f"<div class='post'><h1><a href='/x'>A plan</a></h1><p>{LONG}</p></div>", f"A plan {LONG}"),
     ("<article><h1>Short</h1><p>Tiny text.</p></article>", "Short Tiny text."),
 ])
 def test_article_without_its_surroundings(article, text):
@@ -36,7 +40,7 @@ def test_article_without_its_surroundings(article, text):
 def test_marked_element_around_the_page(around, tag):
     comments = f"<div id='comments'><article class='comment'><p>{LONG}</p></article><article><p>No!</p></article></div>"
     body = f"<nav><a href='/'>Home</a></nav><{tag}><h1>A plan</h1><p>{LONG * 12}</p><p>{LONG}</p></{tag}>{comments}<div class='sidebar'><p>Also, read this.</p></div>"
-    assert main_text(around % body).removeprefix("Welcome, all. ") == f"A plan {LONG * 12} {LONG}"
+    assert main_text(around % body) == f"A plan {LONG * 12} {LONG}"
 
 
 def test_many_comments_on_a_short_text():
@@ -46,6 +50,13 @@ def test_many_comments_on_a_short_text():
     assert main_text(f"<article><h1>News</h1><div class='entry social'><p>{LONG * 9}</p></div></article>") == f"News {LONG * 9}"
 
 
+def test_deep_nesting_takes_little_time():
+    for inner in ("<div>", "<div class='menu'>", "<form>x.", "<nav>", "<p><table>"):
+        began = time.monotonic()
+        assert LONG in main_text(f"<article><p>{LONG}</p></article>" + inner * 50_000 + "</li></b></nav>" * 20_000)
+        assert time.monotonic() - began < 2
+
+
 def test_odd_pages(spark, stored):
     pages = [None, "", "plain words", "<p>cut off <b", "<p a='>' b=\">\">x</p>", "<script>never closed", "<p>" * 3000 + "deep", "a < b", "<!-- open"]
     data = stored(pages=([(i, None, p, "x") for i, p in enumerate(pages)] * 2, "page_id long, url string, html string, text string"))
