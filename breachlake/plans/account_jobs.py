@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from breachlake.operators import accounts as acct
-from breachlake.operators import history, logins, replay, suspicion
+from breachlake.operators import change_points, history, logins, replay, suspicion, typing_slips
 from breachlake.schema import ACCOUNT_COLUMNS
 from breachlake.session import fresh_path
 from breachlake.sources.snapshots import newest_version, next_snapshot
@@ -98,6 +98,16 @@ def account_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return suspicion.account_risk_ranking(*(table(spark, data_dir, name) for name in ("accounts", "attempts", "attempt_clients")))
 
 
+def refused_login_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each login's refused attempts lay clearly above their usual level."""
+    return change_points.refused_login_change_points(table(spark, data_dir, "accounts"), table(spark, data_dir, "attempts"))
+
+
+def mistyped_passwords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which refused attempts were typing slips rather than guesses."""
+    return typing_slips.mistyped_passwords(table(spark, data_dir, "accounts"), table(spark, data_dir, "attempts"))
+
+
 def account_login_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return acct.account_login_mismatches(table(spark, data_dir, "accounts"))
 

@@ -15,6 +15,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from breachlake.functions.accounts import attempt_digest, attempt_login
@@ -22,11 +23,12 @@ from breachlake.functions.text import hour_start_utc
 from breachlake.operators import accounts as acct
 from breachlake.operators.logins import account_roles
 from breachlake.operators.replay import request_replay_sequential
+from breachlake.operators.sessions import SESSION_COLUMNS, client_sessions
 from breachlake.schema import ACCOUNT_COLUMNS, SIGNUP_SCHEMA
 from breachlake.session import materialize
 from breachlake.sources import snapshots
 from breachlake.sources.snapshots import newest_version, read_version, write_version
-from breachlake.streaming.sinks import epoch_writer
+from breachlake.streaming.sinks import epoch_writer, read_epochs, write_epoch
 
 
 def _start(writer, available_now: bool) -> StreamingQuery:
@@ -199,3 +201,36 @@ def account_requests_stream_merge(
 def latest_snapshot(spark: SparkSession, snapshots_path: str, base: DataFrame) -> DataFrame:
     """The newest snapshot version a merge stream wrote, or ``base`` before its first batch."""
     return snapshots.latest_snapshot(spark, snapshots_path, base.select(*ACCOUNT_COLUMNS))
+
+
+def attack_sessions_stream(
+    attempts_stream: DataFrame, clients_stream: DataFrame, roles: DataFrame, out_path: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Keep the sessions of each client address current while attempts and the gateway's log arrive.
+
+    An attempt and its log row meet in the state store, whichever comes first. Every micro-batch
+    keeps the attempts it placed and writes anew the sessions of the addresses they came from, so
+    a late attempt may extend a session that was shown or join two. ``latest_sessions`` reads the result.
+    """
+    normalised = attempts_stream.where("attempted_at is not null").select(
+        "request_id", attempt_login("login").alias("login"), attempt_digest("password").alias("_digest"), "attempted_at"
+    )
+    judged = normalised.join(roles, (normalised["login"] == roles["_login"]) & (normalised["_digest"] == roles["_hash"]), "left")
+    judged = judged.select("request_id", "login", "attempted_at", F.col("role").isNull().alias("refused"))
+    placed = judged.join(clients_stream.where("client_address is not null").select("request_id", "client_address"), "request_id")
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        write_epoch(batch, f"{out_path}-attempts", epoch_id)
+        kept = read_epochs(batch.sparkSession, f"{out_path}-attempts", T.StructType([*batch.schema, T.StructField("epoch", T.LongType())]))
+        new = kept.where(F.col("epoch") == epoch_id).select("client_address").distinct()
+        touched = kept.where(F.col("epoch") <= epoch_id).drop("epoch").join(new, "client_address", "left_semi")
+        write_epoch(client_sessions(touched), out_path, epoch_id)
+
+    return _start(placed.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write), available_now)
+
+
+def latest_sessions(spark: SparkSession, out_path: str) -> DataFrame:
+    """The sessions of each address as the last micro-batch that had attempts of it left them."""
+    epochs = read_epochs(spark, out_path)
+    newest = epochs.groupBy("client_address").agg(F.max("epoch").alias("epoch"))
+    return epochs.join(newest, ["client_address", "epoch"]).select(SESSION_COLUMNS)
