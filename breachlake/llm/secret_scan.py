@@ -183,25 +183,28 @@ def _with_untouched(known: Column, found: Column) -> Column:
     return F.when(F.size(found) > 0, _given(F.array_sort(F.concat(known, found)), merged)).otherwise(known)
 
 
-def scan(documents: DataFrame, false_share: float = 0.01, columns: list[str] | None = None) -> DataFrame:
+def scan(documents: DataFrame, false_share: float = 0.01, columns: list[str] | None = None, store: bool = False) -> DataFrame:
     """Add the secrets of every whole text to ``documents``, as ``known_spans`` and ``spans``.
 
     Both are ``array<struct<start, kind, end>>`` in order: places in code points, ends
     exclusive, and ``kind`` as a place in ``KINDS``. ``spans`` has the known forms and the
     random strings that touch none of them. A null text has no secrets. Columns of the
-    documents with these names are replaced. The texts are read once; what is
-    found is stored in the shared work folder with the ``columns`` to return (default: all).
+    documents with these names are replaced. The texts are read twice. With ``store`` they
+    are read once, and what is found is stored in the shared work folder with the
+    ``columns`` to return (default: all); that pays if the texts are not among these.
     """
     text = F.coalesce("text", F.lit(""))
     kept = [c for c in columns or documents.columns if c not in ("known_spans", "spans", "tested")]
-    stored = materialize(documents.select(*kept, known_spans(text).alias("known_spans"), tested_strings(text).alias("tested")), "secrets")
-    bounds = discovery_bounds(stored, false_share)
+    scanned = documents.select(*kept, known_spans(text).alias("known_spans"), tested_strings(text).alias("tested"))
+    if store:
+        scanned = materialize(scanned, "secrets")
+    bounds = discovery_bounds(scanned, false_share)
     if not bounds:
-        return stored.withColumn("spans", F.col("known_spans")).drop("tested")
+        return scanned.withColumn("spans", F.col("known_spans")).drop("tested")
     bound = F.create_map(*(F.lit(x) for pair in bounds.items() for x in pair))
     surprising = F.filter("tested", lambda t: t["surprise"] >= F.coalesce(F.try_element_at(bound, t["class"]), F.lit(math.inf)))
     found = F.transform(surprising, lambda t: F.struct(t["start"].alias("start"), F.lit(KINDS.index("random")).alias("kind"), t["end"].alias("end")))
-    return stored.withColumn("spans", _with_untouched(F.col("known_spans"), found)).drop("tested")
+    return scanned.withColumn("spans", _with_untouched(F.col("known_spans"), found)).drop("tested")
 
 
 #: Characters that a text is cut into before pieces are taken out, since a place in a text is found by counting from its start.
@@ -234,7 +237,7 @@ def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(name, s["kind"]), s["start"], s["end"])), ",")
 
-    found = scan(read_table(spark, data_dir, "documents"), columns=["doc_id"])
+    found = scan(read_table(spark, data_dir, "documents"), columns=["doc_id"], store=True)
 
     def counted(kind: str) -> Column:
         return F.size(F.filter("known_spans", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
