@@ -35,4 +35,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         else:
             labels = moves.toDF("node", "component")
         turn += 1
-    return labels
+    # Written once, so that the joins of all rounds are not repeated wherever the labels are used.
+    return materialize(labels, "labels")

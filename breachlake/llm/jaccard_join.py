@@ -8,11 +8,15 @@ tiles of that product that can hold a similar pair are computed:
    the leading bits of their hash. Two rows of a class that are similar enough differ in
    fewer places than there are blocks, so they agree on at least one whole block. Rows
    that agree on a block form a candidate group; no other pair can reach the threshold.
-2. Each candidate group becomes one or more square tiles of bounded size. A task
-   multiplies its tile column block by column block, adds up the overlap counts, and
-   drops the pairs whose count is below the bound that their two sizes imply.
+2. A candidate group becomes a square tile of bounded size. A task multiplies its tile
+   column block by column block, adds up the overlap counts, and drops the pairs whose
+   count is below the bound that their two sizes imply.
 3. A tile returns links that connect what it found similar, not the pairs themselves;
    connected components over all links give the groups of documents.
+4. The rows of a group beyond one tile are first dealt twice into tiles at random. That
+   connects nearly all copies of one text, in time proportional to their number. Rows
+   that are connected need no more links, so only the rows outside the group's largest
+   component are then multiplied with all others.
 
 Equal sets are joined by a fingerprint beforehand and enter the product once.
 """
@@ -24,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breachlake.llm.components import connected_components
@@ -272,6 +276,45 @@ def read_sets(words: int, wanted: np.ndarray):
     return run
 
 
+def half_tiles(rows: Column, grams: Column) -> Column:
+    """The number of parts of about half a tile that so many rows and n-grams make."""
+    return F.greatest(F.ceil(F.greatest(rows / TILE_ROWS, grams / TILE_GRAMS) * 2), F.lit(1)).cast("int")
+
+
+def tiles_of_unconnected(members: DataFrame, linked: DataFrame) -> DataFrame:
+    """The tiles that hold every pair of a candidate group but those inside its largest component.
+
+    ``members(component, set, place, size)`` are candidate groups, ``linked(node, component)``
+    says which sets are connected already. Groups that are wholly connected have no tiles.
+    """
+    members = members.join(linked.toDF("set", "joined"), "set", "left").withColumn("joined", F.coalesce("joined", "set"))
+    counts = members.groupBy("component", "joined").agg(F.count("*").alias("rows"), F.sum("size").alias("grams"))
+    groups = counts.groupBy("component").agg(F.sum("rows").alias("rows"), F.sum("grams").alias("grams"), F.max(F.struct("rows", "grams", "joined")).alias("largest"))
+    groups = groups.where("rows > largest.rows").select(
+        "component", F.col("largest.joined").alias("largest"),
+        half_tiles(F.col("rows") - F.col("largest.rows"), F.col("grams") - F.col("largest.grams")).alias("outer"),
+        half_tiles(F.col("largest.rows"), F.col("largest.grams")).alias("inner"),
+    )
+    inside = F.col("joined") == F.col("largest")
+    place = F.xxhash64("set")
+    part = F.when(inside, F.col("outer") + F.pmod(place, F.col("inner"))).otherwise(F.pmod(place, F.col("outer"))).cast("int")
+    others = F.when(inside, F.sequence(F.lit(0), F.col("outer") - 1)).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("outer") + F.col("inner") - 1), F.col("part")))
+    tile = F.transform(others, lambda other: F.struct(F.col("component"), F.least(other, "part").alias("p"), F.greatest(other, "part").alias("q")))
+    return members.join(groups, "component").withColumn("part", part).select("set", "place", tile.alias("tiles"))
+
+
+def tile_products(texts: DataFrame, tiles: DataFrame, words: int, percent: int) -> DataFrame:
+    """The links found in all tiles of ``tiles(set, place, tiles)``; only the sets named there are read from the texts."""
+    wanted = tiles.groupBy("set").agg(F.first("place").alias("place"), F.flatten(F.collect_list("tiles")).alias("tiles"))
+    wanted = materialize(wanted.select("place.*", "set", "tiles"), "wanted-sets")
+    keyed = texts.select("row_file", "row_index", F.pmod(F.xxhash64("row_file", "row_index"), F.lit(FILTER_BITS)).alias("place"), "text")
+    grams = keyed.mapInArrow(read_sets(words, row_filter(wanted)), "row_file long, row_index long, grams binary")
+    # Joined by a shuffle at every size, as large inputs need it.
+    dealt = grams.join(wanted.hint("merge"), ["row_file", "row_index"]).select(F.explode("tiles").alias("tile"), "set", "grams").select("tile.*", "set", "grams")
+    tile = ["component", "p", "q"]
+    return dealt.repartition(*tile).sortWithinPartitions(*tile).mapInArrow(multiply_tiles(percent), "a long, b long")
+
+
 def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``words``-grams have a Jaccard similarity of ``percent`` % or more.
 
@@ -300,27 +343,18 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     members = placed.join(groups, "node").join(sets.select("set", "place"), "set").select("component", "set", "place", F.col("n_shingles").alias("size"))
     members = materialize(members, "candidates")
     group_size = members.groupBy("component").agg(F.count("*").alias("rows"), F.sum("size").alias("grams")).where("rows > 1")
-    side = F.ceil(F.greatest(F.col("rows") / TILE_ROWS, F.col("grams") / TILE_GRAMS) * 2)
-    # A group beyond one tile is cut into parts of half a tile; each pair of parts is a tile.
-    group_size = group_size.select("component", F.when((F.col("rows") <= TILE_ROWS) & (F.col("grams") <= TILE_GRAMS), F.lit(1)).otherwise(side).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("set"), F.col("parts")).cast("int")
-    tiles = members.join(group_size, "component").withColumn("part", part).select(
-        "set", "place",
-        F.transform(
-            F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), F.col("part"))),
-            lambda other: F.struct(F.col("component"), F.least(other, "part").alias("p"), F.greatest(other, "part").alias("q")),
-        ).alias("tiles"),
+    fits = (F.col("rows") <= TILE_ROWS) & (F.col("grams") <= TILE_GRAMS)
+    group_size = group_size.select("component", F.when(fits, F.lit(1)).otherwise(half_tiles(F.col("rows"), F.col("grams"))).alias("parts"))
+    dealt = F.transform(
+        F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(1))),
+        lambda deal: F.struct(F.col("component"), deal.alias("p"), F.pmod(F.xxhash64("set", deal), F.col("parts")).cast("int").alias("q")),
     )
-    wanted = tiles.groupBy("set").agg(F.first("place").alias("place"), F.flatten(F.collect_list("tiles")).alias("tiles"))
-    wanted = materialize(wanted.select("place.*", "set", "tiles"), "wanted-sets")
-    keyed_texts = renamed.select("row_file", "row_index", F.pmod(F.xxhash64("row_file", "row_index"), F.lit(FILTER_BITS)).alias("place"), "text")
-    grams = keyed_texts.mapInArrow(read_sets(words, row_filter(wanted)), "row_file long, row_index long, grams binary")
-    # Joined by a shuffle at every size, as large inputs need it.
-    dealt = grams.join(wanted.hint("merge"), ["row_file", "row_index"]).select(F.explode("tiles").alias("tile"), "set", "grams").select("tile.*", "set", "grams")
-    tile = ["component", "p", "q"]
-    found = dealt.repartition(*tile).sortWithinPartitions(*tile).mapInArrow(multiply_tiles(percent), "a long, b long")
-
+    found = tile_products(renamed, members.join(group_size, "component").select("set", "place", dealt.alias("tiles")), words, percent)
     linked = connected_components(found)
+    rest = materialize(tiles_of_unconnected(members.join(group_size.where("parts > 1").select("component"), "component"), linked), "unconnected-sets")
+    if not rest.isEmpty():
+        linked = connected_components(linked.toDF("a", "b").union(tile_products(renamed, rest, words, percent)))
+
     sets = sets.join(linked.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
     least = sets.groupBy("component").agg(F.min("first").alias("first"))
     sets = sets.drop("first").join(least, "component").select(*same_set, F.col("first.row").alias("first_row"), F.col("first.doc_id").alias("component_id"))

@@ -82,3 +82,30 @@ def test_rows_that_are_not_stored(spark):
     documents = spark.createDataFrame([(1, "a b c"), (2, "A b  c"), (3, "c b a")], "doc_id long, text string")
     found = jaccard_join.similar_documents(documents.orderBy("text"))
     assert {(r.doc_id, r.component_id) for r in found.collect()} == {(1, 1), (2, 1), (3, 3)}
+
+
+def test_large_groups_of_near_copies_cost_time_in_proportion(spark, monkeypatch):
+    """Invented near copies of one text, all connected: two tiles for each, however many there are."""
+    monkeypatch.setattr(jaccard_join, "TILE_ROWS", 64)
+    dealt = []
+    products = jaccard_join.tile_products
+
+    def counted(texts, tiles, *limits):
+        dealt.append(tiles.selectExpr("sum(size(tiles))", "count(distinct set)").first())
+        return products(texts, tiles, *limits)
+
+    monkeypatch.setattr(jaccard_join, "tile_products", counted)
+    base = [f"w{i}" for i in range(200)]
+    rows = [(i, " ".join([*base[: i % 190], f"x{i}", *base[i % 190 :]])) for i in range(1500)]
+    found = jaccard_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
+    assert {r.component_id for r in found} == {0} and len(found) == 1500
+    assert all(tiles <= 3 * 2 * sets for tiles, sets in dealt) and len(dealt) == 1
+
+
+def test_pairs_outside_the_largest_component_share_a_tile(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE_ROWS", 8)
+    members = spark.createDataFrame([(1, k, k, 10) for k in range(60)], "component long, set long, place long, size long")
+    linked = spark.createDataFrame([(k, 0) for k in range(35)] + [(40, 41), (41, 41)], "node long, component long")
+    tiles = {r.set: {tuple(t) for t in r.tiles} for r in jaccard_join.tiles_of_unconnected(members, linked).collect()}
+    assert all(tiles[a] & tiles[b] for a in range(60) for b in range(35, 60) if a != b)
+    assert not any(tiles[a] - set().union(*(tiles[b] for b in range(35, 60))) for a in range(35))
