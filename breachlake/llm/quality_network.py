@@ -1,7 +1,7 @@
 """A small convolutional network over bytes that tells good text from junk.
 
-Every byte is described by its kind (letter case, digit, white space, punctuation and so
-on). Learned filters slide over the bytes of the whole document. Their outputs are
+Every byte enters with its eight bits and its kind (letter case, digit, white space,
+punctuation and so on), so filters can tell any two bytes apart. Learned filters slide over the bytes of the whole document. Their outputs are
 max-pooled over overlapping chunks; the mean and the maximum over all chunks go into one
 probability. The network is trained with numpy on a bounded sample of labelled documents
 and applied in Spark tasks, a few documents at a time.
@@ -28,16 +28,16 @@ FILTERS = 24
 BATCH_BYTES = 1 << 16
 
 
-def _byte_kinds() -> np.ndarray:
+def _byte_inputs() -> np.ndarray:
     kinds = np.zeros((256, 8), np.float32)
     for k, members in enumerate((range(65, 91), range(97, 123), range(48, 58), b" \t", b"\n\r", b".,;:!?", range(128, 256))):
         kinds[list(members), k] = 1
     kinds[33:127, 7] = 1 - kinds[33:127, :7].sum(axis=1)  # all other signs
-    return kinds
+    return np.hstack((kinds, np.arange(256)[:, None] >> np.arange(8) & 1)).astype(np.float32)
 
 
-BYTE_KINDS = _byte_kinds()
-INPUTS = STEP * BYTE_KINDS.shape[1]
+BYTE_INPUTS = _byte_inputs()
+INPUTS = STEP * BYTE_INPUTS.shape[1]
 
 
 class Network(NamedTuple):
@@ -62,24 +62,30 @@ class Pooled(NamedTuple):
 
 
 def pool(texts: Texts, network: Network, training: bool = False) -> Pooled:
-    """Run the filters over whole texts. Each text starts a new half chunk and is padded with empty bytes."""
+    """Run the filters over whole texts. Each text starts a new half chunk and is padded with empty bytes.
+
+    Outside training only the pooled outputs are kept, so a text of any length needs
+    little more memory than its own bytes.
+    """
     lengths = np.diff(texts.offsets)
     halves = (lengths + STEP) // HALF_CHUNK + 1
     first = np.concatenate(([0], np.cumsum(halves)))
-    padded = np.zeros(first[-1] * HALF_CHUNK, np.uint8)
+    padded = np.zeros(first[-1] * HALF_CHUNK + STEP, np.uint8)
     for start, end, at in zip(texts.offsets[:-1], texts.offsets[1:], first[:-1] * HALF_CHUNK):
         padded[at : at + end - start] = texts.data[start:end]
-    steps = BYTE_KINDS[padded].reshape(-1, INPUTS)
-    seen = steps @ np.hstack((network.filters[:INPUTS], network.filters[INPUTS:]))
-    outputs = seen[:, :FILTERS] + network.offsets
-    outputs[:-1] += seen[1:, FILTERS:]
-    outputs[first[1:] * (HALF_CHUNK // STEP) - 1] = 0  # the last step would see the next text
-    np.maximum(outputs, 0, out=outputs)
-    outputs = outputs.reshape(first[-1], -1, FILTERS)
-    if not training:
-        return Pooled(outputs.max(axis=1), first[:-1])
-    where = outputs.argmax(axis=1)
-    return Pooled(np.take_along_axis(outputs, where[:, None, :], 1)[:, 0], first[:-1], steps, where)
+    weights = np.hstack((network.filters[:INPUTS], network.filters[INPUTS:]))
+    steps_per_half, each = HALF_CHUNK // STEP, first[-1] if training else BATCH_BYTES // HALF_CHUNK
+    strongest = []
+    for begin in range(0, first[-1], each):
+        end = min(begin + each, first[-1])
+        steps = BYTE_INPUTS[padded[begin * HALF_CHUNK : end * HALF_CHUNK + STEP]].reshape(-1, INPUTS)
+        seen = steps @ weights
+        outputs = seen[:-1, :FILTERS] + network.offsets + seen[1:, FILTERS:]
+        ends = first[1:][(first[1:] > begin) & (first[1:] <= end)]
+        outputs[(ends - begin) * steps_per_half - 1] = 0  # the last step would see the next text
+        outputs = np.maximum(outputs, 0, out=outputs).reshape(end - begin, steps_per_half, FILTERS)
+        strongest.append(outputs.max(axis=1))
+    return Pooled(np.concatenate(strongest), first[:-1], *((steps, outputs.argmax(axis=1)) if training else ()))
 
 
 def chunk_values(pooled: Pooled) -> tuple[np.ndarray, np.ndarray]:
