@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from breachlake.operators import incident_files, linkage, quality, reports, sketches, summaries
+from breachlake.operators import incident_files, linkage, quality, release, reports, sketches, summaries
 from breachlake.schema import INCIDENT_COLUMNS, INCIDENT_SCHEMA
 from breachlake.session import fresh_path, fresh_table_name, job_database, materialize, work_root
 from breachlake.sources import delimited, export, tables
@@ -305,6 +305,17 @@ def most_targeted_sectors_export(spark: SparkSession, data_dir: str, out_dir: st
     return _export(spark, reports.most_targeted_sectors(incidents(spark, data_dir)), "most-targeted-sectors", out_dir)
 
 
+def incident_public_release(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The incident feed in a form fit for publication: at least 10 rows share every blurred combination.
+
+    Rows that are repeated whole count once. How much detail each column lost is exported to
+    ``public-release-detail`` in ``out_dir``, or in the shared exports folder.
+    """
+    blurred = materialize(release.blur_incidents(conform_incidents(raw_feed(spark, data_dir).distinct())), "public-release")
+    _export(spark, release.detail_lost(blurred), "public-release-detail", out_dir)
+    return release.released(blurred)
+
+
 def breach_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed into the incident table once and run the fixed reports over it.
 
