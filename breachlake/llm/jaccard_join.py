@@ -6,8 +6,9 @@ tiles of that product that can hold a similar pair are computed:
 
 1. Documents are put into size classes, and the columns are dealt into column blocks by
    the leading bits of their hash. Two rows of a class that are similar enough differ in
-   fewer places than there are blocks, so they agree on at least one whole block. Rows
-   that agree on a block form a candidate group; no other pair can reach the threshold.
+   fewer places than there are blocks, so they agree on at least one whole block. Most
+   agree on several, so each row leaves out the blocks that most others share. Rows that
+   still agree on a block form a candidate group; no other pair can reach the threshold.
 2. A candidate group becomes a square tile of bounded size. A task multiplies its tile
    column block by column block, adds up the overlap counts, and drops the pairs whose
    count is below the bound that their two sizes imply.
@@ -28,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from breachlake.llm.components import connected_components
@@ -42,6 +43,8 @@ CLASS_GROWTH = 1.25
 TILE_ROWS, TILE_GRAMS = 2048, 2_000_000
 #: Columns of a tile that are multiplied at a time.
 COLUMN_BLOCK = 2048
+#: The last bits of a node's id, free for the number of agreements that it can leave out.
+MOST_LEFT_OUT = 0xFFF
 
 
 def shingle_sets(texts: Texts, words: int) -> Iterator[np.ndarray]:
@@ -92,8 +95,8 @@ def size_classes(size: int, percent: int) -> Iterator[tuple[int, int]]:
         low, number = high + 1, number + 1
 
 
-def block_signatures(grams: np.ndarray, number: int, most_different: int, spare: int) -> np.ndarray:
-    """Hashes of a set's non-empty column blocks in one size class.
+def block_signatures(grams: np.ndarray, number: int, most_different: int, spare: int) -> tuple[np.ndarray, int]:
+    """Hashes of a set's non-empty column blocks in one size class, and how many of them can be left out: similar sets still agree on one of the others.
 
     With more blocks than differing places, two similar sets agree on more blocks than
     the spare ones. A block that is empty in both proves nothing, so a set with more
@@ -110,7 +113,7 @@ def block_signatures(grams: np.ndarray, number: int, most_different: int, spare:
         block = sums[bounds[filled + 1]] - sums[bounds[filled]]
         found.append(mix(mix(block + U64(number)) + filled.astype(U64) + U64(deal << 32)))
         if blocks - len(filled) <= spare:
-            return np.concatenate(found)
+            return np.concatenate(found), 0 if deal else len(filled) - most_different - 1
         deal += 1
         grams = np.sort(mix(grams + U64(deal)))
 
@@ -122,7 +125,7 @@ def set_key(grams: np.ndarray) -> tuple[int, int]:
 
 def class_nodes(high: np.ndarray, low: np.ndarray, number: np.ndarray) -> np.ndarray:
     """An id for a set in a size class. Sets that share one by chance are compared for nothing, no more."""
-    return mix(mix(high + U64(1)) + low + number.astype(U64) * U64(0x9E3779B97F4A7C15)).view(np.int64)
+    return mix(mix(high + U64(1)) + low + number.astype(U64) * U64(0x9E3779B97F4A7C15)).view(np.int64) & ~MOST_LEFT_OUT
 
 
 def measure_sets(words: int):
@@ -153,17 +156,19 @@ def sign_sets(words: int, percent: int):
         for batch in batches:
             seen = set()
             for texts in text_chunks(batch.column("text")):
-                signatures, keys, numbers = [np.zeros(0, U64)], [], []
+                signatures, keys, numbers, left_out = [np.zeros(0, U64)], [], [], []
                 for grams in shingle_sets(texts, words):
                     key = set_key(grams)
                     for number, different in () if key in seen else size_classes(len(grams), percent):
                         if different:
-                            signatures.append(block_signatures(grams, number, different, int(different * share)))
+                            found, beyond = block_signatures(grams, number, different, int(different * share))
+                            signatures.append(found)
+                            left_out.append(min(beyond, MOST_LEFT_OUT))
                             keys.append(key)
                             numbers.append(number)
                     seen.add(key)
                 high, low = np.array(keys, U64).reshape(-1, 2).T
-                nodes = np.repeat(class_nodes(high, low, np.array(numbers, U64)), [len(s) for s in signatures[1:]])
+                nodes = np.repeat(class_nodes(high, low, np.array(numbers, U64)) | np.array(left_out, np.int64), [len(s) for s in signatures[1:]])
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(signatures).view(np.int64)), pa.array(nodes)], ["signature", "node"])
 
     return run
@@ -183,7 +188,7 @@ def place_sets(percent: int):
 
 
 def link_equal_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For ``mapInArrow`` over rows sorted by signature: link every entry to the first one with its signature."""
+    """For ``mapInArrow`` over rows sorted by signature: link every entry to the first one with its signature, and name that."""
     last, hub = None, None
     for batch in batches:
         signature, entry = batch.column(0).to_numpy(), batch.column(1).to_numpy()
@@ -195,7 +200,7 @@ def link_equal_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         hubs = np.where(heads < 0, entry[0] if hub is None else hub, entry[np.maximum(heads, 0)])
         last, hub = signature[-1], hubs[-1]
         linked = hubs != entry
-        yield pa.RecordBatch.from_arrays([pa.array(entry[linked]), pa.array(hubs[linked])], ["a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array(entry[linked]), pa.array(hubs[linked]), pa.array(signature[linked])], ["a", "b", "signature"])
 
 
 def tile_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -224,20 +229,21 @@ def tile_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
         label = lower[lower]
 
 
-def multiply_tiles(percent: int):
-    """A function for ``mapInArrow`` over sets sorted by tile: the links that each tile finds."""
+def multiply_tiles(words: int, percent: int):
+    """A function for ``mapInArrow`` over texts sorted by tile: the links that each tile finds between their sets."""
 
-    def links(tile: list[tuple[int, bytes]]) -> pa.RecordBatch:
+    def links(tile: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
         rows = dict(tile)  # a row that came twice counts once
         names = np.array(list(rows), np.int64)
-        label = tile_links([np.frombuffer(s, U64) for s in rows.values()], percent)
+        label = tile_links(list(rows.values()), percent)
         moved = label != np.arange(len(label))
         return pa.RecordBatch.from_arrays([pa.array(names[moved]), pa.array(names[label[moved]])], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile, at = [], None
         for batch in batches:
-            for *key, node, grams in zip(*(c.to_pylist() for c in batch.columns)):
+            sets = (grams for texts in text_chunks(batch.column("text")) for grams in shingle_sets(texts, words))
+            for *key, node, grams in zip(*(batch.column(c).to_pylist() for c in ("component", "p", "q", "set")), sets):
                 if key != at and len(tile) > 1:
                     yield links(tile)
                 if key != at:
@@ -263,15 +269,13 @@ def row_filter(rows: DataFrame) -> np.ndarray:
     return bits
 
 
-def read_sets(words: int, wanted: np.ndarray):
-    """A function for ``mapInArrow``: the n-gram sets, as bytes, of the rows that pass the filter."""
+def pass_filter(wanted: np.ndarray):
+    """A function for ``mapInArrow``: the rows that pass the filter."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             place = batch.column("place").to_numpy()
-            batch = batch.filter(pa.array((wanted[place // 64] >> (place % 64)) & 1 == 1))
-            grams = [s.tobytes() for texts in text_chunks(batch.column("text")) for s in shingle_sets(texts, words)]
-            yield pa.RecordBatch.from_arrays([batch.column("row_file"), batch.column("row_index"), pa.array(grams, pa.binary())], ["row_file", "row_index", "grams"])
+            yield batch.filter(pa.array((wanted[place // 64] >> (place % 64)) & 1 == 1)).select(["row_file", "row_index", "text"])
 
     return run
 
@@ -303,16 +307,34 @@ def tiles_of_unconnected(members: DataFrame, linked: DataFrame) -> DataFrame:
     return members.join(groups, "component").withColumn("part", part).select("set", "place", tile.alias("tiles"))
 
 
+def rarest_blocks(shared: DataFrame) -> DataFrame:
+    """``(node, signature)``: the agreements in which every similar pair must still meet.
+
+    Similar sets agree on all their filled blocks but the few that may differ. So a set can
+    leave out as many agreements as it has filled blocks beyond those and one more. It leaves
+    out those that most sets share, such as common lines, which tie unlike texts together.
+    ``shared(a, b, signature)`` holds the nodes that have a signature, with the number to leave out in their last bits.
+    """
+    entries = shared.select("signature", F.explode(F.array("a", "b")).alias("entry")).distinct()
+    entries = entries.join(entries.groupBy("signature").agg(F.count("*").alias("sets")), "signature")
+    common_first = Window.partitionBy("entry").orderBy(F.desc("sets"), "signature")
+    kept = entries.withColumn("place", F.row_number().over(common_first)).where(F.col("place") > F.col("entry").bitwiseAND(MOST_LEFT_OUT))
+    return kept.select(F.col("entry").bitwiseAND(~MOST_LEFT_OUT).alias("node"), "signature")
+
+
 def tile_products(texts: DataFrame, tiles: DataFrame, words: int, percent: int) -> DataFrame:
-    """The links found in all tiles of ``tiles(set, place, tiles)``; only the sets named there are read from the texts."""
+    """The links found in all tiles of ``tiles(set, place, tiles)``; only the texts of the sets named there are sent.
+
+    Texts go to the tiles as they are, because they take less than half the room of their n-grams.
+    """
     wanted = tiles.groupBy("set").agg(F.first("place").alias("place"), F.flatten(F.collect_list("tiles")).alias("tiles"))
     wanted = materialize(wanted.select("place.*", "set", "tiles"), "wanted-sets")
     keyed = texts.select("row_file", "row_index", F.pmod(F.xxhash64("row_file", "row_index"), F.lit(FILTER_BITS)).alias("place"), "text")
-    grams = keyed.mapInArrow(read_sets(words, row_filter(wanted)), "row_file long, row_index long, grams binary")
+    found = keyed.mapInArrow(pass_filter(row_filter(wanted)), "row_file long, row_index long, text string")
     # Joined by a shuffle at every size, as large inputs need it.
-    dealt = grams.join(wanted.hint("merge"), ["row_file", "row_index"]).select(F.explode("tiles").alias("tile"), "set", "grams").select("tile.*", "set", "grams")
+    dealt = found.join(wanted.hint("merge"), ["row_file", "row_index"]).select(F.explode("tiles").alias("tile"), "set", "text").select("tile.*", "set", "text")
     tile = ["component", "p", "q"]
-    return dealt.repartition(*tile).sortWithinPartitions(*tile).mapInArrow(multiply_tiles(percent), "a long, b long")
+    return dealt.repartition(*tile).sortWithinPartitions(*tile).mapInArrow(multiply_tiles(words, percent), "a long, b long")
 
 
 def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -338,7 +360,9 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
 
     signed = renamed.select("text").mapInArrow(sign_sets(words, percent), "signature long, node long")
     together = signed.repartition("signature").sortWithinPartitions("signature", "node")
-    groups = connected_components(together.mapInArrow(link_equal_signatures, "a long, b long"))
+    shared = materialize(together.mapInArrow(link_equal_signatures, "a long, b long, signature long"), "shared-blocks")
+    # A signature stands for all that have it, so that it links them without a join.
+    groups = connected_components(rarest_blocks(shared).toDF("a", "b"))
     placed = sets.select("set", *same_set).mapInArrow(place_sets(percent), "node long, set long, n_shingles long")
     members = placed.join(groups, "node").join(sets.select("set", "place"), "set").select("component", "set", "place", F.col("n_shingles").alias("size"))
     members = materialize(members, "candidates")

@@ -15,12 +15,11 @@ instead of every input task writing a small file into every folder.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breachlake.schema import INCIDENT_COLUMNS
+from breachlake.session import session_conf
 
 
 #: Stands before an empty partition value, which Spark would store as NULL, and before values that begin with it.
@@ -70,19 +69,6 @@ def partitioned_load(df: DataFrame, table: str, by: str = "country", mode: str =
     )
 
 
-@contextmanager
-def _session_conf(spark: SparkSession, key: str, value: str):
-    old = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if old is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, old)
-
-
 def partition_overwrite(df: DataFrame, table: str) -> None:
     """Replace only the partitions that receive rows; all other partitions stay.
 
@@ -97,7 +83,7 @@ def partition_overwrite(df: DataFrame, table: str) -> None:
     rows = _marked(df.select(*target_order), partition_columns)
     if partition_columns:
         rows = rows.hint("rebalance", *partition_columns)
-    with _session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+    with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         rows.write.insertInto(table, overwrite=True)
 
 

@@ -109,3 +109,20 @@ def test_pairs_outside_the_largest_component_share_a_tile(spark, monkeypatch):
     tiles = {r.set: {tuple(t) for t in r.tiles} for r in jaccard_join.tiles_of_unconnected(members, linked).collect()}
     assert all(tiles[a] & tiles[b] for a in range(60) for b in range(35, 60) if a != b)
     assert not any(tiles[a] - set().union(*(tiles[b] for b in range(35, 60))) for a in range(35))
+
+
+def test_a_common_line_makes_no_candidates(spark, monkeypatch):
+    """Invented texts that share a line and nothing else: hardly any is compared with another."""
+    dealt = []
+    products = jaccard_join.tile_products
+
+    def counted(texts, tiles, *limits):
+        dealt.append(tiles.select("set").distinct().count())
+        return products(texts, tiles, *limits)
+
+    monkeypatch.setattr(jaccard_join, "tile_products", counted)
+    line = "the same few words end every text"
+    rows = [(i, " ".join([*(f"w{i}x{k}" for k in range(300)), line])) for i in range(400)]
+    found = jaccard_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80).collect()
+    assert {r.component_id for r in found} == set(range(400))
+    assert sum(dealt) < 40
