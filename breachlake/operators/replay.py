@@ -37,7 +37,7 @@ from breachlake.functions.accounts import (
     signup_valid,
 )
 from breachlake.operators.accounts import new_accounts, next_user_id
-from breachlake.operators.asof import first_after, last_before
+from breachlake.operators.asof import busy_keys, first_after, last_before
 from breachlake.schema import ACCOUNT_COLUMNS
 from breachlake.session import materialize
 
@@ -128,12 +128,13 @@ def login_timeline(accounts: DataFrame, events: DataFrame, start: int, end: int,
         none_n.alias("names"), none_s.alias("hash"),
     )
     timeline = arrivals.unionByName(events.where(F.col("kind") != "A")).unionByName(ends)
+    busy = busy_keys(timeline, ["k"])
     is_move = F.col("kind").isin("M", "D", "E")
     # the last valid reset before each move (or the end)
     with_reset = last_before(
         timeline, ["k"], "t",
         F.when(F.col("kind") == "R", F.struct(F.col("t").alias("rt"), F.col("hash").alias("rh"))),
-        "reset_before", width,
+        "reset_before", width, busy,
     )
     # the first move after each arrival, with the reset that precedes it
     move = F.when(
@@ -145,7 +146,7 @@ def login_timeline(accounts: DataFrame, events: DataFrame, start: int, end: int,
             F.col("reset_before").alias("mreset"),
         ),
     )
-    return first_after(with_reset, ["k"], "t", move, "next_move", width)
+    return first_after(with_reset, ["k"], "t", move, "next_move", width, busy)
 
 
 def arrival_steps(timeline: DataFrame) -> DataFrame:

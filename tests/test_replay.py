@@ -2,7 +2,9 @@ import datetime as dt
 
 import pytest
 from one_at_a_time import replay
+from pyspark.sql import functions as F
 
+from breachlake.operators import asof
 from breachlake.operators.replay import request_replay_sequential
 
 T0 = dt.datetime(2026, 1, 1)
@@ -73,3 +75,15 @@ def test_replay_chains_renames(spark):
     assert out[1].password_hash == "b14d501a594442a01c6859541bcb3e8164d183d32937b851835442f69d5c94e"
     assert out[3].password_hash == "h3"
     assert len(out) == 3  # the signup landed on sanmar at 15 and was deleted at 50
+
+
+@pytest.mark.parametrize("busy_rows,summaries", [(3, 20), (10_000, 0)])
+def test_only_busy_keys_are_cut_into_blocks(spark, monkeypatch, busy_rows, summaries):
+    monkeypatch.setattr(asof, "BUSY_ROWS", busy_rows)
+    rows = [("busy", t, t if t % 7 == 0 else None) for t in range(200)] + [("calm", 5, 1), ("calm", 150, None)]
+    df = spark.createDataFrame(rows, "k string, t long, v long")
+    found = asof.last_before(df, ["k"], "t", F.col("v"), "before", 10)
+    want = {("busy", t): (t - 1) // 7 * 7 if t else None for t in range(200)} | {("calm", 5): None, ("calm", 150): 1}
+    assert {(r.k, r.t): r.before for r in found.collect()} == want
+    cut = df.join(asof.busy_keys(df, ["k"]), "k").select(F.floor(F.col("t") / 10)).distinct().count()
+    assert cut == summaries

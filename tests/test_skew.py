@@ -6,7 +6,7 @@ import pytest
 from one_at_a_time import replay
 from oracle import assert_same
 
-from breachlake.operators import logins
+from breachlake.operators import asof, logins
 from breachlake.operators.replay import request_replay_sequential
 
 T0 = dt.datetime(2026, 1, 1)
@@ -61,7 +61,8 @@ def test_login_audit_with_one_login_under_attack(spark, tmp_path, forced_skew_jo
 
 
 @pytest.mark.parametrize("blocks", [1, 3, 50, 4096])
-def test_replay_with_a_hot_login(spark, blocks):
+def test_replay_with_a_hot_login(spark, monkeypatch, blocks):
+    monkeypatch.setattr(asof, "BUSY_ROWS", 10)
     # Made-up accounts and requests: most requests name one login, spread over many id blocks.
     accounts = [(i, "Hotfirst", "Hotlast", "User", "hothot", f"h{i}", T0) for i in range(20)]
     accounts += [(100 + i, f"Na{i}x", f"Sur{i}y", "User", f"sur{i}na{i}"[:6], f"g{i}", T0) for i in range(10)]
