@@ -41,12 +41,16 @@ def walk(links: DataFrame, starts: DataFrame) -> DataFrame:
     shuffle; no task gathers the links of a busy client.
     """
 
-    def share(of: str) -> DataFrame:
-        return links.groupBy(of).agg(F.sum("weight").alias(f"{of}_weight"))
-
-    links = links.join(share("login"), "login").join(share("client"), "client")
-    links = materialize(links.select("login", "client", (F.col("weight") / F.col("login_weight")).alias("to_client"), (F.col("weight") / F.col("client_weight")).alias("to_login")), "client-links")
-    starts = materialize(starts.join(links.select("client").distinct(), "client").select("client", F.lit(0.5).alias("suspicion")), "hostile-clients")
+    def numbered(of: str) -> DataFrame:
+        """Short numbers for the names, which would make up most of what each step sends."""
+        weights = links.groupBy(of).agg(F.sum("weight").alias(f"{of}_weight"))
+        return materialize(weights.withColumn(f"{of}_number", F.monotonically_increasing_id()), f"{of}-numbers")
+
+    logins, clients = numbered("login"), numbered("client")
+    starts = starts.join(clients, "client").select(F.col("client_number").alias("client"))
+    links = links.join(logins, "login").join(clients, "client")
+    links = materialize(links.select(F.col("login_number").alias("login"), F.col("client_number").alias("client"), (F.col("weight") / F.col("login_weight")).alias("to_client"), (F.col("weight") / F.col("client_weight")).alias("to_login")), "client-links")
+    starts = materialize(starts.select("client", F.lit(0.5).alias("suspicion")), "hostile-clients")
     count = starts.count()
     steps = max(1, math.ceil(math.log(max(1, count) / LEFT_OVER, 4)))
 
@@ -60,7 +64,8 @@ def walk(links: DataFrame, starts: DataFrame) -> DataFrame:
         state = back.union(starts).groupBy("client").agg(F.sum("suspicion").alias("suspicion"))
         if step % STEPS_PER_JOB == 0:
             state = materialize(state, "suspicion")
-    return passed_on(state, "client", "login").withColumnRenamed("suspicion", "risk")
+    risks = passed_on(state, "client", "login").toDF("login_number", "risk")
+    return risks.join(logins, "login_number").select("login", "risk")
 
 
 def account_risk_ranking(accounts: DataFrame, attempts: DataFrame, clients: DataFrame, threshold: int = 20) -> DataFrame:
