@@ -16,10 +16,11 @@ def client_sessions(placed: DataFrame) -> DataFrame:
 
     ``placed(request_id, client_address, attempted_at, login, refused)`` may hold an attempt more than once. Attempts are first counted
     in fixed half hours, none of which spans a longer pause. Only these counts are put in
-    order, a few dozen for each day of an address, so a busy address gathers no attempts in one task.
+    order, a few dozen for each day of an address, so a busy address gathers no more than half an hour's attempts in one task.
     """
-    time = F.unix_micros("attempted_at")
-    attempts = placed.distinct().withColumn("slot", F.floor(time / LONGEST_PAUSE)).groupBy("client_address", "slot", "login").agg(
+    slot = F.floor(F.unix_micros("attempted_at") / LONGEST_PAUSE)
+    # Dealt once by half hour, so that copies, logins and counts meet there without being sent again.
+    attempts = placed.withColumn("slot", slot).repartition("client_address", "slot").distinct().groupBy("client_address", "slot", "login").agg(
         F.min("attempted_at").alias("first"), F.max("attempted_at").alias("last"), F.count("*").alias("attempts"), F.count_if("refused").alias("refused")
     )
     slots = attempts.groupBy("client_address", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))

@@ -75,7 +75,7 @@ def failed_login_hourly_stream(spark: SparkSession, data_dir: str, state_dir: st
 
 def attack_sessions_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """One row per burst of login attempts from one client address."""
-    out, checkpoint = _folders(spark, "attack-sessions-stream", state_dir)
+    out, checkpoint = _folders(spark, "client-sessions-stream", state_dir)
     roles = _kept(account_roles(spark.read.parquet(f"{data_dir.rstrip('/')}/accounts.parquet")), out, "roles")
     streams = (table_stream(spark, data_dir, name) for name in ("attempts", "attempt_clients"))
     run_until_caught_up(account_streams.attack_sessions_stream(*streams, roles, out, checkpoint))

@@ -208,8 +208,8 @@ def attack_sessions_stream(
 ) -> StreamingQuery:
     """Keep the sessions of each client address current while attempts and the gateway's log arrive.
 
-    An attempt and its log row meet in the state store, whichever comes first. Every micro-batch
-    keeps the attempts it placed and writes anew the sessions of the addresses they came from, so
+    Every micro-batch keeps the rows that arrived and joins them to those kept before, so an attempt and
+    its log row meet whichever comes first. It also keeps the attempts it placed and writes anew the sessions of the addresses they came from, so
     a late attempt may extend a session that was shown or join two. ``latest_sessions`` reads the result.
     """
     normalised = attempts_stream.where("attempted_at is not null").select(
@@ -217,20 +217,36 @@ def attack_sessions_stream(
     )
     judged = normalised.join(roles, (normalised["login"] == roles["_login"]) & (normalised["_digest"] == roles["_hash"]), "left")
     judged = judged.select("request_id", "login", "attempted_at", F.col("role").isNull().alias("refused"))
-    placed = judged.join(clients_stream.where("client_address is not null").select("request_id", "client_address"), "request_id")
+    logged = clients_stream.where("client_address is not null").select("request_id", "client_address")
+
+    def keep(rows: DataFrame, path: str, epoch_id: int) -> tuple[DataFrame, DataFrame | None]:
+        """Write a micro-batch's rows; return them and those of earlier micro-batches, if there are any."""
+        write_epoch(rows, path, epoch_id)
+        kept = read_epochs(rows.sparkSession, path, T.StructType([*rows.schema, T.StructField("epoch", T.LongType())]))
+        new, earlier = (kept.where(which).drop("epoch") for which in (F.col("epoch") == epoch_id, F.col("epoch") < epoch_id))
+        return new, None if earlier.isEmpty() else earlier
+
+    def place(attempts: DataFrame, log: DataFrame) -> DataFrame:
+        return attempts.where("client_address is null").drop("client_address").join(log.where("client_address is not null").select("request_id", "client_address"), "request_id")
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch(batch, f"{out_path}-attempts", epoch_id)
-        kept = read_epochs(batch.sparkSession, f"{out_path}-attempts", T.StructType([*batch.schema, T.StructField("epoch", T.LongType())]))
-        new = kept.where(F.col("epoch") == epoch_id).select("client_address").distinct()
-        touched = kept.where(F.col("epoch") <= epoch_id).drop("epoch").join(new, "client_address", "left_semi")
+        new, earlier = keep(batch, f"{out_path}-arrived", epoch_id)
+        placed = place(new, new)
+        if earlier is not None:
+            placed = placed.union(place(new, earlier)).union(place(earlier, new))
+        touched, earlier = keep(placed, f"{out_path}-attempts", epoch_id)
+        if earlier is not None:
+            touched = touched.union(earlier.join(touched.select("client_address").distinct(), "client_address", "left_semi").select(touched.columns))
         write_epoch(client_sessions(touched), out_path, epoch_id)
 
-    return _start(placed.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write), available_now)
+    arrived = judged.unionByName(logged, allowMissingColumns=True)
+    return _start(arrived.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write), available_now)
 
 
 def latest_sessions(spark: SparkSession, out_path: str) -> DataFrame:
     """The sessions of each address as the last micro-batch that had attempts of it left them."""
     epochs = read_epochs(spark, out_path)
+    if epochs.agg(F.min("epoch") == F.max("epoch")).first()[0]:
+        return epochs.select(SESSION_COLUMNS)
     newest = epochs.groupBy("client_address").agg(F.max("epoch").alias("epoch"))
     return epochs.join(newest, ["client_address", "epoch"]).select(SESSION_COLUMNS)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from breachlake.operators import change_points, logins, sessions, typing_slips
 from breachlake.plans import account_jobs, stream_jobs
+from breachlake.streaming import accounts as streams
 
 
 def one_slip(a: str, b: str) -> bool:
@@ -107,3 +108,13 @@ def test_sessions_join_as_late_attempts_arrive(spark, sf001, tmp_path):
         if turn == 0:
             assert found.count() == 0
     assert_same(found, sf001, logins.NORMALISED_ATTEMPTS_SQL + sessions.CLIENT_SESSIONS_SQL)
+
+
+def test_sessions_hold_no_arrived_rows_in_memory(spark, sf001, tmp_path):
+    """What waits for its other half lies in stored tables, so memory doesn't grow with all that ever arrived."""
+    attempts, clients = (stream_jobs.table_stream(spark, sf001, name) for name in ("attempts", "attempt_clients"))
+    roles = streams.frozen_roles(account_jobs.table(spark, sf001, "accounts"))
+    query = streams.attack_sessions_stream(attempts, clients, roles, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert query.lastProgress["numInputRows"] > 0 and list(query.lastProgress["stateOperators"]) == []
+    assert_same(streams.latest_sessions(spark, str(tmp_path / "out")), sf001, logins.NORMALISED_ATTEMPTS_SQL + sessions.CLIENT_SESSIONS_SQL)
