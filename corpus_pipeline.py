@@ -12,18 +12,13 @@ from pyspark.sql import functions as F
 
 from breachlake.llm import fair_mixing, jaccard_join, phrase_index, secret_scan
 from breachlake.llm.quality_network import quality_score
-from breachlake.llm.tables import ROW_FILE, ROW_INDEX, read_table, stored_rows, with_row_key
+from breachlake.llm.tables import read_table, stored_rows, without_rows
 from breachlake.session import materialize
 
 #: A benchmark item of fewer than ten words tells of a leak if its words stand in a row by chance at less than so many places.
 CHANCE = 1e-15
 
 
-def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """The ``stored_rows`` whose keys are not among ``rows``; joined by a shuffle at every size, as large inputs need it."""
-    return with_row_key(docs).join(rows.select(ROW_FILE, ROW_INDEX).hint("merge"), [ROW_FILE, ROW_INDEX], "left_anti").select(docs.columns)
-
-
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are more likely junk than good text, as learned from ``labels``."""
     return docs.where(quality_score(docs, read_table(spark, sf_dir, "labels")) >= 0.5)
@@ -32,7 +27,7 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group whose 5-word n-grams are 80 % the same or more."""
     docs = stored_rows(docs)
-    return _without(docs, jaccard_join.similar_documents(docs, words=5, percent=80).where("not first_of_group"))
+    return without_rows(docs, lambda: jaccard_join.similar_documents(docs, words=5, percent=80).where("not first_of_group"))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +36,8 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     An item like "Yes" stands in many clean documents, and these are kept.
     """
     docs = stored_rows(docs)
-    found = phrase_index.contamination(docs, read_table(spark, sf_dir, "benchmark"), 10, short_chance=CHANCE)
-    return _without(docs, found.where("contaminated"))
+    items = read_table(spark, sf_dir, "benchmark")
+    return without_rows(docs, lambda: phrase_index.contamination(docs, items, 10, short_chance=CHANCE).where("contaminated"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,8 +1,12 @@
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from breachlake import session
+from breachlake.llm import tables
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -79,3 +83,30 @@ def test_leaked_short_items_go_however_many_documents_hold_them(spark, stored):
         data = stored(documents=(rows, DOCUMENTS), benchmark=(items, "item_id long, text string"))
         kept = corpus_pipeline.drop_benchmark_text(spark, spark.read.parquet(f"{data}/documents.parquet"), data)
         assert sorted(r.doc_id % 10_000 for r in kept.collect()) == sorted([r[0] for r in clean] * copies)
+
+
+def test_few_rows_are_sent_to_leave_some_out(spark, stored):
+    data = stored(documents=([(k % 4000, None, None, None, None) for k in range(5000)], DOCUMENTS))
+    docs = spark.read.parquet(f"{data}/documents.parquet")
+    keyed = tables.with_row_key(docs)
+    rows = keyed.where("doc_id % 100 = 7")
+    marked = tables.marked(keyed, rows)
+    assert marked.count() == 5000 and marked.where("_marked and doc_id % 100 = 7").count() == 50
+    assert marked.where("_marked").count() < 60
+    kept = tables.without_rows(docs, lambda: rows)
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(k % 4000 for k in range(5000) if k % 4000 % 100 != 7)
+    assert tables.without_rows(docs, lambda: rows.limit(0)).count() == 5000
+
+
+def test_tables_on_the_way_to_the_left_out_rows_are_removed(spark, stored):
+    data = stored(documents=([(k, None, None, None, None) for k in range(50)], DOCUMENTS))
+    docs, on_the_way = spark.read.parquet(f"{data}/documents.parquet"), []
+
+    def find():
+        table = session.materialize(tables.with_row_key(docs).where("doc_id < 5"), "on-the-way")
+        on_the_way.extend(Path(urlparse(f).path) for f in table.inputFiles())
+        assert on_the_way and all(f.exists() for f in on_the_way)
+        return table
+
+    assert tables.without_rows(docs, find).count() == 45
+    assert docs.count() == 50 and not any(f.exists() for f in on_the_way)
