@@ -19,11 +19,12 @@ def client_sessions(placed: DataFrame) -> DataFrame:
     order, a few dozen for each day of an address, so a busy address gathers no more than half an hour's attempts in one task.
     """
     slot = F.floor(F.unix_micros("attempted_at") / LONGEST_PAUSE)
+    placed = placed.withColumn("slot", slot)
     # Dealt once by half hour, so that copies, logins and counts meet there without being sent again.
-    attempts = placed.withColumn("slot", slot).repartition("client_address", "slot").distinct().groupBy("client_address", "slot", "login").agg(
+    attempts = placed.repartition("client_address", "slot").distinct().groupBy("client_address", "slot", "login").agg(
         F.min("attempted_at").alias("first"), F.max("attempted_at").alias("last"), F.count("*").alias("attempts"), F.count_if("refused").alias("refused")
     )
-    slots = attempts.groupBy("client_address", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    slots = placed.groupBy("client_address", "slot").agg(F.min("attempted_at").alias("first"), F.max("attempted_at").alias("last"))
     in_order = Window.partitionBy("client_address").orderBy("slot")
     begins = F.coalesce(F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order)) > LONGEST_PAUSE, F.lit(True))
     slots = slots.withColumn("begins", F.when(begins, F.col("first")))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -203,13 +203,28 @@ def latest_snapshot(spark: SparkSession, snapshots_path: str, base: DataFrame) -
     return snapshots.latest_snapshot(spark, snapshots_path, base.select(*ACCOUNT_COLUMNS))
 
 
+def beside_their_address(arrived: DataFrame) -> DataFrame:
+    """Attempts and log rows that arrived together: each attempt with the address logged for it, and log rows without an attempt.
+
+    All rows of a ``request_id`` meet in one shuffle, so the micro-batch is read once. An attempt without a log row has no address yet.
+    """
+    same_id = Window.partitionBy("request_id")
+    met = arrived.where("request_id is not null").withColumns({
+        "_logged": F.collect_set("client_address").over(same_id), "_tried": F.count("attempted_at").over(same_id)
+    })
+    attempts = met.where("attempted_at is not null or _tried = 0")
+    address = F.explode_outer(F.when(F.col("attempted_at").isNotNull(), F.col("_logged")).otherwise(F.array("client_address")))
+    return attempts.withColumn("client_address", address).select(arrived.columns)
+
+
 def attack_sessions_stream(
     attempts_stream: DataFrame, clients_stream: DataFrame, roles: DataFrame, out_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Keep the sessions of each client address current while attempts and the gateway's log arrive.
 
-    Every micro-batch keeps the rows that arrived and joins them to those kept before, so an attempt and
-    its log row meet whichever comes first. It also keeps the attempts it placed and writes anew the sessions of the addresses they came from, so
+    Every micro-batch keeps the rows that arrived, attempts beside their address where both came together, and joins
+    them to those kept before, so an attempt and its log row meet whichever comes first. It also keeps the attempts it placed by such
+    a join, and writes anew the sessions of all addresses it has attempts of, so
     a late attempt may extend a session that was shown or join two. ``latest_sessions`` reads the result.
     """
     normalised = attempts_stream.where("attempted_at is not null").select(
@@ -227,16 +242,18 @@ def attack_sessions_stream(
         return new, None if earlier.isEmpty() else earlier
 
     def place(attempts: DataFrame, log: DataFrame) -> DataFrame:
-        return attempts.where("client_address is null").drop("client_address").join(log.where("client_address is not null").select("request_id", "client_address"), "request_id")
+        known = log.where("client_address is not null").select("request_id", "client_address").repartition("request_id").distinct()
+        return attempts.where("attempted_at is not null").drop("client_address").join(known, "request_id").select(attempts.columns)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        new, earlier = keep(batch, f"{out_path}-arrived", epoch_id)
-        placed = place(new, new)
-        if earlier is not None:
-            placed = placed.union(place(new, earlier)).union(place(earlier, new))
-        touched, earlier = keep(placed, f"{out_path}-attempts", epoch_id)
+        placed = "attempted_at is not null and client_address is not null"
+        new, earlier = keep(beside_their_address(batch), f"{out_path}-arrived", epoch_id)
+        touched = new.where(placed)
         if earlier is not None:
-            touched = touched.union(earlier.join(touched.select("client_address").distinct(), "client_address", "left_semi").select(touched.columns))
+            late, earlier_late = keep(place(new, earlier).union(place(earlier, new)), f"{out_path}-attempts", epoch_id)
+            touched, shown = touched.union(late), earlier.where(placed)
+            shown = shown if earlier_late is None else shown.union(earlier_late)
+            touched = touched.union(shown.join(touched.select("client_address").distinct(), "client_address", "left_semi").select(touched.columns))
         write_epoch(client_sessions(touched), out_path, epoch_id)
 
     arrived = judged.unionByName(logged, allowMissingColumns=True)
@@ -246,7 +263,7 @@ def attack_sessions_stream(
 def latest_sessions(spark: SparkSession, out_path: str) -> DataFrame:
     """The sessions of each address as the last micro-batch that had attempts of it left them."""
     epochs = read_epochs(spark, out_path)
-    if epochs.agg(F.min("epoch") == F.max("epoch")).first()[0]:
+    if epochs.where("epoch > 0").isEmpty():
         return epochs.select(SESSION_COLUMNS)
     newest = epochs.groupBy("client_address").agg(F.max("epoch").alias("epoch"))
     return epochs.join(newest, ["client_address", "epoch"]).select(SESSION_COLUMNS)

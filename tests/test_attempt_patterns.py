@@ -1,5 +1,6 @@
 """Typing slips, raised refusal levels, and sessions of client addresses."""
 
+import datetime as dt
 import random
 from collections import defaultdict
 
@@ -118,3 +119,23 @@ def test_sessions_hold_no_arrived_rows_in_memory(spark, sf001, tmp_path):
     query.awaitTermination()
     assert query.lastProgress["numInputRows"] > 0 and list(query.lastProgress["stateOperators"]) == []
     assert_same(streams.latest_sessions(spark, str(tmp_path / "out")), sf001, logins.NORMALISED_ATTEMPTS_SQL + sessions.CLIENT_SESSIONS_SQL)
+
+
+def test_what_arrives_together_is_kept_once(spark, sf001, tmp_path):
+    """Attempts whose log row came with them need no second table, and no log row is left of them."""
+    attempts, clients = (stream_jobs.table_stream(spark, sf001, name) for name in ("attempts", "attempt_clients"))
+    roles = streams.frozen_roles(account_jobs.table(spark, sf001, "accounts"))
+    streams.attack_sessions_stream(attempts, clients, roles, str(tmp_path / "out"), str(tmp_path / "checkpoint")).awaitTermination()
+    kept = spark.read.parquet(str(tmp_path / "out-arrived"))
+    assert kept.where("attempted_at is null").join(kept.where("attempted_at is not null"), "request_id").isEmpty()
+    assert not (tmp_path / "out-attempts").exists()
+
+
+def test_attempts_beside_their_address(spark):
+    """Made-up rows: repeated ids, an id with two addresses, rows without an id, and rows whose other half is missing."""
+    schema = "request_id long, login string, attempted_at timestamp, refused boolean, client_address string"
+    noon, later = dt.datetime(2024, 5, 1, 12), dt.datetime(2024, 5, 1, 13)
+    tried = [(1, "ab", noon, True, None), (1, "ab", noon, True, None), (2, None, noon, False, None), (2, "cd", later, True, None), (3, "ef", noon, True, None), (None, "gh", noon, True, None)]
+    logged = [(i, None, None, None, address) for i, address in [(1, "x"), (2, "x"), (2, "y"), (4, ""), (None, "z")]]
+    found = {tuple(r) for r in streams.beside_their_address(spark.createDataFrame(tried + logged, schema)).collect()}
+    assert found == {(1, "ab", noon, True, "x"), (3, "ef", noon, True, None), (4, None, None, None, ""), *((2, *rest, a) for rest in ((None, noon, False), ("cd", later, True)) for a in "xy")}
