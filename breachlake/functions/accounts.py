@@ -46,6 +46,12 @@ def password_digest(password: Column | str = "password") -> Column:
     return F.regexp_replace(F.sha2(_col(password), 256), "^0+", "")
 
 
+def digest_bytes(digest: Column | str) -> Column:
+    """The 32 bytes that a digest's text stands for: half as much to shuffle. NULL for a text that is no digest."""
+    is_digest = _col(digest).rlike(r"^([1-9a-f][0-9a-f]{0,63})?\z")
+    return F.when(is_digest, F.unhex(F.lpad(_col(digest), 64, "0")))
+
+
 def name_ok(c: Column | str) -> Column:
     """NULL fails, as does a name of fewer than 3 code points; nothing is trimmed."""
     return F.coalesce(F.length(_col(c)) >= MIN_NAME_LENGTH, F.lit(False))

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from breachlake.functions.accounts import attempt_digest, attempt_login, password_digest
+from breachlake.functions.accounts import attempt_digest, attempt_login, digest_bytes, password_digest
 from breachlake.functions.text import day_utc, hour_start_utc, strip_outer_control
 from breachlake.session import materialize
 
@@ -51,6 +51,16 @@ def account_roles(accounts: DataFrame) -> DataFrame:
     )
 
 
+def with_role(attempts: DataFrame, roles: DataFrame) -> DataFrame:
+    """``attempts(login, _digest, ...)`` with the ``role`` they are admitted as by ``account_roles``, NULL when refused.
+
+    Digests are compared as bytes, which are most of what such a join shuffles.
+    """
+    attempts = attempts.withColumn("_digest", digest_bytes("_digest"))
+    roles = roles.select("_login", digest_bytes("_hash").alias("_hash"), "role")
+    return attempts.join(roles, (attempts["login"] == roles["_login"]) & (attempts["_digest"] == roles["_hash"]), "left").drop("_digest", "_login", "_hash")
+
+
 def judge_attempts(accounts: DataFrame, normalised: DataFrame) -> DataFrame:
     """Normalised attempts with the role they are admitted as, NULL when refused."""
     roles = account_roles(accounts)

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from breachlake.functions.accounts import attempt_digest, attempt_login
 from breachlake.functions.text import hour_start_utc
 from breachlake.operators import accounts as acct
-from breachlake.operators.logins import account_roles
+from breachlake.operators.logins import account_roles, with_role
 from breachlake.operators.replay import request_replay_sequential
 from breachlake.operators.sessions import SESSION_COLUMNS, client_sessions
 from breachlake.schema import ACCOUNT_COLUMNS, SIGNUP_SCHEMA
@@ -55,11 +55,7 @@ def _judged(attempts_stream: DataFrame, roles: DataFrame) -> DataFrame:
         attempt_digest("password").alias("_digest"),
         "attempted_at",
     )
-    return normalised.join(
-        roles,
-        (normalised["login"] == roles["_login"]) & (normalised["_digest"] == roles["_hash"]),
-        "left",
-    ).select("request_id", "login", "attempted_at", "role")
+    return with_role(normalised, roles).select("request_id", "login", "attempted_at", "role")
 
 
 def login_role_audit_stream(
@@ -230,8 +226,7 @@ def attack_sessions_stream(
     normalised = attempts_stream.where("attempted_at is not null").select(
         "request_id", attempt_login("login").alias("login"), attempt_digest("password").alias("_digest"), "attempted_at"
     )
-    judged = normalised.join(roles, (normalised["login"] == roles["_login"]) & (normalised["_digest"] == roles["_hash"]), "left")
-    judged = judged.select("request_id", "login", "attempted_at", F.col("role").isNull().alias("refused"))
+    judged = with_role(normalised, roles).select("request_id", "login", "attempted_at", F.col("role").isNull().alias("refused"))
     logged = clients_stream.where("client_address is not null").select("request_id", "client_address")
 
     def keep(rows: DataFrame, path: str, epoch_id: int) -> tuple[DataFrame, DataFrame | None]:

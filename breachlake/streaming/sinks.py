@@ -58,11 +58,14 @@ def read_latest_per_key(spark: SparkSession, path: str, keys: list[str], values:
     """Merge an update-mode log: per key, the values written by the newest epoch holding it.
 
     A grouped ``max_by`` (partial aggregation) reduces the log, so a key updated
-    in many epochs never gathers its history in one task.
+    in many epochs never gathers its history in one task. An epoch holds a key once,
+    so there is nothing to merge after the first.
     """
     epochs = read_epochs(spark, path)
     if epochs is None:
         return None
+    if epochs.where("epoch > 0").isEmpty():
+        return epochs.select(*keys, *values)
     latest = epochs.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 

@@ -3,7 +3,9 @@
 import datetime as dt
 
 from oracle import assert_same
+from pyspark.sql import functions as F
 
+from breachlake.functions.accounts import password_digest
 from breachlake.operators import accounts as acct
 from breachlake.operators import logins, reports
 from breachlake.plans.incident_jobs import raw_feed
@@ -11,7 +13,7 @@ from breachlake.schema import ACCOUNT_COLUMNS, RAW_INCIDENT_SCHEMA
 from breachlake.session import fresh_path
 from breachlake.streaming import accounts as account_streams
 from breachlake.streaming import incidents as incident_streams
-from breachlake.streaming.sinks import read_latest_epoch, read_latest_per_key, run_until_caught_up
+from breachlake.streaming.sinks import read_latest_epoch, read_latest_per_key, run_until_caught_up, write_epoch
 
 
 def _deliver(df, folder, parts):
@@ -49,8 +51,6 @@ def test_report_streams_match_batch_after_restarts(spark, odd_dir):
         run_until_caught_up(incident_streams.most_targeted_sectors_stream(stream, f"{base}/sectors", f"{base}/cp1"))
         stream = spark.readStream.schema(RAW_INCIDENT_SCHEMA).parquet(arrivals)
         run_until_caught_up(incident_streams.attack_vector_year_counts_stream(stream, f"{base}/vectors", f"{base}/cp2"))
-    from pyspark.sql import functions as F
-
     sectors = read_latest_epoch(spark, f"{base}/sectors").orderBy(F.col("incidents").desc(), F.col("sector").asc_nulls_last())
     assert_same(sectors, odd_dir, reports.MOST_TARGETED_SECTORS_SQL, ordered=True)
     vectors = read_latest_per_key(spark, f"{base}/vectors", ["year", "attack_vector"], ["incidents"])
@@ -147,3 +147,24 @@ def test_request_merge_stream_skips_batches_of_repeats(spark, sf001):
     got = account_streams.latest_snapshot(spark, f"{base}/snap", read("accounts"))
     want = acct.account_changes_merge(read("accounts"), None, read("renames"), read("resets"), read("deletes"))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_digests_match_as_their_texts_do(spark):
+    """Passwords and stored digests are made up; some stored texts are no digest that a password can have."""
+    digest = spark.range(1).select(password_digest(F.lit("guess"))).first()[0]
+    zeros = spark.range(3000).select(F.col("id").cast("string").alias("password"), password_digest(F.col("id").cast("string")).alias("d")).where("length(d) < 63").first()
+    stored = [digest, digest.upper(), "0" + digest, digest + "\n", digest[:-1], digest + "a", "x", "", zeros.d, "0" + zeros.d, None]
+    roles = spark.createDataFrame([("ab", h, "User") for h in stored], "_login string, _hash string, role string")
+    attempts = spark.createDataFrame([(1, "ab", digest), (2, "ab", zeros.d), (3, "cd", digest), (4, None, digest), (5, "ab", None)], "request_id long, login string, _digest string")
+    found = logins.with_role(attempts, roles)
+    assert sorted(tuple(r) for r in found.collect()) == sorted([(1, "ab", "User"), (2, "ab", "User"), (3, "cd", None), (4, None, None), (5, "ab", None)])
+
+
+def test_latest_counts_are_merged_only_after_a_second_epoch(spark, tmp_path):
+    out = str(tmp_path)
+    write_epoch(spark.createDataFrame([("ab", 1), (None, 2)], "login string, refused long"), out, 0)
+    first = read_latest_per_key(spark, out, ["login"], ["refused"])
+    assert "Exchange" not in first._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in first.collect()} == {("ab", 1), (None, 2)}
+    write_epoch(spark.createDataFrame([("ab", 5)], "login string, refused long"), out, 1)
+    assert {tuple(r) for r in read_latest_per_key(spark, out, ["login"], ["refused"]).collect()} == {("ab", 5), (None, 2)}
