@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from breachlake.functions.accounts import attempt_login, password_digest
 from breachlake.functions.text import strip_outer_control
-from breachlake.operators.logins import account_roles
+from breachlake.operators.logins import account_roles, with_role
 from breachlake.session import materialize
 
 
@@ -46,16 +46,18 @@ def mistyped_passwords(accounts: DataFrame, attempts: DataFrame) -> DataFrame:
     false if it is further from all of them, and null if there is none. Each distinct password of a login is
     compared once, and the passwords of a login under attack are spread over many tasks by their halves.
     """
-    typed = attempts.where("login is not null and password is not null").select("request_id", attempt_login("login").alias("login"), strip_outer_control("password").alias("password")).distinct()
-    typed = typed.join(accounts.select("login").distinct(), "login", "left_semi")
-    tried = typed.select("login", "password").distinct().withColumn("_digest", password_digest("password"))
-    roles = account_roles(accounts)
-    tried = tried.join(roles, (tried["login"] == roles["_login"]) & (tried["_digest"] == roles["_hash"]), "left")
-    tried = materialize(tried.select(tried["login"], "password", F.col("role").isNotNull().alias("admitted")), "tried-passwords")
+    typed = attempts.where("login is not null and password is not null").select("request_id", attempt_login("login").alias("login"), strip_outer_control("password").alias("password"))
+    tried = typed.select("login", "password").distinct().join(accounts.select("login").distinct(), "login", "left_semi")
+    tried = with_role(tried.withColumn("_digest", password_digest("password")), account_roles(accounts))
+    tried = materialize(tried.select("login", "password", F.col("role").isNotNull().alias("admitted")), "tried-passwords")
 
     right, wrong = (tried.where(c).select("login", F.col("password").alias(n)) for c, n in (("admitted", "right"), ("not admitted", "wrong")))
-    pairs = wrong.withColumn("key", F.explode(_halves(F.col("wrong")))).join(right.withColumn("key", F.explode(_halves(F.col("right")))), ["login", "key"])
+    # Halves meet by their hashes, which are shorter. Passwords that meet by chance fail the comparison.
+    wrong_halves, right_halves = (p.withColumn("half", F.explode(_halves(F.col(n)))).withColumn("half", F.xxhash64("half")) for p, n in ((wrong, "wrong"), (right, "right")))
+    pairs = wrong_halves.join(right_halves, ["login", "half"])
     slips = pairs.where(is_one_slip(F.col("wrong"), F.col("right"))).select("login", F.col("wrong").alias("password"), F.lit(True).alias("slip")).distinct()
     known = right.select("login", F.lit(False).alias("far")).distinct()
     verdicts = wrong.withColumnRenamed("wrong", "password").join(slips, ["login", "password"], "left").join(known, "login", "left")
-    return typed.join(verdicts, ["login", "password"]).select("request_id", "login", F.coalesce("slip", "far").alias("mistyped"))
+    # Repeated deliveries are left out last, when only refused attempts are left; hashes tell other passwords under the same id from copies.
+    refused = typed.join(verdicts, ["login", "password"])
+    return refused.select("request_id", "login", F.xxhash64("password").alias("typed"), F.coalesce("slip", "far").alias("mistyped")).distinct().drop("typed")

@@ -9,6 +9,7 @@ import pytest
 from oracle import assert_same, duck
 from pyspark.sql import functions as F
 
+from breachlake.functions.accounts import password_digest
 from breachlake.operators import change_points, logins, sessions, typing_slips
 from breachlake.plans import account_jobs, stream_jobs
 from breachlake.streaming import accounts as streams
@@ -64,6 +65,22 @@ def test_login_without_an_admitted_attempt(spark):
     assert [tuple(r) for r in typing_slips.mistyped_passwords(accounts, attempts).collect()] == [(1, "ab", None)]
 
 
+def test_repeated_ids_of_mistyped_passwords(spark):
+    """Accounts and passwords are made up. Copies count once; other passwords under the same id are attempts of their own."""
+    digest = spark.range(1).select(password_digest(F.lit("secret"))).first()[0]
+    accounts = spark.createDataFrame([("ab", "User", digest), ("ab", "Guest", "x"), ("cd", "Guest", digest)], "login string, role string, password_hash string")
+    tried = [(1, "ab", "secret"), (2, "ab", "secrte"), (2, "AB", " secrte "), (2, "ab", "secre"), (2, "ab", "other"), (3, "ab", ""), (4, "cd", "secret"), (5, None, "secret"), (6, "ef", "secret")]
+    attempts = spark.createDataFrame(tried * 2, "request_id long, login string, password string")
+    found = typing_slips.mistyped_passwords(accounts, attempts)
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, [(2, "ab", True), (2, "ab", True), (2, "ab", False), (3, "ab", False), (4, "cd", None)]))
+
+
+def test_attempts_meet_their_verdicts_as_they_were_read(spark, sf001):
+    """Only passwords are looked up among the accounts, so attempts are not sent there and back first."""
+    found = account_jobs.mistyped_passwords(spark, sf001)
+    assert "LeftSemi" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_refusals_at_random_times_raise_few_alarms(spark, sf01):
     daily = change_points.refused_per_day(account_jobs.table(spark, sf01, "accounts"), account_jobs.table(spark, sf01, "attempts")).toPandas()
     rng = np.random.default_rng(5)
